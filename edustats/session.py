@@ -7,6 +7,7 @@ cluster), unless the caller passes an explicit output path.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -61,11 +62,21 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def new_work_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder under the shared working folder for ``name``."""
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared working folder; set to a fresh local folder only when unset
+    and Spark runs in local mode (on a cluster it must name shared storage)."""
     base = checkpoint_dir(spark)
-    if not base:
+    if base:
+        return base
+    if not spark.sparkContext.master.startswith("local"):
         raise ValueError(
-            "no output path given and spark.checkpoint.dir is unset; "
-            "set spark.checkpoint.dir to a shared folder or pass a path")
-    return f"{base}/edustats/{name}-{uuid.uuid4().hex[:12]}"
+            "spark.checkpoint.dir is unset; set it to a folder on shared storage "
+            "or pass an explicit output path")
+    base = tempfile.mkdtemp(prefix="edustats-")
+    spark.sparkContext.setCheckpointDir(base)
+    return checkpoint_dir(spark) or base
+
+
+def new_work_path(spark: SparkSession, name: str) -> str:
+    """A fresh, unique folder under the shared working folder for ``name``."""
+    return f"{ensure_checkpoint_dir(spark)}/edustats/{name}-{uuid.uuid4().hex[:12]}"

@@ -9,8 +9,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from edustats.functions.codes import ENROLMENT_CODES, STAFF_CODES, with_normalized
+
 from edustats.sources import schemas
 
 
@@ -66,3 +69,22 @@ def read_census(spark: SparkSession, census_dir: str, validate: bool = True) ->
     """All six census tables of ``census_dir``, lazily read with declared types."""
     return Census(**{name: read_table(spark, census_dir, name, validate)
                      for name in schemas.CENSUS_TABLES})
+
+
+def typed_tables(census: Census) -> dict[str, DataFrame]:
+    """The census as it is stored after loading: codes normalised, nothing dropped.
+
+    Enrolment gender and status and staff gender and teaching_qual are
+    trimmed and upper-cased (empty becomes null); enrolment class_name is
+    trimmed. Every other value is kept as read.
+    """
+    enrolments = with_normalized(census.enrolments, ENROLMENT_CODES) \
+        .withColumn("class_name", F.trim("class_name"))
+    return {
+        "enrolments": enrolments,
+        "assignments": census.assignments,
+        "staff": with_normalized(census.staff, STAFF_CODES),
+        "schools": census.schools,
+        "class_levels": census.class_levels,
+        "layout": census.layout,
+    }
