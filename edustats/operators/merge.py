@@ -19,14 +19,23 @@ TIE_BREAK = ("gender", "status", "dob", "school_type", "school_id", "class_name"
 COLUMNS = ("student_id", "year", "class", "class_name", "gender", "dob", "status",
            "school_type", "school_id", "submitted_at")
 
-EPOCH = "1970-01-01 00:00:00"
+MICROS_PER_DAY = 86_400_000_000
+
+
+def ntz_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a TIMESTAMP_NTZ, computed from
+    its calendar fields so that no session time zone is involved."""
+    seconds = F.date_part(F.lit("SECOND"), ts) * 1_000_000
+    return (F.unix_date(F.to_date(ts)).cast("long") * MICROS_PER_DAY
+            + F.hour(ts).cast("long") * 3_600_000_000
+            + F.minute(ts).cast("long") * 60_000_000
+            + seconds.cast("long"))
 
 
 def _order_struct() -> Column:
     """Struct whose minimum is the row to keep: newest first, then tie-breaks
     ascending with nulls last (a null flag before each value)."""
-    fields = [(-F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"),
-                                      F.col("submitted_at"))).alias("_newest")]
+    fields = [(-ntz_micros(F.col("submitted_at"))).alias("_newest")]
     for name in TIE_BREAK:
         fields.append(F.col(name).isNull().alias(f"_{name}_null"))
         fields.append(F.col(name).alias(f"_{name}"))

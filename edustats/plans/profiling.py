@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edustats.functions.codes import normalize_code
-from edustats.functions.levels import isced_level
+from edustats.functions.levels import STUDENT_LEVELS, isced_level
 
 c = F.col
 
@@ -37,11 +37,24 @@ def class_name_conflicts(enrolments: DataFrame) -> DataFrame:
 
 def students_in_two_levels(enrolments: DataFrame) -> DataFrame:
     """Students enrolled at two or more student levels in one year, with their
-    row count and sorted levels."""
-    f = enrolments.select("year", "student_id", isced_level("class", "student").alias("level"))
-    out = f.groupBy("year", "student_id").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.array_sort(F.collect_set("level")).alias("levels"))
-    return out.where(F.size("levels") >= 2)
+    row count and sorted levels.
+
+    The set of levels of a student is kept as a bit mask (one bit per level of
+    the scheme), a fixed-width value that aggregates map-side in a hash
+    aggregate; the level names are expanded only for the students reported.
+    """
+    level = isced_level("class", "student")
+    bit = None
+    for k, label in enumerate(STUDENT_LEVELS):
+        bit = F.when(level == label, F.lit(1 << k)) if bit is None \
+            else bit.when(level == label, F.lit(1 << k))
+    per = enrolments.groupBy("year", "student_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.bit_or(bit).alias("mask"))
+    many = per.where(F.bit_count("mask") >= 2)
+    levels = F.array_compact(F.array(*[
+        F.when(F.col("mask").bitwiseAND(1 << k) != 0, F.lit(label))
+        for k, label in enumerate(STUDENT_LEVELS)]))
+    return many.select("year", "student_id", "n_rows", F.array_sort(levels).alias("levels"))
 
 
 def _duplicates(df: DataFrame, name: str) -> DataFrame:

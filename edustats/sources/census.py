@@ -51,17 +51,24 @@ def check_schema(found: T.StructType, declared: T.StructType, name: str) -> None
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
 
+# Tables already validated in this Spark application: (application id, path).
+_validated: set[tuple[str, str]] = set()
+
+
 def read_table(spark: SparkSession, census_dir: str, name: str,
                validate: bool = True) -> DataFrame:
     """Read one census table with its declared schema.
 
     With ``validate`` the stored schema (Parquet footers only, no data) is
-    compared with the declared one first, so a type mismatch fails the job.
+    compared with the declared one the first time the application reads the
+    path, so a type mismatch fails the job.
     """
     declared = schemas.CENSUS_TABLES[name]
     path = table_path(census_dir, name)
-    if validate:
+    key = (spark.sparkContext.applicationId, path)
+    if validate and key not in _validated:
         check_schema(spark.read.parquet(path).schema, declared, name)
+        _validated.add(key)
     return spark.read.schema(declared).parquet(path)
 
 

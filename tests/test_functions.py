@@ -93,3 +93,9 @@ def test_full_return_scans_each_fact_table_once(spark, data_dir):
     scans = [line for line in plan if "FileScan" in line]
     assert sum("enrolments.parquet" in line for line in scans) == 1
     assert sum("assignments.parquet" in line for line in scans) == 1
+
+
+def test_jdbc_slices_cover_key_range():
+    from edustats.sources.jdbc import slice_bounds
+    assert slice_bounds(10, 19, 4) == (10, 20, 4)
+    assert slice_bounds(5, 5, 8) == (5, 6, 1)
