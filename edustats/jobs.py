@@ -124,12 +124,7 @@ def write_full_return(spark, census_dir, out_dir=None, year=SHEET_YEAR):
     """Write one year's return: cells partitioned by year and sheet (replacing
     that year's partitions), unplaced counts and rejected-row counts."""
     out = out_dir or new_work_path(spark, "return")
-    c = _census(spark, census_dir)
-    sinks.write_cells(cells.full_return(c, year), f"{out}/cells")
-    cells.unplaced_cells(c, year).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic").partitionBy("year").parquet(f"{out}/unplaced")
-    cells.rejected_by_year(c, year).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic").partitionBy("year").parquet(f"{out}/rejected")
+    cells.write_return(_census(spark, census_dir), year, out)
     return sinks.read_cells(spark, f"{out}/cells").where(F.col("year") == year)
 
 

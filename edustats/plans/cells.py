@@ -18,21 +18,32 @@ from pyspark.sql import functions as F
 from edustats.functions.codes import strict_sector, strict_sex
 from edustats.operators.basic import accumulate, for_year, positive
 from edustats.plans.facts import assignment_profile, enrolment_profile, teacher_profile
+from edustats.session import ensure_checkpoint_dir
 from edustats.plans.sheets import ENROLMENT_SHEETS, TEACHER_SHEETS, place_profile
 
 
-def sheet_counts(census, year: int | None = None) -> DataFrame:
+def profiles(census, year: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """The enrolment profile and the teacher profile every sheet is built from."""
+    e = enrolment_profile(for_year(census.enrolments, year))
+    t = teacher_profile(assignment_profile(for_year(census.assignments, year)),
+                        census.staff, census.schools)
+    return e, t
+
+
+def counts_from_profiles(e: DataFrame, t: DataFrame) -> DataFrame:
     """All sheet counts as ``(year, sheet, label, row, fixed_col, n)``.
 
     ``label`` is the level, grade or label that picks the layout column;
     ``fixed_col`` is set for A7 and A8, whose columns are computed.
     """
-    e = enrolment_profile(for_year(census.enrolments, year))
-    t = teacher_profile(assignment_profile(for_year(census.assignments, year)),
-                        census.staff, census.schools)
     return place_profile(e, ENROLMENT_SHEETS).unionByName(place_profile(t, TEACHER_SHEETS))
 
 
+def sheet_counts(census, year: int | None = None) -> DataFrame:
+    """All sheet counts of ``year`` (every year when None); see :func:`counts_from_profiles`."""
+    return counts_from_profiles(*profiles(census, year))
+
+
 def layout_columns(layout: DataFrame) -> DataFrame:
     """Distinct (sheet, label, col) of the layout, broadcast to every task.
 
@@ -73,8 +84,13 @@ def unplaced_cells(census, year: int | None) -> DataFrame:
     One row per (year, sheet, label, row) with the summed value; A7 and A8
     compute their columns and are never unplaced.
     """
-    counts = sheet_counts(census, year).where(F.col("fixed_col").isNull())
-    lay = layout_columns(census.layout).select("sheet", "label")
+    return unplaced_from_counts(sheet_counts(census, year), census.layout)
+
+
+def unplaced_from_counts(counts: DataFrame, layout: DataFrame) -> DataFrame:
+    """Unplaced counts from already computed sheet counts."""
+    counts = counts.where(F.col("fixed_col").isNull())
+    lay = layout_columns(layout).select("sheet", "label")
     missing = counts.join(lay, ["sheet", "label"], "left_anti")
     return missing.groupBy("year", "sheet", "label", "row") \
         .agg(F.sum("n").cast("long").alias("value"))
@@ -135,9 +151,11 @@ def rejected_by_year(census, year: int | None = None) -> DataFrame:
     Each row takes the first reason that applies; rows a sheet's own filters
     drop (wrong status, level outside the sheet) are not rejects.
     """
-    e = enrolment_profile(for_year(census.enrolments, year))
-    t = teacher_profile(assignment_profile(for_year(census.assignments, year)),
-                        census.staff, census.schools)
+    return rejected_from_profiles(*profiles(census, year))
+
+
+def rejected_from_profiles(e: DataFrame, t: DataFrame) -> DataFrame:
+    """Rejected-row counts from the enrolment and teacher profiles."""
     out = _reasons(e, _enrolment_conditions(), _ENROLMENT_REASONS).unionByName(
         _reasons(t, _teacher_conditions(), _TEACHER_REASONS))
     return positive(out)
@@ -146,3 +164,24 @@ def rejected_by_year(census, year: int | None = None) -> DataFrame:
 def rejected_rows(census, year: int) -> DataFrame:
     """Rejected rows of one year: ``sheet, reason, n``."""
     return rejected_by_year(census, year).drop("year")
+
+
+def write_return(census, year: int | None, out: str) -> None:
+    """Write a return: cells (partitioned by year and sheet, replacing the
+    years written), unplaced counts and rejected-row counts.
+
+    The two profiles are checkpointed once to the shared checkpoint folder -
+    they are small, bounded by the code domains - so the three outputs are
+    derived from one read of the fact tables, and a lost executor re-reads
+    the checkpoint instead of the census.
+    """
+    from edustats.sources.sinks import write_cells
+    spark = census.enrolments.sparkSession
+    ensure_checkpoint_dir(spark)
+    e, t = (p.checkpoint() for p in profiles(census, year))
+    counts = counts_from_profiles(e, t)
+    write_cells(place_cells(counts, census.layout), f"{out}/cells")
+    for name, df in (("unplaced", unplaced_from_counts(counts, census.layout)),
+                     ("rejected", rejected_from_profiles(e, t))):
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("year").parquet(f"{out}/{name}")

@@ -121,3 +121,14 @@ def test_teacher_subtotal_law(spark, data_dir):
         lhs = by.get(("ISCED 2", sex), 0) + by.get(("ISCED 3", sex), 0)
         rhs = by.get(("ISCED 24+34", sex), 0) + by.get(("ISCED 25+35", sex), 0)
         assert lhs == rhs
+
+
+def test_write_full_return_outputs(spark, data_dir, tmp_path):
+    out = str(tmp_path / "return")
+    census_dir = f"{data_dir}/odd"
+    written = jobs.write_full_return(spark, census_dir, out_dir=out)
+    assert _set(written) == _set(jobs.full_return(spark, census_dir))
+    unplaced = spark.read.parquet(f"{out}/unplaced").select("year", "sheet", "label", "row", "value")
+    assert _set(unplaced) == _set(jobs.unplaced_cells(spark, census_dir))
+    rejected = spark.read.parquet(f"{out}/rejected").select("sheet", "reason", "n")
+    assert _set(rejected) == _set(jobs.rejected_rows(spark, census_dir))
