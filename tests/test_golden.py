@@ -140,3 +140,18 @@ def test_cells_positions(census):
     unplaced = {(r.sheet, r.label) for r in cells.unplaced_cells(census, 2014).collect()}
     assert ("A6", "Grade 8") in unplaced
     assert len(got) == len(set(got))
+
+
+def test_grade_sheets_equal_layout_of_agewise_table(spark, data_dir):
+    from edustats.sources.census import read_table
+    e = read_table(spark, f"{data_dir}/odd", "enrolments")
+    agewise = sheets.agewise_enrolment(e, 2014)
+    for sheet, direct in (("A5", sheets.a5_primary_by_age_grade(e, 2014)),
+                          ("A6", sheets.a6_lower_secondary_by_age_grade(e, 2014))):
+        assert rows(sheets.grades_from_agewise(agewise, sheet)) == rows(direct)
+
+
+def test_parent_level(spark):
+    from edustats.functions.levels import parent_level
+    df = spark.createDataFrame([("ISCED 24",), ("ISCED 35",), ("ISCED 1",)], "level string")
+    assert [r[0] for r in df.select(parent_level("level")).collect()] == ["ISCED 2", "ISCED 3", "ISCED 1"]
