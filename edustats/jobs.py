@@ -8,8 +8,7 @@ what they wrote, read back). Jobs that write take ``out_dir``; without it
 they write under ``spark.checkpoint.dir``.
 
 The questionnaire sheets default to census year 2014 and the ad-hoc stage
-queries to 2015, the years the original return and drafts were made for;
-pass ``year`` for any other.
+queries to 2015; pass ``year`` for any other.
 """
 
 from __future__ import annotations

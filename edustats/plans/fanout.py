@@ -1,9 +1,9 @@
 """Report variants that reproduce join multiplicities, for reconciliation.
 
-The original reports attach age or level to enrolment rows by joining the
-enrolment table to itself on student, so a row is counted once per matching
-row of the same student. These variants give the same totals without ever
-producing the row pairs: each side is first aggregated per student and
+Returns produced by attaching age or level to enrolment rows through a join
+of the enrolment table to itself on student count a row once per matching
+row of the same student. These variants reproduce those totals, so such
+returns can be reconciled, without ever producing the row pairs: each side is first aggregated per student and
 category (a size bounded by the number of categories, not by the number of
 rows a student has), the two aggregates are joined on student, and the
 product of their counts is summed.

@@ -1,4 +1,4 @@
-"""Reference SQL for the census jobs, one ``.sql`` file per job beside this module.
+"""Expected-result SQL for the census jobs, one ``.sql`` file per job beside this module.
 
 Each file states, in DuckDB SQL over views named after the census tables,
 what the job of the same name returns for its default parameters. They are

@@ -1,4 +1,4 @@
-"""Compare a job's Spark result with its reference SQL run in DuckDB."""
+"""Compare a job's Spark result with its expected-result SQL run in DuckDB."""
 
 from __future__ import annotations
 
