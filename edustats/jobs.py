@@ -195,7 +195,7 @@ def qualified_by_stage_detail(spark, census_dir, year=ADHOC_YEAR):
 
 # ------------------------------------------------------------------ fan-out
 def a2_students_by_sector_fanout(spark, census_dir, year=SHEET_YEAR):
-    """Sheet A2 with the class-name join multiplicity of the original return."""
+    """Sheet A2 counting each row once per distinct name of its class."""
     (e,) = _t(spark, census_dir, "enrolments")
     return fanout.a2_students_by_sector_fanout(e, year)
 
