@@ -30,9 +30,10 @@ def build_session(master: str | None = None, app_name: str = "edustats",
     """Create (or reuse) a session with the recommended settings.
 
     ``master`` is only needed outside ``spark-submit`` (for example
-    ``local[8]`` on a laptop); on a cluster leave it unset.
+    ``local[8]`` on a laptop); on a cluster leave it unset. The web UI is
+    off unless ``extra`` turns it on.
     """
-    builder = SparkSession.builder.appName(app_name)
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
     for key, value in RECOMMENDED_CONF.items():
