@@ -45,6 +45,16 @@ def with_levels(df: DataFrame) -> DataFrame:
     })
 
 
+def enrolment_rows(enrolments: DataFrame) -> DataFrame:
+    """Enrolment facts shaped like a profile (trimmed class_name, ``rows`` = 1).
+
+    A single sheet reads these directly: its one aggregate is combined
+    map-side anyway, so the extra profile shuffle would only add a stage.
+    """
+    return enrolment_facts(enrolments).withColumns({
+        "class_name": F.trim("class_name"), "rows": F.lit(1).cast("long")})
+
+
 def enrolment_profile(enrolments: DataFrame) -> DataFrame:
     """Enrolment row counts ``rows`` per (year, class, trimmed class_name,
     normalised gender and status, sector, census age), with level columns.

@@ -23,7 +23,7 @@ from edustats.functions.codes import strict_sector, strict_sex
 from edustats.functions.labels import grade_label, rebased_grade
 from edustats.functions.levels import rollup_labels
 from edustats.operators.basic import crosstab, for_year
-from edustats.plans.facts import assignment_profile, enrolment_profile, teacher_profile
+from edustats.plans.facts import assignment_profile, enrolment_rows, teacher_profile
 
 c = F.col
 
@@ -212,7 +212,7 @@ TEACHER_SHEETS = (A10, A12)
 
 
 def _enrol(enrolments: DataFrame, year: int | None) -> DataFrame:
-    return enrolment_profile(for_year(enrolments, year))
+    return enrolment_rows(for_year(enrolments, year))
 
 
 def _teach(assignments: DataFrame, staff: DataFrame, schools: DataFrame | None,
