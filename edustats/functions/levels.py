@@ -106,17 +106,23 @@ ROLLUP_LABELS = {
 STUDENT_LEVELS = tuple(rule.label for rule in STUDENT)
 
 
-def isced_level(cls: Column | str, scheme: str | tuple[Rule, ...] = "student") -> Column:
-    """The level of class code ``cls`` under ``scheme``; null when no rule matches."""
+def scheme_case(cls: Column | str, scheme: str | tuple[Rule, ...], values: list) -> Column:
+    """``values[k]`` for the first rule ``k`` of ``scheme`` matching ``cls``, else null."""
     c = F.col(cls) if isinstance(cls, str) else cls
     rules = SCHEMES[scheme] if isinstance(scheme, str) else scheme
     expr = None
-    for rule in rules:
-        expr = (F.when(rule.matches(c), F.lit(rule.label)) if expr is None
-                else expr.when(rule.matches(c), F.lit(rule.label)))
+    for rule, value in zip(rules, values, strict=True):
+        expr = (F.when(rule.matches(c), F.lit(value)) if expr is None
+                else expr.when(rule.matches(c), F.lit(value)))
     return expr
 
 
+def isced_level(cls: Column | str, scheme: str | tuple[Rule, ...] = "student") -> Column:
+    """The level of class code ``cls`` under ``scheme``; null when no rule matches."""
+    rules = SCHEMES[scheme] if isinstance(scheme, str) else scheme
+    return scheme_case(cls, rules, [rule.label for rule in rules])
+
+
 def rollup_labels(level: Column | str) -> Column:
     """Array of labels a teacher level is counted under (itself if not secondary)."""
     lv = F.col(level) if isinstance(level, str) else level

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edustats.functions.codes import normalize_code
-from edustats.functions.levels import STUDENT_LEVELS, isced_level
+from edustats.functions.levels import STUDENT_LEVELS, isced_level, scheme_case
 
 c = F.col
 
@@ -43,11 +43,7 @@ def students_in_two_levels(enrolments: DataFrame) -> DataFrame:
     the scheme), a fixed-width value that aggregates map-side in a hash
     aggregate; the level names are expanded only for the students reported.
     """
-    level = isced_level("class", "student")
-    bit = None
-    for k, label in enumerate(STUDENT_LEVELS):
-        bit = F.when(level == label, F.lit(1 << k)) if bit is None \
-            else bit.when(level == label, F.lit(1 << k))
+    bit = scheme_case("class", "student", [1 << k for k in range(len(STUDENT_LEVELS))])
     per = enrolments.groupBy("year", "student_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.bit_or(bit).alias("mask"))
     many = per.where(F.bit_count("mask") >= 2)
