@@ -291,6 +291,18 @@ def student_flow(spark, census_dir):
     return indicators.student_flow(e)
 
 
+def flow_rates(spark, census_dir):
+    """Promotion, repetition and dropout rates per year and class."""
+    (e,) = _t(spark, census_dir, "enrolments")
+    return indicators.flow_rates(e)
+
+
+def female_teacher_share(spark, census_dir, year=SHEET_YEAR):
+    """Distinct male and female teachers per teacher level and the female share."""
+    a, st = _t(spark, census_dir, "assignments", "staff")
+    return indicators.female_teacher_share(a, st, year)
+
+
 def teachers_by_district(spark, census_dir, year=SHEET_YEAR):
     """Distinct teachers and assignments per district and teacher level."""
     a, sc = _t(spark, census_dir, "assignments", "schools")

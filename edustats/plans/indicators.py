@@ -144,3 +144,39 @@ def student_flow(enrolments: DataFrame) -> DataFrame:
                .otherwise("demoted"))
     return j.groupBy("year", c("top").alias("from_class"), outcome.alias("outcome")) \
         .agg(F.count(F.lit(1)).alias("n_students"))
+
+
+# Outcomes of the year-to-year flow, in report order.
+FLOW_OUTCOMES = ("promoted", "repeated", "demoted", "left", "unknown")
+
+
+def flow_rates(enrolments: DataFrame) -> DataFrame:
+    """Promotion, repetition and dropout rates per year and class.
+
+    From :func:`student_flow`: each outcome's students divided by the
+    students of (year, from_class); a student who left is a dropout.
+    """
+    flow = student_flow(enrolments)
+    wide = flow.groupBy("year", "from_class").pivot("outcome", list(FLOW_OUTCOMES)) \
+        .agg(F.sum("n_students"))
+    counts = [F.coalesce(c(o), F.lit(0)).cast("long").alias(o) for o in FLOW_OUTCOMES]
+    out = wide.select("year", "from_class", *counts)
+    total = sum((c(o) for o in FLOW_OUTCOMES), F.lit(0))
+    return out.select("year", "from_class", total.alias("n_students"), *FLOW_OUTCOMES,
+                      (c("promoted") / total).alias("promotion_rate"),
+                      (c("repeated") / total).alias("repetition_rate"),
+                      (c("left") / total).alias("dropout_rate"))
+
+
+def female_teacher_share(assignments: DataFrame, staff: DataFrame, year: int) -> DataFrame:
+    """Distinct male and female teachers per teacher level and the female share.
+
+    Teachers are staff with an assignment of the year at that level whose
+    normalised gender is M or F; a teacher at two levels counts at each.
+    """
+    a = _teacher_rows(assignments, year).select("level", "staff_id").distinct()
+    st = normalized_staff(staff).select("staff_id", "gender").where(c("gender").isin("M", "F"))
+    out = a.join(st, "staff_id").groupBy("level").agg(
+        F.count_distinct(F.when(c("gender") == "M", c("staff_id"))).alias("male"),
+        F.count_distinct(F.when(c("gender") == "F", c("staff_id"))).alias("female"))
+    return out.withColumn("female_share", c("female") / (c("male") + c("female")))
