@@ -45,18 +45,14 @@ def normalize(rows) -> list[tuple]:
     return [tuple(_norm(v) for v in r) for r in rows]
 
 
-def diff(spark_df, census_dir: str, sql: str, ordered: bool = False) -> str | None:
-    """None when the Spark result equals the SQL result (as a multiset, or in
-    order with ``ordered``); otherwise a short description of the difference."""
+def diff(spark_df, census_dir: str, sql: str) -> str | None:
+    """None when the Spark result equals the SQL result as a multiset of rows;
+    otherwise a short description of the difference."""
     cols, expected = duckdb_rows(census_dir, sql)
     if [c.lower() for c in cols] != [c.lower() for c in spark_df.columns]:
         return f"columns differ: spark {spark_df.columns} sql {cols}"
     got = normalize(spark_df.collect())
     exp = normalize(expected)
-    if ordered:
-        key = [r[: len(r)] for r in got]
-        return None if key == exp or Counter(got) == Counter(exp) and _same_order(got, exp) else \
-            f"order or rows differ: first spark {got[:3]} sql {exp[:3]}"
     g, e = Counter(got), Counter(exp)
     if g == e:
         return None
@@ -65,5 +61,8 @@ def diff(spark_df, census_dir: str, sql: str, ordered: bool = False) -> str | No
     return f"{len(got)} spark rows vs {len(exp)} sql rows; missing {missing}; extra {extra}"
 
 
-def _same_order(got, exp) -> bool:
-    return got == exp
+def sorted_nulls_first(rows: list, keys: list[str]) -> bool:
+    """Whether rows are in ascending order of ``keys`` with nulls first."""
+    def key(r):
+        return tuple((r[k] is not None, r[k]) for k in keys)
+    return all(key(a) <= key(b) for a, b in zip(rows, rows[1:]))

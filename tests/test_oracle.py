@@ -32,3 +32,16 @@ def test_a2_minimum_slice_totals(spark, data_dir):
     rows = jobs.a2_students_by_sector(spark, f"{data_dir}/sf0.01").collect()
     assert {(r.level, r.sector, r.sex) for r in rows}
     assert all(r.n > 0 for r in rows)
+
+
+@pytest.mark.parametrize("name,keys", [
+    ("stage_by_school_type", ["level"]),
+    ("class_age_by_sex", ["class", "class_name", "age"]),
+    ("class_age_by_sex_fanout", ["class", "class_name", "age"]),
+    ("entrants_by_class", ["class"]),
+    ("entrants_by_class_fanout", ["class"]),
+])
+def test_sorted_reports(spark, data_dir, name, keys):
+    from oracle_check import sorted_nulls_first
+    rows = getattr(jobs, name)(spark, f"{data_dir}/odd").collect()
+    assert sorted_nulls_first(rows, keys)
