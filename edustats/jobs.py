@@ -13,11 +13,15 @@ queries to 2015; pass ``year`` for any other.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edustats.functions.codes import normalize_code
 from edustats.operators import merge, quality
-from edustats.plans import adhoc, approx, cells, facts, fanout, indicators, profiling, refresh, sheets
+from edustats.plans import adhoc, approx, cells, facts, indicators, profiling, refresh, sheets
+from edustats.plans import fanout as fanout_plans
 from edustats.session import new_work_path
 from edustats.sources import census as src
 from edustats.sources import sinks
@@ -38,15 +42,23 @@ def _census(spark: SparkSession, census_dir: str) -> src.Census:
 
 
 # ------------------------------------------------------------------ sheets
-def a2_students_by_sector(spark, census_dir, year=SHEET_YEAR):
-    """Sheet A2: students of one year by ISCED level, sector and sex."""
+def a2_students_by_sector(spark, census_dir, year=SHEET_YEAR, fanout=False):
+    """Sheet A2: students of one year by ISCED level, sector and sex.
+
+    ``fanout=True`` gives the reconciliation variant (each row counted once
+    per distinct name of its class)."""
     (e,) = _t(spark, census_dir, "enrolments")
+    if fanout:
+        return fanout_plans.a2_students_by_sector_fanout(e, year)
     return sheets.a2_students_by_sector(e, year)
 
 
-def a3_students_by_age(spark, census_dir, year=SHEET_YEAR):
-    """Sheet A3: students of one year by ISCED level, age band and sex."""
+def a3_students_by_age(spark, census_dir, year=SHEET_YEAR, fanout=False):
+    """Sheet A3: students of one year by ISCED level, age band and sex
+    (``fanout=True``: age side joined by student within the year)."""
     (e,) = _t(spark, census_dir, "enrolments")
+    if fanout:
+        return fanout_plans.a3_students_by_age_fanout(e, year)
     return sheets.a3_students_by_age(e, year)
 
 
@@ -56,9 +68,12 @@ def a3_crosstab(spark, census_dir, year=SHEET_YEAR):
     return sheets.a3_crosstab(e, year)
 
 
-def agewise_enrolment(spark, census_dir, year=SHEET_YEAR):
-    """Male and female enrolments per class, class name and age text."""
+def agewise_enrolment(spark, census_dir, year=SHEET_YEAR, status=None):
+    """Male and female enrolments per class, class name and age text
+    (optionally only rows of one normalised ``status``, such as 'N')."""
     (e,) = _t(spark, census_dir, "enrolments")
+    if status is not None:
+        e = e.where(normalize_code("status") == status)
     return sheets.agewise_enrolment(e, year)
 
 
@@ -74,15 +89,21 @@ def a6_lower_secondary_by_age_grade(spark, census_dir, year=SHEET_YEAR):
     return sheets.a6_lower_secondary_by_age_grade(e, year)
 
 
-def a7_repeaters(spark, census_dir, year=SHEET_YEAR):
-    """Sheet A7: repeaters by broad level, class and sex."""
+def a7_repeaters(spark, census_dir, year=SHEET_YEAR, fanout=False):
+    """Sheet A7: repeaters by broad level, class and sex (``fanout=True``:
+    counted under every broad level of the student in the year)."""
     (e,) = _t(spark, census_dir, "enrolments")
+    if fanout:
+        return fanout_plans.a7_repeaters_fanout(e, year)
     return sheets.a7_repeaters(e, year)
 
 
-def a8_new_entrants(spark, census_dir, year=SHEET_YEAR):
-    """Sheet A8: new entrants by level, age band and sex."""
+def a8_new_entrants(spark, census_dir, year=SHEET_YEAR, fanout=False):
+    """Sheet A8: new entrants by level, age band and sex (``fanout=True``:
+    level by student in the year, age over all the student's rows)."""
     (e,) = _t(spark, census_dir, "enrolments")
+    if fanout:
+        return fanout_plans.a8_new_entrants_fanout(e, year)
     return sheets.a8_new_entrants(e, year)
 
 
@@ -104,9 +125,11 @@ def rejected_rows(spark, census_dir, year=SHEET_YEAR):
 
 
 # ------------------------------------------------------------------ return
-def full_return(spark, census_dir, year=SHEET_YEAR):
-    """All eight sheets of one year as placed questionnaire cells."""
-    return cells.full_return(_census(spark, census_dir), year)
+def full_return(spark, census_dir, year=SHEET_YEAR, layout=None):
+    """All eight sheets of one year as placed questionnaire cells; ``layout``
+    (sheet, label, col) replaces the census folder's layout table."""
+    c = _census(spark, census_dir)
+    return cells.full_return(replace(c, layout=layout) if layout is not None else c, year)
 
 
 def all_years_return(spark, census_dir):
@@ -151,9 +174,12 @@ def stage_by_school_type(spark, census_dir, year=ADHOC_YEAR):
     return adhoc.stage_by_school_type(e, year)
 
 
-def class_age_by_sex(spark, census_dir, year=ADHOC_YEAR):
-    """Male and female enrolments per class, class name and age."""
+def class_age_by_sex(spark, census_dir, year=ADHOC_YEAR, fanout=False):
+    """Male and female enrolments per class, class name and age
+    (``fanout=True``: age joined over all years of the student)."""
     e, cl = _t(spark, census_dir, "enrolments", "class_levels")
+    if fanout:
+        return fanout_plans.class_age_by_sex_fanout(e, cl, year)
     return adhoc.class_age_by_sex(e, cl, year)
 
 
@@ -163,15 +189,21 @@ def repeaters_by_class(spark, census_dir, year=ADHOC_YEAR):
     return adhoc.repeaters_by_class(e, year)
 
 
-def stage_by_sex(spark, census_dir, year=ADHOC_YEAR):
-    """Male and female enrolments per stage."""
+def stage_by_sex(spark, census_dir, year=ADHOC_YEAR, fanout=False):
+    """Male and female enrolments per stage (``fanout=True``: under every
+    stage of the student in the year)."""
     (e,) = _t(spark, census_dir, "enrolments")
+    if fanout:
+        return fanout_plans.stage_by_sex_fanout(e, year)
     return adhoc.stage_by_sex(e, year)
 
 
-def entrants_by_class(spark, census_dir, year=ADHOC_YEAR):
-    """New entrants of known age per class."""
+def entrants_by_class(spark, census_dir, year=ADHOC_YEAR, fanout=False):
+    """New entrants of known age per class (``fanout=True``: birth dates
+    joined over all years of the student)."""
     (e,) = _t(spark, census_dir, "enrolments")
+    if fanout:
+        return fanout_plans.entrants_by_class_fanout(e, year)
     return adhoc.entrants_by_class(e, year)
 
 
@@ -197,43 +229,43 @@ def qualified_by_stage_detail(spark, census_dir, year=ADHOC_YEAR):
 def a2_students_by_sector_fanout(spark, census_dir, year=SHEET_YEAR):
     """Sheet A2 counting each row once per distinct name of its class."""
     (e,) = _t(spark, census_dir, "enrolments")
-    return fanout.a2_students_by_sector_fanout(e, year)
+    return fanout_plans.a2_students_by_sector_fanout(e, year)
 
 
 def a3_students_by_age_fanout(spark, census_dir, year=SHEET_YEAR):
     """Sheet A3 with the same-year student self-join multiplicity."""
     (e,) = _t(spark, census_dir, "enrolments")
-    return fanout.a3_students_by_age_fanout(e, year)
+    return fanout_plans.a3_students_by_age_fanout(e, year)
 
 
 def a7_repeaters_fanout(spark, census_dir, year=SHEET_YEAR):
     """Sheet A7 counting repeaters under every level of their student."""
     (e,) = _t(spark, census_dir, "enrolments")
-    return fanout.a7_repeaters_fanout(e, year)
+    return fanout_plans.a7_repeaters_fanout(e, year)
 
 
 def a8_new_entrants_fanout(spark, census_dir, year=SHEET_YEAR):
     """Sheet A8 with level-by-student and all-years age join multiplicities."""
     (e,) = _t(spark, census_dir, "enrolments")
-    return fanout.a8_new_entrants_fanout(e, year)
+    return fanout_plans.a8_new_entrants_fanout(e, year)
 
 
 def class_age_by_sex_fanout(spark, census_dir, year=ADHOC_YEAR):
     """Class and age counts with the all-years age join multiplicity."""
     e, cl = _t(spark, census_dir, "enrolments", "class_levels")
-    return fanout.class_age_by_sex_fanout(e, cl, year)
+    return fanout_plans.class_age_by_sex_fanout(e, cl, year)
 
 
 def stage_by_sex_fanout(spark, census_dir, year=ADHOC_YEAR):
     """Stage counts with the level-by-student join multiplicity."""
     (e,) = _t(spark, census_dir, "enrolments")
-    return fanout.stage_by_sex_fanout(e, year)
+    return fanout_plans.stage_by_sex_fanout(e, year)
 
 
 def entrants_by_class_fanout(spark, census_dir, year=ADHOC_YEAR):
     """Entrant counts per class with the all-years age join multiplicity."""
     (e,) = _t(spark, census_dir, "enrolments")
-    return fanout.entrants_by_class_fanout(e, year)
+    return fanout_plans.entrants_by_class_fanout(e, year)
 
 
 # ------------------------------------------------------------------ indicators

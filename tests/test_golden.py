@@ -155,3 +155,16 @@ def test_parent_level(spark):
     from edustats.functions.levels import parent_level
     df = spark.createDataFrame([("ISCED 24",), ("ISCED 35",), ("ISCED 1",)], "level string")
     assert [r[0] for r in df.select(parent_level("level")).collect()] == ["ISCED 2", "ISCED 3", "ISCED 1"]
+
+
+def test_job_options(spark, data_dir):
+    from edustats import jobs
+    census = f"{data_dir}/sf0.001"
+    assert rows(jobs.a8_new_entrants(spark, census, fanout=True)) == \
+        rows(jobs.a8_new_entrants_fanout(spark, census))
+    entrants = jobs.agewise_enrolment(spark, census, status="N").agg({"male": "sum", "female": "sum"}).first()
+    everyone = jobs.agewise_enrolment(spark, census).agg({"male": "sum", "female": "sum"}).first()
+    assert sum(entrants) < sum(everyone)
+    only_a2 = spark.read.parquet(f"{census}/layout.parquet").where("sheet = 'A2'")
+    sheets_used = {r.sheet for r in jobs.full_return(spark, census, layout=only_a2).collect()}
+    assert sheets_used == {"A2", "A7", "A8"}
