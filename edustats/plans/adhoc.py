@@ -22,7 +22,11 @@ def _enrolments(enrolments: DataFrame, year: int) -> DataFrame:
 
 
 def class_level_names(class_levels: DataFrame) -> DataFrame:
-    """The class dimension (class, class_name), broadcast: a fixed grade ladder."""
+    """The class dimension (class, class_name), broadcast.
+
+    It has one row per class code, and class codes are DECIMAL(4,2), so it
+    can never exceed 19,999 rows whatever the census size.
+    """
     return F.broadcast(class_levels.select("class", "class_name"))
 
 
