@@ -459,13 +459,15 @@ def dedupe_enrolments(spark, census_dir, out_dir=None):
     return spark.read.schema(src.schemas.ENROLMENTS).parquet(out)
 
 
-def merge_enrolment_submissions(spark, census_dir, out_dir=None):
-    """Merge submissions to the latest version per (student, year, class);
-    writes the merged table and returns it read back."""
+def merge_enrolment_submissions(spark, census_dir, out_dir=None, batch_id=0):
+    """Upsert the submissions into the merged enrolment table at ``out_dir``
+    (latest version per student, year and class) as batch ``batch_id``;
+    returns the merged table. The table format is shared with the streaming
+    upsert, so batch loads and streams can feed one table."""
     out = out_dir or new_work_path(spark, "enrolments-merged")
     (e,) = _t(spark, census_dir, "enrolments")
-    merge.merge_latest(e).write.mode("overwrite").parquet(out)
-    return spark.read.schema(src.schemas.ENROLMENTS).parquet(out)
+    merge.upsert(e, out, batch_id)
+    return merge.read_merged(spark, out)
 
 
 def census_as_of(spark, census_dir, instant=AS_OF_INSTANT):

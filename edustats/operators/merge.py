@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edustats.sources import schemas
+
 KEY = ("student_id", "year", "class")
 TIE_BREAK = ("gender", "status", "dob", "school_type", "school_id", "class_name")
 COLUMNS = ("student_id", "year", "class", "class_name", "gender", "dob", "status",
@@ -63,3 +65,26 @@ def as_of(submissions: DataFrame, instant) -> DataFrame:
     """The merged table as it stood at ``instant``: submissions after it have no effect."""
     t = F.lit(instant).cast("timestamp_ntz") if not isinstance(instant, Column) else instant
     return merge_latest(submissions.where(F.col("submitted_at") <= t))
+
+
+def upsert(rows: DataFrame, table: str, batch_id: int) -> None:
+    """Upsert submissions into the merged table at ``table``.
+
+    The rows are merged to their latest versions and stored under their
+    batch id; reading the table (:func:`read_merged`) merges across batches,
+    so a newer version replaces the stored one and an older one changes
+    nothing. Writing the same batch again replaces that batch's files, so a
+    rerun after a failure leaves the same table.
+    """
+    merge_latest(rows).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+
+
+def read_merged(spark, table: str) -> DataFrame:
+    """The merged table: the latest version per (student_id, year, class)."""
+    stored = spark.read.schema(schemas.ENROLMENTS).parquet(table)
+    return merge_latest(stored.select(*COLUMNS))
+
+
+def compact(spark, table: str, snapshot: str) -> None:
+    """Write the merged table as one snapshot (for readers that want no merge)."""
+    read_merged(spark, table).write.mode("overwrite").parquet(snapshot)

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edustats.operators.merge import merge_latest
+from edustats.operators.merge import read_merged as merge_read
+from edustats.operators.merge import upsert
 from edustats.plans.facts import enrolment_facts
 from edustats.plans.sheets import A2
 from edustats.sources import schemas
@@ -63,24 +64,18 @@ def start_merge_submissions(submissions: DataFrame, table: str, checkpoint: str,
     id; :func:`read_merged` merges across batches, where a newer version
     replaces the stored one and an older one changes nothing. Because the
     merge is order- and batch-independent the final table does not depend on
-    batch boundaries, and :func:`compact_merged` can fold the batches into
+    batch boundaries, and :func:`edustats.operators.merge.compact` can fold the batches into
     one snapshot at any time.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        upsert(batch, table, batch_id)
     q = submissions.writeStream.foreachBatch(write)
     return _run(q, checkpoint, available_now)
 
 
 def read_merged(spark: SparkSession, table: str) -> DataFrame:
     """The merged enrolment table: latest version per (student_id, year, class)."""
-    stored = spark.read.schema(schemas.ENROLMENTS).parquet(table)
-    return merge_latest(stored.select(*schemas.ENROLMENTS.fieldNames()))
-
-
-def compact_merged(spark: SparkSession, table: str, snapshot: str) -> None:
-    """Write the merged table as one snapshot (for readers that want no merge)."""
-    read_merged(spark, table).write.mode("overwrite").parquet(snapshot)
+    return merge_read(spark, table)
 
 
 # ---------------------------------------------------- collection progress

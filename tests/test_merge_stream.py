@@ -76,3 +76,14 @@ def test_streams_survive_restart(spark, data_dir, tmp_path):
     got_progress = stream.read_progress(spark, str(out / "progress" / "table"))
     expected_progress = stream.progress_stream(e)
     assert _set(got_progress) == _set(expected_progress.select(*got_progress.columns))
+
+
+def test_batch_upserts(spark, data_dir, tmp_path):
+    from edustats.operators.merge import read_merged, upsert
+    e = read_table(spark, f"{data_dir}/odd", "enrolments")
+    table = str(tmp_path / "merged")
+    late, early = e.randomSplit([0.4, 0.6], seed=3)
+    upsert(late, table, 1)      # newer load first: order must not matter
+    upsert(early, table, 2)
+    upsert(early, table, 2)     # a rerun of the same batch changes nothing
+    assert _set(read_merged(spark, table)) == _set(merge_latest(e))
