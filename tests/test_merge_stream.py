@@ -87,3 +87,49 @@ def test_batch_upserts(spark, data_dir, tmp_path):
     upsert(early, table, 2)
     upsert(early, table, 2)     # a rerun of the same batch changes nothing
     assert _set(read_merged(spark, table)) == _set(merge_latest(e))
+
+
+def _python_latest(rows):
+    """Latest version per key by plain sorting: newest first, then the
+    tie-break columns ascending with nulls last."""
+    def order(r):
+        parts = [(-r[9].timestamp(),)]
+        for i in (4, 6, 5, 7, 8, 3):  # gender, status, dob, school_type, school_id, class_name
+            parts.append((r[i] is None, r[i] if r[i] is not None else 0))
+        return tuple(parts)
+    best = {}
+    for r in rows:
+        key = (r[0], r[1], r[2])
+        if key not in best or order(r) < order(best[key]):
+            best[key] = r
+    return best
+
+
+def test_merge_tie_breaks_match_brute_force(spark):
+    import datetime as dt
+    import random
+    from decimal import Decimal
+
+    from edustats.sources import schemas
+    rng = random.Random(5)
+    t0 = dt.datetime(2014, 3, 1, 8, 0, 0)
+    rows = []
+    for _ in range(4000):
+        rows.append((
+            rng.randrange(1, 40), rng.choice([2014, 2015]),
+            rng.choice([Decimal("1.00"), Decimal("7.00"), None]),
+            rng.choice(["Class 1", " Class 1", None]),
+            rng.choice(["M", "F", "f", None]),
+            rng.choice([dt.datetime(2008, 1, 1), dt.datetime(2008, 1, 1, 6), None]),
+            rng.choice(["N", "R", None]),
+            rng.choice([1, 2, None]),
+            rng.choice([10000017, 10000024, None]),
+            # Few distinct instants, so many rows tie on submitted_at.
+            t0 + dt.timedelta(microseconds=rng.choice([0, 1, 999_999]), days=rng.choice([0, 1])),
+        ))
+    df = spark.createDataFrame(rows, schemas.ENROLMENTS)
+    got = {(r[0], r[1], r[2]): tuple(r) for r in merge_latest(df).collect()}
+    expected = _python_latest(rows)
+    assert set(got) == set(expected)
+    for key, row in expected.items():
+        assert got[key] == row, key
