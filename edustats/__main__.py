@@ -1,7 +1,7 @@
 """Run one census job from the command line (for example with spark-submit).
 
-    spark-submit -m edustats full_return /data/census --year 2014 --out /data/returns/2014
-    python -m edustats a2_students_by_sector /data/census --show
+    spark-submit edustats/__main__.py full_return /data/census --year 2014 --out /data/returns/2014
+    python -m edustats a2_students_by_sector /data/census --master "local[8]" --show
 
 The job's result is written as Parquet (or CSV with ``--format csv``) to
 ``--out``, or printed with ``--show``.

@@ -335,6 +335,12 @@ def female_teacher_share(spark, census_dir, year=SHEET_YEAR):
     return indicators.female_teacher_share(a, st, year)
 
 
+def late_submissions(spark, census_dir, months=indicators.ON_TIME_MONTHS):
+    """Rows submitted late (after the first months of the census year) per year and school."""
+    (e,) = _t(spark, census_dir, "enrolments")
+    return indicators.late_submissions(e, months)
+
+
 def teachers_by_district(spark, census_dir, year=SHEET_YEAR):
     """Distinct teachers and assignments per district and teacher level."""
     a, sc = _t(spark, census_dir, "assignments", "schools")

@@ -49,10 +49,16 @@ def _teacher_rows(assignments: DataFrame, year: int | None) -> DataFrame:
     return assignment_profile(for_year(assignments, year)).where(c("level").isNotNull())
 
 
+def _teachers_per_school(assignments: DataFrame, year: int | None) -> DataFrame:
+    """Assignment rows per (school, level, staff): the grain of the school joins."""
+    return _teacher_rows(assignments, year).groupBy("school_id", "level", "staff_id") \
+        .agg(F.sum("rows").alias("rows"))
+
+
 def teacher_headcount_by_level(assignments: DataFrame, schools: DataFrame, year: int) -> DataFrame:
     """Distinct teachers and assignment rows per teacher level and sector
     (null sector for other or unmatched schools)."""
-    a = _teacher_rows(assignments, year)
+    a = _teachers_per_school(assignments, year)
     sc = schools.select("school_id", strict_sector("school_type").alias("sector"))
     j = a.join(sc, "school_id", "left")
     return j.groupBy("level", "sector").agg(F.count_distinct("staff_id").alias("n_teachers"),
@@ -62,7 +68,7 @@ def teacher_headcount_by_level(assignments: DataFrame, schools: DataFrame, year:
 def teachers_by_district(assignments: DataFrame, schools: DataFrame, year: int) -> DataFrame:
     """Distinct teachers and assignment rows per district and teacher level;
     a teacher at schools in two districts counts in each."""
-    a = _teacher_rows(assignments, year)
+    a = _teachers_per_school(assignments, year)
     sc = schools.select("school_id", "district")
     j = a.join(sc, "school_id", "left")
     return j.groupBy("district", "level").agg(F.count_distinct("staff_id").alias("n_teachers"),
@@ -180,3 +186,20 @@ def female_teacher_share(assignments: DataFrame, staff: DataFrame, year: int) ->
         F.count_distinct(F.when(c("gender") == "M", c("staff_id"))).alias("male"),
         F.count_distinct(F.when(c("gender") == "F", c("staff_id"))).alias("female"))
     return out.withColumn("female_share", c("female") / (c("male") + c("female")))
+
+
+# Months after 1 January of the census year within which a row is on time.
+ON_TIME_MONTHS = 3
+
+
+def late_submissions(enrolments: DataFrame, months: int = ON_TIME_MONTHS) -> DataFrame:
+    """Per census year and school: rows, rows submitted ``months`` months or
+    more after 1 January of the year (late), their share and the last arrival."""
+    opened = F.make_date(c("year"), F.lit(1), F.lit(1))
+    deadline = F.add_months(opened, months).cast("timestamp_ntz")
+    out = enrolments.groupBy("year", "school_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(c("submitted_at") >= deadline).alias("n_late"),
+        F.max("submitted_at").alias("last_submitted_at"))
+    return out.withColumn("late_share", c("n_late") / c("n_rows")) \
+        .select("year", "school_id", "n_rows", "n_late", "late_share", "last_submitted_at")
