@@ -150,6 +150,14 @@ def write_full_return(spark, census_dir, out_dir=None, year=SHEET_YEAR):
     return sinks.read_cells(spark, f"{out}/cells").where(F.col("year") == year)
 
 
+def write_all_years_return(spark, census_dir, out_dir=None):
+    """Write the return of every census year present (each year replaced
+    whole), with unplaced and rejected counts; returns the cells read back."""
+    out = out_dir or new_work_path(spark, "return-all-years")
+    cells.write_return(_census(spark, census_dir), None, out)
+    return sinks.read_cells(spark, f"{out}/cells")
+
+
 def export_return_csv(spark, census_dir, out_dir=None, year=SHEET_YEAR):
     """Export one year's return cells as CSV, one folder per year and sheet;
     returns the exported files read back."""
@@ -381,9 +389,10 @@ def enrich_enrolments(spark, census_dir):
 def write_enriched_enrolments(spark, census_dir, out_dir=None):
     """Write the enriched enrolment table partitioned by year; returns it read back."""
     out = out_dir or new_work_path(spark, "enriched")
-    enrich_enrolments(spark, census_dir).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "static").partitionBy("year").parquet(out)
-    return spark.read.parquet(out)
+    derived = enrich_enrolments(spark, census_dir)
+    derived.write.mode("overwrite").option("partitionOverwriteMode", "static") \
+        .partitionBy("year").parquet(out)
+    return spark.read.schema(derived.schema).parquet(out).select(*derived.columns)
 
 
 def class_name_conflicts(spark, census_dir):

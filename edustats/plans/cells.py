@@ -167,8 +167,9 @@ def rejected_rows(census, year: int) -> DataFrame:
 
 
 def write_return(census, year: int | None, out: str) -> None:
-    """Write a return: cells (partitioned by year and sheet, replacing the
-    years written), unplaced counts and rejected-row counts.
+    """Write a return for ``year`` (every year present when None): cells
+    partitioned by year and sheet, each written year replaced whole, plus
+    unplaced counts and rejected-row counts.
 
     The two profiles are checkpointed once to the shared checkpoint folder -
     they are small, bounded by the code domains - so the three outputs are
@@ -180,7 +181,12 @@ def write_return(census, year: int | None, out: str) -> None:
     ensure_checkpoint_dir(spark)
     e, t = (p.checkpoint() for p in profiles(census, year))
     counts = counts_from_profiles(e, t)
-    write_cells(place_cells(counts, census.layout), f"{out}/cells")
+    if year is not None:
+        years = [year]
+    else:
+        # The census years present: a handful of values read from the small profiles.
+        years = [r.year for r in e.select("year").union(t.select("year")).distinct().collect()]
+    write_cells(place_cells(counts, census.layout), f"{out}/cells", years)
     for name, df in (("unplaced", unplaced_from_counts(counts, census.layout)),
                      ("rejected", rejected_from_profiles(e, t))):
         df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \

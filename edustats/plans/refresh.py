@@ -45,16 +45,21 @@ def touched_years(census: Census, since) -> DataFrame:
     return census.enrolments.where(F.col("submitted_at") > t).select("year").distinct()
 
 
-def refresh_return(spark: SparkSession, census: Census, store: str) -> DataFrame:
-    """Bring the stored return up to date; returns the stored cells."""
-    since = _last_instant(spark, store)
+def refresh_return(spark: SparkSession, census: Census, store: str, since=None) -> DataFrame:
+    """Bring the stored return up to date; returns the stored cells.
+
+    ``since`` overrides the instant of the last logged refresh.
+    """
+    since = since if since is not None else _last_instant(spark, store)
     years = touched_years(census, since)
     # Restrict both fact tables to the touched years (a semi-join on a few
     # distinct years, pruned to the matching partitions where stored by year).
     scoped = replace(census,
                      enrolments=census.enrolments.join(years, "year", "left_semi"),
                      assignments=census.assignments.join(years, "year", "left_semi"))
-    write_cells(all_years_return(scoped), f"{store}/cells")
+    # The touched years: a handful of values, each replaced whole.
+    rebuilt = [r.year for r in years.collect()]
+    write_cells(all_years_return(scoped), f"{store}/cells", rebuilt)
     summary = census.enrolments.agg(F.max("submitted_at").alias("refreshed_through")) \
         .crossJoin(years.agg(F.array_sort(F.collect_list(F.col("year").cast("int")))
                              .alias("refreshed_years")))

@@ -33,11 +33,22 @@ def write_census(tables: dict[str, DataFrame], out_dir: str) -> None:
             .partitionBy(*parts).parquet(table_path(out_dir, name))
 
 
-def write_cells(cells: DataFrame, path: str) -> None:
-    """Store return cells partitioned by year and sheet, replacing only the
-    (year, sheet) partitions present in ``cells``."""
-    _overwrite(cells.select("year", "sheet", "row", "col", "value"), ("year", "sheet")) \
-        .parquet(path)
+def write_cells(cells: DataFrame, path: str, years: list[int] | None = None) -> None:
+    """Store return cells partitioned by year and sheet.
+
+    With ``years`` each listed year's folder is replaced whole (every sheet
+    of it, including sheets that no longer have cells); other years are left
+    alone. Without it, the (year, sheet) partitions present in ``cells`` are
+    replaced.
+    """
+    cells = cells.select("year", "sheet", "row", "col", "value")
+    if years is None:
+        _overwrite(cells, ("year", "sheet")).parquet(path)
+        return
+    for year in sorted(set(years)):
+        cells.where(F.col("year") == year).drop("year").write.mode("overwrite") \
+            .option("partitionOverwriteMode", "static").partitionBy("sheet") \
+            .parquet(f"{path}/year={year}")
 
 
 def read_cells(spark: SparkSession, path: str) -> DataFrame:

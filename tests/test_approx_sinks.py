@@ -132,3 +132,17 @@ def test_write_full_return_outputs(spark, data_dir, tmp_path):
     assert _set(unplaced) == _set(jobs.unplaced_cells(spark, census_dir))
     rejected = spark.read.parquet(f"{out}/rejected").select("sheet", "reason", "n")
     assert _set(rejected) == _set(jobs.rejected_rows(spark, census_dir))
+
+
+def test_written_year_is_replaced_whole(spark, data_dir, tmp_path):
+    census = read_census(spark, f"{data_dir}/sf0.001")
+    path = str(tmp_path / "cells")
+    all_cells = cells.all_years_return(census)
+    sinks.write_cells(all_cells, path, [2014, 2015])
+    # Rewrite 2014 without its A7 cells: the A7 partition of 2014 must go,
+    # 2015 must stay as it was.
+    sinks.write_cells(all_cells.where("year = 2014 AND sheet <> 'A7'"), path, [2014])
+    stored = sinks.read_cells(spark, path)
+    assert stored.where("year = 2014 AND sheet = 'A7'").count() == 0
+    assert _set(stored.where("year = 2015")) == _set(all_cells.where("year = 2015"))
+    assert _set(stored.where("year = 2014")) == _set(all_cells.where("year = 2014 AND sheet <> 'A7'"))
