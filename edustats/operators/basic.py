@@ -47,13 +47,6 @@ def unpivot_sex(df: DataFrame, ids: Iterable[str], value: str = "n") -> DataFram
         ids, ["M", "F"], "sex", value)
 
 
-def explode_labels(df: DataFrame, labels: Column, keys: Iterable[str], value: str = "n") -> DataFrame:
-    """Count each row under every label of ``labels`` (an array), then re-sum."""
-    keys = list(keys)
-    exploded = df.select(*keys, F.explode(labels).alias("label"), value)
-    return accumulate(exploded, *keys, "label", value=value)
-
-
 def crosstab(df: DataFrame, rows: list[str], column: str, labels: dict[str, str],
              value: str = "n") -> DataFrame:
     """Lay ``value`` out with one column per label of ``column``; 0 where absent.

@@ -22,7 +22,7 @@ from edustats.functions.age import (A3_BANDS, A5_BANDS, A6_BANDS, A8_BANDS, age_
 from edustats.functions.codes import strict_sector, strict_sex
 from edustats.functions.labels import grade_label, rebased_grade
 from edustats.functions.levels import rollup_labels
-from edustats.operators.basic import crosstab, for_year
+from edustats.operators.basic import accumulate, crosstab, for_year, positive, unpivot_sex
 from edustats.plans.facts import assignment_profile, enrolment_rows, teacher_profile
 
 c = F.col
@@ -312,8 +312,6 @@ def grades_from_agewise(agewise: DataFrame, sheet: str = "A5") -> DataFrame:
     grade = grade_label("class_name") if sheet == "A5" else rebased_grade("class")
     bands = A5_BANDS if sheet == "A5" else A6_BANDS
     rows = agewise.where(c("class_name").contains("Class ") & keep).select(
-        grade.alias("grade"), bands.band(parse_age("age")).alias("age_band"),
-        c("male").alias("M"), c("female").alias("F"))
-    long = rows.unpivot(["grade", "age_band"], ["M", "F"], "sex", "n")
-    out = long.groupBy("grade", "age_band", "sex").agg(F.sum("n").cast("long").alias("n"))
-    return out.where(c("n") > 0)
+        grade.alias("grade"), bands.band(parse_age("age")).alias("age_band"), "male", "female")
+    long = unpivot_sex(rows, ["grade", "age_band"])
+    return positive(accumulate(long, "grade", "age_band", "sex"))
