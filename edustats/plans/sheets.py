@@ -30,7 +30,9 @@ c = F.col
 
 @dataclass(frozen=True)
 class BandRows:
-    """Male row of each age band; female rows are ``female_offset`` below."""
+    """Male row of each age band: ``under`` for the lowest band, ``single_base``
+    plus the age for single ages, and ``others`` for the named bands. Each
+    sheet adds its female offset on top."""
 
     under_label: str
     under: int

@@ -69,3 +69,32 @@ def test_results_do_not_depend_on_time_zone_or_partitions(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
         spark.conf.set("spark.sql.shuffle.partitions", parts)
+
+
+def test_results_do_not_depend_on_join_strategy(spark, data_dir):
+    """Sort-merge joins with skewed partitions split must agree with the
+    broadcast joins adaptive execution picks for small dimensions."""
+    census = f"{data_dir}/odd"
+    names = ("a10_teachers_by_sector", "teachers_by_stage", "quarantine_assignments",
+             "enrolment_by_district", "a8_new_entrants_fanout", "school_type_conflicts")
+    before = {n: sorted(normalize(getattr(jobs, n)(spark, census).collect()), key=repr) for n in names}
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        for n in names:
+            after = sorted(normalize(getattr(jobs, n)(spark, census).collect()), key=repr)
+            assert after == before[n], n
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
