@@ -28,7 +28,7 @@ def spark(tmp_path_factory):
     from pyspark.sql import SparkSession
 
     from edustats.session import RECOMMENDED_CONF
-    builder = (SparkSession.builder.master("local[4]").appName("edustats-tests")
+    builder = (SparkSession.builder.master("local[*]").appName("edustats-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
