@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from edustats.sources import schemas
 from edustats.sources.census import table_path
 
-# Tables written partitioned by census year.
-YEAR_PARTITIONED = ("enrolments", "assignments")
+# Tables written partitioned by census year, with the key their files are
+# clustered on inside each year.
+YEAR_PARTITIONED = {"enrolments": "student_id", "assignments": "staff_id"}
 
 
 def _overwrite(df: DataFrame, partition_by: tuple[str, ...] = ()):
@@ -27,7 +28,15 @@ def write_census(tables: dict[str, DataFrame], out_dir: str) -> None:
     """Write census tables as ``<out_dir>/<table>.parquet``, enrolments and
     assignments partitioned by year; a rerun replaces each table whole."""
     for name, df in tables.items():
-        parts = ("year",) if name in YEAR_PARTITIONED else ()
+        parts = ()
+        if name in YEAR_PARTITIONED:
+            # Range partitioning on (year, key) gives balanced tasks that each
+            # write few years, instead of every task writing a file per year;
+            # sorting clusters each file by key so row-group statistics let
+            # key lookups skip data.
+            key = YEAR_PARTITIONED[name]
+            df = df.repartitionByRange("year", key).sortWithinPartitions("year", key)
+            parts = ("year",)
         # A table is replaced whole: static overwrite of its folder.
         df.write.mode("overwrite").option("partitionOverwriteMode", "static") \
             .partitionBy(*parts).parquet(table_path(out_dir, name))
