@@ -21,12 +21,16 @@ from edustats.functions.age import (A3_BANDS, A5_BANDS, A6_BANDS, A8_BANDS, age_
                                     parse_age)
 from edustats.functions.codes import strict_sector, strict_sex
 from edustats.functions.labels import grade_label, rebased_grade
-from edustats.functions.levels import rollup_labels
+from edustats.functions.levels import ROLLUP_LABELS, rollup_labels
 from edustats.operators.basic import accumulate, crosstab, for_year, positive, unpivot_sex
 from edustats.plans.facts import assignment_profile, enrolment_rows, teacher_profile
 
 c = F.col
 
+# Profile columns the sheets' row filters read.
+KEEP_COLUMNS = ("gender", "level", "age", "class_name", "class", "status", "broad_level",
+                "entrant_level", "school_type", "teaching_qual")
+
 
 @dataclass(frozen=True)
 class BandRows:
@@ -91,19 +95,28 @@ class Sheet:
         out = p.groupBy("year", *keys).agg(F.sum("rows").cast("long").alias("n"))
         return out.where(c("n") > 0)
 
-    def placements(self) -> Column:
-        """Array of ``(sheet, label, row, fixed_col)`` a profile row lands in;
-        null when the sheet does not count the row."""
-        k = self.keys()
-        labels = rollup_labels(k[self.label]) if self.rollup else F.array(k[self.label])
+    def placements(self, prefix: str) -> tuple[dict, Column]:
+        """The sheet's key columns (named ``prefix`` + key) and the array of
+        ``(sheet, label, row, fixed_col)`` a profile row lands in, built on
+        those columns; the array is null when the sheet does not count the row."""
+        keys = {f"{prefix}{k}": e for k, e in self.keys().items()}
+        k = {name[len(prefix):]: c(name) for name in keys}
         row = self.row(k).cast("int")
         fixed = (self.col(k) if self.col else F.lit(None)).cast("int")
 
-        def cell(lab: Column) -> Column:
-            return F.struct(F.lit(self.name).alias("sheet"), lab.alias("label"),
+        def cell(label: Column) -> Column:
+            return F.struct(F.lit(self.name).alias("sheet"), label.alias("label"),
                             row.alias("row"), fixed.alias("fixed_col"))
 
-        return F.when(self.keep(), F.transform(labels, cell))
+        own = F.array(cell(k[self.label]))
+        if not self.rollup:
+            return keys, F.when(self.keep(), own)
+        level = k[self.label]
+        cases = None
+        for name, labels in ROLLUP_LABELS.items():
+            arr = F.array(*[cell(F.lit(x)) for x in labels])
+            cases = F.when(level == name, arr) if cases is None else cases.when(level == name, arr)
+        return keys, F.when(self.keep(), cases.otherwise(own))
 
 
 def place_profile(profile: DataFrame, sheets: tuple[Sheet, ...]) -> DataFrame:
@@ -112,9 +125,17 @@ def place_profile(profile: DataFrame, sheets: tuple[Sheet, ...]) -> DataFrame:
     Each profile row is expanded into the cells it lands in on every sheet,
     so all sheets come from one pass over the profile (one scan of the facts).
     """
-    arrays = F.array(*[s.placements() for s in sheets])
-    cells = F.flatten(F.filter(arrays, lambda a: a.isNotNull()))
-    exploded = profile.select("year", F.explode(cells).alias("cell"), "rows")
+    keys, arrays = {}, []
+    for i, sheet in enumerate(sheets):
+        k, arr = sheet.placements(f"_s{i}_")
+        keys.update(k)
+        arrays.append(arr)
+    with_keys = profile.select("year", "rows", *[e.alias(n) for n, e in keys.items()],
+                               *[c(x) for x in KEEP_COLUMNS if x in profile.columns])
+    # One array of cells per sheet (null when the sheet skips the row); the
+    # outer explode yields them, the inner one drops nulls and yields cells.
+    per_sheet = with_keys.select("year", "rows", F.explode(F.array(*arrays)).alias("cells"))
+    exploded = per_sheet.select("year", F.explode("cells").alias("cell"), "rows")
     out = exploded.groupBy("year", "cell.sheet", "cell.label", "cell.row", "cell.fixed_col") \
         .agg(F.sum("rows").cast("long").alias("n"))
     return out
