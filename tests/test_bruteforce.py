@@ -37,6 +37,7 @@ def python_student_level(c: Decimal):
 
 
 def test_census_age_matches_python(spark):
+    # Made-up birth instants and census years.
     rng = random.Random(11)
     rows = []
     for _ in range(3000):

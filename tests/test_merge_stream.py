@@ -111,6 +111,8 @@ def test_merge_tie_breaks_match_brute_force(spark):
     from decimal import Decimal
 
     from edustats.sources import schemas
+    # Made-up submissions: few students, codes and instants, so keys repeat
+    # and many rows tie on submitted_at.
     rng = random.Random(5)
     t0 = dt.datetime(2014, 3, 1, 8, 0, 0)
     rows = []

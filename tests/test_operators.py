@@ -1,4 +1,5 @@
-"""The reusable DataFrame steps on small hand-made rows (including nulls)."""
+"""The reusable DataFrame steps on small hand-made rows (including nulls);
+all rows are made up for the tests."""
 
 from __future__ import annotations
 
