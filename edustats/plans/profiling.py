@@ -99,17 +99,21 @@ def student_histories(enrolments: DataFrame) -> DataFrame:
         F.max("year").alias("last_year"), F.array_sort(F.collect_set(step)).alias("path"))
 
 
+# Code columns profiled, per table.
+PROFILED_CODES = {"enrolments": ("gender", "status"), "staff": ("gender", "teaching_qual")}
+
+
 def code_value_profile(enrolments: DataFrame, staff: DataFrame) -> DataFrame:
-    """Each stored variant of the code columns, what it normalises to, and its rows."""
+    """Each stored variant of the code columns, what it normalises to, and its rows.
+
+    Each table is read once: its code columns are unpivoted into
+    (column_name, raw_value) pairs and counted together.
+    """
     parts = []
-    for table, df, column in (("enrolments", enrolments, "gender"),
-                              ("enrolments", enrolments, "status"),
-                              ("staff", staff, "gender"),
-                              ("staff", staff, "teaching_qual")):
-        parts.append(df.groupBy(c(column).alias("raw_value")).agg(F.count(F.lit(1)).alias("n"))
-                     .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                             "raw_value", normalize_code("raw_value").alias("normalized"), "n"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    for table, df in (("enrolments", enrolments), ("staff", staff)):
+        columns = list(PROFILED_CODES[table])
+        long = df.select(*columns).unpivot([], columns, "column_name", "raw_value")
+        parts.append(long.groupBy("column_name", "raw_value").agg(F.count(F.lit(1)).alias("n"))
+                     .select(F.lit(table).alias("table_name"), "column_name", "raw_value",
+                             normalize_code("raw_value").alias("normalized"), "n"))
+    return parts[0].unionByName(parts[1])
