@@ -132,10 +132,9 @@ def place_profile(profile: DataFrame, sheets: tuple[Sheet, ...]) -> DataFrame:
         arrays.append(arr)
     with_keys = profile.select("year", "rows", *[e.alias(n) for n, e in keys.items()],
                                *[c(x) for x in KEEP_COLUMNS if x in profile.columns])
-    # One array of cells per sheet (null when the sheet skips the row); the
-    # outer explode yields them, the inner one drops nulls and yields cells.
-    per_sheet = with_keys.select("year", "rows", F.explode(F.array(*arrays)).alias("cells"))
-    exploded = per_sheet.select("year", F.explode("cells").alias("cell"), "rows")
+    # One array of cells per sheet, null when the sheet skips the row.
+    cells = F.flatten(F.filter(F.array(*arrays), lambda a: a.isNotNull()))
+    exploded = with_keys.select("year", F.explode(cells).alias("cell"), "rows")
     out = exploded.groupBy("year", "cell.sheet", "cell.label", "cell.row", "cell.fixed_col") \
         .agg(F.sum("rows").cast("long").alias("n"))
     return out
