@@ -42,7 +42,8 @@ def _census(spark: SparkSession, census_dir: str) -> src.Census:
 
 
 # ------------------------------------------------------------------ sheets
-def a2_students_by_sector(spark, census_dir, year=SHEET_YEAR, fanout=False):
+def a2_students_by_sector(spark: SparkSession, census_dir: str,
+                          year=SHEET_YEAR, fanout=False) -> DataFrame:
     """Sheet A2: students of one year by ISCED level, sector and sex.
 
     ``fanout=True`` gives the reconciliation variant (each row counted once
@@ -53,7 +54,8 @@ def a2_students_by_sector(spark, census_dir, year=SHEET_YEAR, fanout=False):
     return sheets.a2_students_by_sector(e, year)
 
 
-def a3_students_by_age(spark, census_dir, year=SHEET_YEAR, fanout=False):
+def a3_students_by_age(spark: SparkSession, census_dir: str,
+                       year=SHEET_YEAR, fanout=False) -> DataFrame:
     """Sheet A3: students of one year by ISCED level, age band and sex
     (``fanout=True``: age side joined by student within the year)."""
     (e,) = _t(spark, census_dir, "enrolments")
@@ -62,13 +64,14 @@ def a3_students_by_age(spark, census_dir, year=SHEET_YEAR, fanout=False):
     return sheets.a3_students_by_age(e, year)
 
 
-def a3_crosstab(spark, census_dir, year=SHEET_YEAR):
+def a3_crosstab(spark: SparkSession, census_dir: str, year=SHEET_YEAR) -> DataFrame:
     """Sheet A3 laid out with ISCED levels as columns."""
     (e,) = _t(spark, census_dir, "enrolments")
     return sheets.a3_crosstab(e, year)
 
 
-def agewise_enrolment(spark, census_dir, year=SHEET_YEAR, status=None):
+def agewise_enrolment(spark: SparkSession, census_dir: str,
+                      year=SHEET_YEAR, status=None) -> DataFrame:
     """Male and female enrolments per class, class name and age text
     (optionally only rows of one normalised ``status``, such as 'N')."""
     (e,) = _t(spark, census_dir, "enrolments")
@@ -77,19 +80,20 @@ def agewise_enrolment(spark, census_dir, year=SHEET_YEAR, status=None):
     return sheets.agewise_enrolment(e, year)
 
 
-def a5_primary_by_age_grade(spark, census_dir, year=SHEET_YEAR):
+def a5_primary_by_age_grade(spark: SparkSession, census_dir: str, year=SHEET_YEAR) -> DataFrame:
     """Sheet A5: primary pupils by grade, age band and sex."""
     (e,) = _t(spark, census_dir, "enrolments")
     return sheets.a5_primary_by_age_grade(e, year)
 
 
-def a6_lower_secondary_by_age_grade(spark, census_dir, year=SHEET_YEAR):
+def a6_lower_secondary_by_age_grade(spark: SparkSession, census_dir: str,
+                                    year=SHEET_YEAR) -> DataFrame:
     """Sheet A6: pupils from class 7 up by renumbered grade, age band and sex."""
     (e,) = _t(spark, census_dir, "enrolments")
     return sheets.a6_lower_secondary_by_age_grade(e, year)
 
 
-def a7_repeaters(spark, census_dir, year=SHEET_YEAR, fanout=False):
+def a7_repeaters(spark: SparkSession, census_dir: str, year=SHEET_YEAR, fanout=False) -> DataFrame:
     """Sheet A7: repeaters by broad level, class and sex (``fanout=True``:
     counted under every broad level of the student in the year)."""
     (e,) = _t(spark, census_dir, "enrolments")
@@ -98,7 +102,8 @@ def a7_repeaters(spark, census_dir, year=SHEET_YEAR, fanout=False):
     return sheets.a7_repeaters(e, year)
 
 
-def a8_new_entrants(spark, census_dir, year=SHEET_YEAR, fanout=False):
+def a8_new_entrants(spark: SparkSession, census_dir: str,
+                    year=SHEET_YEAR, fanout=False) -> DataFrame:
     """Sheet A8: new entrants by level, age band and sex (``fanout=True``:
     level by student in the year, age over all the student's rows)."""
     (e,) = _t(spark, census_dir, "enrolments")
@@ -107,42 +112,43 @@ def a8_new_entrants(spark, census_dir, year=SHEET_YEAR, fanout=False):
     return sheets.a8_new_entrants(e, year)
 
 
-def a10_teachers_by_sector(spark, census_dir, year=SHEET_YEAR):
+def a10_teachers_by_sector(spark: SparkSession, census_dir: str, year=SHEET_YEAR) -> DataFrame:
     """Sheet A10: teaching assignments by level label, sector and sex."""
     a, st, sc = _t(spark, census_dir, "assignments", "staff", "schools")
     return sheets.a10_teachers_by_sector(a, st, sc, year)
 
 
-def a12_qualified_teachers(spark, census_dir, year=SHEET_YEAR):
+def a12_qualified_teachers(spark: SparkSession, census_dir: str, year=SHEET_YEAR) -> DataFrame:
     """Sheet A12: qualified teachers' assignments by level label and sex."""
     a, st = _t(spark, census_dir, "assignments", "staff")
     return sheets.a12_qualified_teachers(a, st, year)
 
 
-def rejected_rows(spark, census_dir, year=SHEET_YEAR):
+def rejected_rows(spark: SparkSession, census_dir: str, year=SHEET_YEAR) -> DataFrame:
     """Rows each sheet of the year's return could not place, per reason."""
     return cells.rejected_rows(_census(spark, census_dir), year)
 
 
 # ------------------------------------------------------------------ return
-def full_return(spark, census_dir, year=SHEET_YEAR, layout=None):
+def full_return(spark: SparkSession, census_dir: str, year=SHEET_YEAR, layout=None) -> DataFrame:
     """All eight sheets of one year as placed questionnaire cells; ``layout``
     (sheet, label, col) replaces the census folder's layout table."""
     c = _census(spark, census_dir)
     return cells.full_return(replace(c, layout=layout) if layout is not None else c, year)
 
 
-def all_years_return(spark, census_dir):
+def all_years_return(spark: SparkSession, census_dir: str) -> DataFrame:
     """Return cells for every census year present."""
     return cells.all_years_return(_census(spark, census_dir))
 
 
-def unplaced_cells(spark, census_dir, year=SHEET_YEAR):
+def unplaced_cells(spark: SparkSession, census_dir: str, year=SHEET_YEAR) -> DataFrame:
     """Counts of the year's return whose label has no layout column."""
     return cells.unplaced_cells(_census(spark, census_dir), year)
 
 
-def write_full_return(spark, census_dir, out_dir=None, year=SHEET_YEAR):
+def write_full_return(spark: SparkSession, census_dir: str,
+                      out_dir=None, year=SHEET_YEAR) -> DataFrame:
     """Write one year's return: cells partitioned by year and sheet (replacing
     that year's partitions), unplaced counts and rejected-row counts."""
     out = out_dir or new_work_path(spark, "return")
@@ -150,7 +156,7 @@ def write_full_return(spark, census_dir, out_dir=None, year=SHEET_YEAR):
     return sinks.read_cells(spark, f"{out}/cells").where(F.col("year") == year)
 
 
-def write_all_years_return(spark, census_dir, out_dir=None):
+def write_all_years_return(spark: SparkSession, census_dir: str, out_dir=None) -> DataFrame:
     """Write the return of every census year present (each year replaced
     whole), with unplaced and rejected counts; returns the cells read back."""
     out = out_dir or new_work_path(spark, "return-all-years")
@@ -158,7 +164,8 @@ def write_all_years_return(spark, census_dir, out_dir=None):
     return sinks.read_cells(spark, f"{out}/cells")
 
 
-def export_return_csv(spark, census_dir, out_dir=None, year=SHEET_YEAR):
+def export_return_csv(spark: SparkSession, census_dir: str,
+                      out_dir=None, year=SHEET_YEAR) -> DataFrame:
     """Export one year's return cells as CSV, one folder per year and sheet;
     returns the exported files read back."""
     out = out_dir or new_work_path(spark, "return-csv")
@@ -166,7 +173,7 @@ def export_return_csv(spark, census_dir, out_dir=None, year=SHEET_YEAR):
     return sinks.read_exported_csv(spark, out).where(F.col("year") == year)
 
 
-def incremental_return_refresh(spark, census_dir, out_dir=None):
+def incremental_return_refresh(spark: SparkSession, census_dir: str, out_dir=None) -> DataFrame:
     """Refresh a stored return from empty, then again with all rows; only
     years with newly submitted rows are rebuilt. Returns the stored cells."""
     store = out_dir or new_work_path(spark, "return-store")
@@ -176,13 +183,14 @@ def incremental_return_refresh(spark, census_dir, out_dir=None):
 
 
 # ------------------------------------------------------------------ ad hoc
-def stage_by_school_type(spark, census_dir, year=ADHOC_YEAR):
+def stage_by_school_type(spark: SparkSession, census_dir: str, year=ADHOC_YEAR) -> DataFrame:
     """Enrolments by stage, raw school type and gender."""
     (e,) = _t(spark, census_dir, "enrolments")
     return adhoc.stage_by_school_type(e, year)
 
 
-def class_age_by_sex(spark, census_dir, year=ADHOC_YEAR, fanout=False):
+def class_age_by_sex(spark: SparkSession, census_dir: str,
+                     year=ADHOC_YEAR, fanout=False) -> DataFrame:
     """Male and female enrolments per class, class name and age
     (``fanout=True``: age joined over all years of the student)."""
     e, cl = _t(spark, census_dir, "enrolments", "class_levels")
@@ -191,13 +199,13 @@ def class_age_by_sex(spark, census_dir, year=ADHOC_YEAR, fanout=False):
     return adhoc.class_age_by_sex(e, cl, year)
 
 
-def repeaters_by_class(spark, census_dir, year=ADHOC_YEAR):
+def repeaters_by_class(spark: SparkSession, census_dir: str, year=ADHOC_YEAR) -> DataFrame:
     """Male and female repeaters per class."""
     (e,) = _t(spark, census_dir, "enrolments")
     return adhoc.repeaters_by_class(e, year)
 
 
-def stage_by_sex(spark, census_dir, year=ADHOC_YEAR, fanout=False):
+def stage_by_sex(spark: SparkSession, census_dir: str, year=ADHOC_YEAR, fanout=False) -> DataFrame:
     """Male and female enrolments per stage (``fanout=True``: under every
     stage of the student in the year)."""
     (e,) = _t(spark, census_dir, "enrolments")
@@ -206,7 +214,8 @@ def stage_by_sex(spark, census_dir, year=ADHOC_YEAR, fanout=False):
     return adhoc.stage_by_sex(e, year)
 
 
-def entrants_by_class(spark, census_dir, year=ADHOC_YEAR, fanout=False):
+def entrants_by_class(spark: SparkSession, census_dir: str,
+                      year=ADHOC_YEAR, fanout=False) -> DataFrame:
     """New entrants of known age per class (``fanout=True``: birth dates
     joined over all years of the student)."""
     (e,) = _t(spark, census_dir, "enrolments")
@@ -215,178 +224,180 @@ def entrants_by_class(spark, census_dir, year=ADHOC_YEAR, fanout=False):
     return adhoc.entrants_by_class(e, year)
 
 
-def teachers_by_stage(spark, census_dir, year=ADHOC_YEAR):
+def teachers_by_stage(spark: SparkSession, census_dir: str, year=ADHOC_YEAR) -> DataFrame:
     """Assignments by stage, staff gender and school type."""
     a, st, sc = _t(spark, census_dir, "assignments", "staff", "schools")
     return adhoc.teachers_by_stage(a, st, sc, year)
 
 
-def qualified_by_stage(spark, census_dir, year=ADHOC_YEAR):
+def qualified_by_stage(spark: SparkSession, census_dir: str, year=ADHOC_YEAR) -> DataFrame:
     """Qualified staff's assignments by stage and gender."""
     a, st = _t(spark, census_dir, "assignments", "staff")
     return adhoc.qualified_by_stage(a, st, year)
 
 
-def qualified_by_stage_detail(spark, census_dir, year=ADHOC_YEAR):
+def qualified_by_stage_detail(spark: SparkSession, census_dir: str, year=ADHOC_YEAR) -> DataFrame:
     """Qualified assignments by stage, gender and qualification detail."""
     a, st = _t(spark, census_dir, "assignments", "staff")
     return adhoc.qualified_by_stage(a, st, year, detail=True)
 
 
 # ------------------------------------------------------------------ fan-out
-def a2_students_by_sector_fanout(spark, census_dir, year=SHEET_YEAR):
+def a2_students_by_sector_fanout(spark: SparkSession, census_dir: str,
+                                 year=SHEET_YEAR) -> DataFrame:
     """Sheet A2 counting each row once per distinct name of its class."""
     (e,) = _t(spark, census_dir, "enrolments")
     return fanout_plans.a2_students_by_sector_fanout(e, year)
 
 
-def a3_students_by_age_fanout(spark, census_dir, year=SHEET_YEAR):
+def a3_students_by_age_fanout(spark: SparkSession, census_dir: str, year=SHEET_YEAR) -> DataFrame:
     """Sheet A3 with the same-year student self-join multiplicity."""
     (e,) = _t(spark, census_dir, "enrolments")
     return fanout_plans.a3_students_by_age_fanout(e, year)
 
 
-def a7_repeaters_fanout(spark, census_dir, year=SHEET_YEAR):
+def a7_repeaters_fanout(spark: SparkSession, census_dir: str, year=SHEET_YEAR) -> DataFrame:
     """Sheet A7 counting repeaters under every level of their student."""
     (e,) = _t(spark, census_dir, "enrolments")
     return fanout_plans.a7_repeaters_fanout(e, year)
 
 
-def a8_new_entrants_fanout(spark, census_dir, year=SHEET_YEAR):
+def a8_new_entrants_fanout(spark: SparkSession, census_dir: str, year=SHEET_YEAR) -> DataFrame:
     """Sheet A8 with level-by-student and all-years age join multiplicities."""
     (e,) = _t(spark, census_dir, "enrolments")
     return fanout_plans.a8_new_entrants_fanout(e, year)
 
 
-def class_age_by_sex_fanout(spark, census_dir, year=ADHOC_YEAR):
+def class_age_by_sex_fanout(spark: SparkSession, census_dir: str, year=ADHOC_YEAR) -> DataFrame:
     """Class and age counts with the all-years age join multiplicity."""
     e, cl = _t(spark, census_dir, "enrolments", "class_levels")
     return fanout_plans.class_age_by_sex_fanout(e, cl, year)
 
 
-def stage_by_sex_fanout(spark, census_dir, year=ADHOC_YEAR):
+def stage_by_sex_fanout(spark: SparkSession, census_dir: str, year=ADHOC_YEAR) -> DataFrame:
     """Stage counts with the level-by-student join multiplicity."""
     (e,) = _t(spark, census_dir, "enrolments")
     return fanout_plans.stage_by_sex_fanout(e, year)
 
 
-def entrants_by_class_fanout(spark, census_dir, year=ADHOC_YEAR):
+def entrants_by_class_fanout(spark: SparkSession, census_dir: str, year=ADHOC_YEAR) -> DataFrame:
     """Entrant counts per class with the all-years age join multiplicity."""
     (e,) = _t(spark, census_dir, "enrolments")
     return fanout_plans.entrants_by_class_fanout(e, year)
 
 
 # ------------------------------------------------------------------ indicators
-def enrolment_trend(spark, census_dir):
+def enrolment_trend(spark: SparkSession, census_dir: str) -> DataFrame:
     """Students by year, ISCED level and sex across all years."""
     (e,) = _t(spark, census_dir, "enrolments")
     return indicators.enrolment_trend(e)
 
 
-def school_enrolment_totals(spark, census_dir):
+def school_enrolment_totals(spark: SparkSession, census_dir: str) -> DataFrame:
     """Rows, distinct students and sexes per school and year."""
     (e,) = _t(spark, census_dir, "enrolments")
     return indicators.school_enrolment_totals(e)
 
 
-def student_headcount_by_level(spark, census_dir):
+def student_headcount_by_level(spark: SparkSession, census_dir: str) -> DataFrame:
     """Distinct students per year and ISCED level."""
     (e,) = _t(spark, census_dir, "enrolments")
     return indicators.student_headcount_by_level(e)
 
 
-def teacher_headcount_by_level(spark, census_dir, year=SHEET_YEAR):
+def teacher_headcount_by_level(spark: SparkSession, census_dir: str, year=SHEET_YEAR) -> DataFrame:
     """Distinct teachers and assignments per teacher level and sector."""
     a, sc = _t(spark, census_dir, "assignments", "schools")
     return indicators.teacher_headcount_by_level(a, sc, year)
 
 
-def repetition_rate_by_level(spark, census_dir, year=SHEET_YEAR):
+def repetition_rate_by_level(spark: SparkSession, census_dir: str, year=SHEET_YEAR) -> DataFrame:
     """Share of repeaters by broad level and sex."""
     (e,) = _t(spark, census_dir, "enrolments")
     return indicators.repetition_rate_by_level(e, year)
 
 
-def gender_parity_by_level(spark, census_dir, year=SHEET_YEAR):
+def gender_parity_by_level(spark: SparkSession, census_dir: str, year=SHEET_YEAR) -> DataFrame:
     """Gender parity index per ISCED level."""
     (e,) = _t(spark, census_dir, "enrolments")
     return indicators.gender_parity_by_level(e, year)
 
 
-def pupil_teacher_ratio(spark, census_dir, year=SHEET_YEAR):
+def pupil_teacher_ratio(spark: SparkSession, census_dir: str, year=SHEET_YEAR) -> DataFrame:
     """Students per teacher by ISCED level."""
     e, a = _t(spark, census_dir, "enrolments", "assignments")
     return indicators.pupil_teacher_ratio(e, a, year)
 
 
-def percent_qualified_teachers(spark, census_dir, year=SHEET_YEAR):
+def percent_qualified_teachers(spark: SparkSession, census_dir: str, year=SHEET_YEAR) -> DataFrame:
     """Share of qualified teachers per teacher level."""
     a, st = _t(spark, census_dir, "assignments", "staff")
     return indicators.percent_qualified_teachers(a, st, year)
 
 
-def student_flow(spark, census_dir):
+def student_flow(spark: SparkSession, census_dir: str) -> DataFrame:
     """Promoted, repeated, demoted, left or unknown students by year and class."""
     (e,) = _t(spark, census_dir, "enrolments")
     return indicators.student_flow(e)
 
 
-def flow_rates(spark, census_dir):
+def flow_rates(spark: SparkSession, census_dir: str) -> DataFrame:
     """Promotion, repetition and dropout rates per year and class."""
     (e,) = _t(spark, census_dir, "enrolments")
     return indicators.flow_rates(e)
 
 
-def female_teacher_share(spark, census_dir, year=SHEET_YEAR):
+def female_teacher_share(spark: SparkSession, census_dir: str, year=SHEET_YEAR) -> DataFrame:
     """Distinct male and female teachers per teacher level and the female share."""
     a, st = _t(spark, census_dir, "assignments", "staff")
     return indicators.female_teacher_share(a, st, year)
 
 
-def late_submissions(spark, census_dir, months=indicators.ON_TIME_MONTHS):
+def late_submissions(spark: SparkSession, census_dir: str,
+                     months=indicators.ON_TIME_MONTHS) -> DataFrame:
     """Rows submitted late (after the first months of the census year) per year and school."""
     (e,) = _t(spark, census_dir, "enrolments")
     return indicators.late_submissions(e, months)
 
 
-def teachers_by_district(spark, census_dir, year=SHEET_YEAR):
+def teachers_by_district(spark: SparkSession, census_dir: str, year=SHEET_YEAR) -> DataFrame:
     """Distinct teachers and assignments per district and teacher level."""
     a, sc = _t(spark, census_dir, "assignments", "schools")
     return indicators.teachers_by_district(a, sc, year)
 
 
-def enrolment_by_district(spark, census_dir, year=SHEET_YEAR):
+def enrolment_by_district(spark: SparkSession, census_dir: str, year=SHEET_YEAR) -> DataFrame:
     """Students by district, ISCED level and sex."""
     e, sc = _t(spark, census_dir, "enrolments", "schools")
     return indicators.enrolment_by_district(e, sc, year)
 
 
-def student_headcount_approx(spark, census_dir):
+def student_headcount_approx(spark: SparkSession, census_dir: str) -> DataFrame:
     """Estimated distinct students per year and ISCED level."""
     (e,) = _t(spark, census_dir, "enrolments")
     return approx.student_headcount_approx(e)
 
 
-def median_age_approx(spark, census_dir):
+def median_age_approx(spark: SparkSession, census_dir: str) -> DataFrame:
     """Approximate median census age per year and ISCED level."""
     (e,) = _t(spark, census_dir, "enrolments")
     return approx.median_age_approx(e)
 
 
 # ------------------------------------------------------------------ profiling
-def level_lookup(spark, census_dir):
+def level_lookup(spark: SparkSession, census_dir: str) -> DataFrame:
     """Every class code in use with its level under each scheme."""
     e, a = _t(spark, census_dir, "enrolments", "assignments")
     return profiling.level_lookup(e, a)
 
 
-def enrich_enrolments(spark, census_dir):
+def enrich_enrolments(spark: SparkSession, census_dir: str) -> DataFrame:
     """Enrolments with normalised codes, levels, sector, sex and age."""
     (e,) = _t(spark, census_dir, "enrolments")
     return facts.enrich_enrolments(e)
 
 
-def write_enriched_enrolments(spark, census_dir, out_dir=None):
+def write_enriched_enrolments(spark: SparkSession, census_dir: str, out_dir=None) -> DataFrame:
     """Write the enriched enrolment table partitioned by year; returns it read back."""
     out = out_dir or new_work_path(spark, "enriched")
     derived = enrich_enrolments(spark, census_dir)
@@ -395,50 +406,50 @@ def write_enriched_enrolments(spark, census_dir, out_dir=None):
     return spark.read.schema(derived.schema).parquet(out).select(*derived.columns)
 
 
-def class_name_conflicts(spark, census_dir):
+def class_name_conflicts(spark: SparkSession, census_dir: str) -> DataFrame:
     """Class codes recorded under more than one class name."""
     (e,) = _t(spark, census_dir, "enrolments")
     return profiling.class_name_conflicts(e)
 
 
-def students_in_two_levels(spark, census_dir):
+def students_in_two_levels(spark: SparkSession, census_dir: str) -> DataFrame:
     """Students at two or more ISCED levels in one year."""
     (e,) = _t(spark, census_dir, "enrolments")
     return profiling.students_in_two_levels(e)
 
 
-def duplicate_rows_report(spark, census_dir):
+def duplicate_rows_report(spark: SparkSession, census_dir: str) -> DataFrame:
     """Exact repeated rows in the enrolment and assignment tables."""
     e, a = _t(spark, census_dir, "enrolments", "assignments")
     return profiling.duplicate_rows_report(e, a)
 
 
-def school_type_conflicts(spark, census_dir):
+def school_type_conflicts(spark: SparkSession, census_dir: str) -> DataFrame:
     """Enrolment rows whose school type disagrees with their school's."""
     e, sc = _t(spark, census_dir, "enrolments", "schools")
     return profiling.school_type_conflicts(e, sc)
 
 
-def staff_load(spark, census_dir):
+def staff_load(spark: SparkSession, census_dir: str) -> DataFrame:
     """Assignments, classes and schools per staff member and year."""
     a, st = _t(spark, census_dir, "assignments", "staff")
     return profiling.staff_load(a, st)
 
 
-def student_histories(spark, census_dir):
+def student_histories(spark: SparkSession, census_dir: str) -> DataFrame:
     """One record per student with its years and class path."""
     (e,) = _t(spark, census_dir, "enrolments")
     return profiling.student_histories(e)
 
 
-def code_value_profile(spark, census_dir):
+def code_value_profile(spark: SparkSession, census_dir: str) -> DataFrame:
     """Stored variants of the code columns and their normalised values."""
     e, st = _t(spark, census_dir, "enrolments", "staff")
     return profiling.code_value_profile(e, st)
 
 
 # ------------------------------------------------------------------ loading and quality
-def load_census(spark, census_dir, out_dir=None):
+def load_census(spark: SparkSession, census_dir: str, out_dir=None) -> DataFrame:
     """Read the raw tables with declared types, normalise codes and write the
     typed census (enrolments and assignments partitioned by year); returns
     the written enrolments."""
@@ -448,7 +459,7 @@ def load_census(spark, census_dir, out_dir=None):
         .select(*src.schemas.ENROLMENTS.fieldNames())
 
 
-def quarantine_enrolments(spark, census_dir, out_dir=None):
+def quarantine_enrolments(spark: SparkSession, census_dir: str, out_dir=None) -> DataFrame:
     """Validate enrolments; write clean and quarantined rows; return the failing rows."""
     out = out_dir or new_work_path(spark, "enrolment-checks")
     e, cl = _t(spark, census_dir, "enrolments", "class_levels")
@@ -457,7 +468,7 @@ def quarantine_enrolments(spark, census_dir, out_dir=None):
         .select("student_id", "year", "class", "submitted_at", "reason")
 
 
-def quarantine_assignments(spark, census_dir, out_dir=None):
+def quarantine_assignments(spark: SparkSession, census_dir: str, out_dir=None) -> DataFrame:
     """Validate assignments; write clean and quarantined rows; return the failing rows."""
     out = out_dir or new_work_path(spark, "assignment-checks")
     a, st, sc, cl = _t(spark, census_dir, "assignments", "staff", "schools", "class_levels")
@@ -466,7 +477,7 @@ def quarantine_assignments(spark, census_dir, out_dir=None):
         .select("staff_id", "school_id", "class", "year", "reason")
 
 
-def dedupe_enrolments(spark, census_dir, out_dir=None):
+def dedupe_enrolments(spark: SparkSession, census_dir: str, out_dir=None) -> DataFrame:
     """Write the enrolments with exact repeated rows removed; returns it read back."""
     out = out_dir or new_work_path(spark, "enrolments-dedup")
     (e,) = _t(spark, census_dir, "enrolments")
@@ -474,7 +485,8 @@ def dedupe_enrolments(spark, census_dir, out_dir=None):
     return spark.read.schema(src.schemas.ENROLMENTS).parquet(out)
 
 
-def merge_enrolment_submissions(spark, census_dir, out_dir=None, batch_id=0):
+def merge_enrolment_submissions(spark: SparkSession, census_dir: str,
+                                out_dir=None, batch_id=0) -> DataFrame:
     """Upsert the submissions into the merged enrolment table at ``out_dir``
     (latest version per student, year and class) as batch ``batch_id``;
     returns the merged table. The table format is shared with the streaming
@@ -485,7 +497,7 @@ def merge_enrolment_submissions(spark, census_dir, out_dir=None, batch_id=0):
     return merge.read_merged(spark, out)
 
 
-def census_as_of(spark, census_dir, instant=AS_OF_INSTANT):
+def census_as_of(spark: SparkSession, census_dir: str, instant=AS_OF_INSTANT) -> DataFrame:
     """The merged enrolment table as it stood at ``instant``."""
     (e,) = _t(spark, census_dir, "enrolments")
     return merge.as_of(e, instant)
@@ -497,7 +509,7 @@ def _stream_paths(spark, out_dir, name):
     return f"{base}/table", f"{base}/_checkpoint"
 
 
-def stream_a2_counts(spark, census_dir, out_dir=None):
+def stream_a2_counts(spark: SparkSession, census_dir: str, out_dir=None) -> DataFrame:
     """Stream enrolment submissions into live A2 counts for every year."""
     table, ckpt = _stream_paths(spark, out_dir, "stream-a2")
     q = stream.start_a2_counts(stream.read_submissions(spark, census_dir, "enrolments.parquet"),
@@ -506,7 +518,7 @@ def stream_a2_counts(spark, census_dir, out_dir=None):
     return spark.read.parquet(table).select("year", "level", "sector", "sex", "n")
 
 
-def stream_merge_submissions(spark, census_dir, out_dir=None):
+def stream_merge_submissions(spark: SparkSession, census_dir: str, out_dir=None) -> DataFrame:
     """Stream enrolment submissions into the merged enrolment table."""
     table, ckpt = _stream_paths(spark, out_dir, "stream-merge")
     q = stream.start_merge_submissions(
@@ -516,7 +528,7 @@ def stream_merge_submissions(spark, census_dir, out_dir=None):
     return stream.read_merged(spark, table)
 
 
-def stream_submission_progress(spark, census_dir, out_dir=None):
+def stream_submission_progress(spark: SparkSession, census_dir: str, out_dir=None) -> DataFrame:
     """Stream enrolment submissions into per-school collection progress."""
     table, ckpt = _stream_paths(spark, out_dir, "stream-progress")
     q = stream.start_progress(stream.read_submissions(spark, census_dir, "enrolments.parquet"),
