@@ -104,14 +104,20 @@ def test_census_as_of_restates_past(spark, data_dir):
     assert restated.where(F.col("submitted_at") > F.lit(t).cast("timestamp_ntz")).count() == 0
 
 
-def test_a2_placed_plus_rejected_equals_year_rows(spark, data_dir):
+def test_placed_plus_rejected_equals_year_rows(spark, data_dir):
     for copy in ("sf0.01", "odd"):
         census = read_census(spark, f"{data_dir}/{copy}")
-        placed = jobs.a2_students_by_sector(spark, f"{data_dir}/{copy}").agg(F.sum("n")).first()[0]
-        rejected = cells.rejected_rows(census, 2014).where(F.col("sheet") == "A2") \
-            .agg(F.sum("n")).first()[0]
         total = census.enrolments.where(F.col("year") == 2014).count()
-        assert placed + rejected == total
+        rejected = {r.sheet: r.n for r in cells.rejected_rows(census, 2014)
+                    .groupBy("sheet").agg(F.sum("n").alias("n")).collect()}
+        for sheet, job in (("A2", jobs.a2_students_by_sector), ("A3", jobs.a3_students_by_age)):
+            placed = job(spark, f"{data_dir}/{copy}").agg(F.sum("n")).first()[0]
+            assert placed + rejected[sheet] == total, (copy, sheet)
+
+
+def test_cells_are_unique(spark, data_dir):
+    c = jobs.all_years_return(spark, f"{data_dir}/odd")
+    assert c.count() == c.select("year", "sheet", "row", "col").distinct().count()
 
 
 def test_teacher_subtotal_law(spark, data_dir):
