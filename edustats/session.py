@@ -56,26 +56,40 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     value = spark.conf.get("spark.checkpoint.dir", None)
     if value:
         return value.rstrip("/")
-    found = spark.sparkContext.getCheckpointDir()
+    try:
+        found = spark.sparkContext.getCheckpointDir()
+    except Exception:  # sessions without a SparkContext handle
+        return None
     if found:
         # SparkContext appends a per-application folder; use its parent.
         return found.rstrip("/").rsplit("/", 1)[0]
     return None
 
 
+def _master(spark: SparkSession) -> str:
+    try:
+        return spark.sparkContext.master
+    except Exception:  # sessions without a SparkContext handle
+        return spark.conf.get("spark.master", "") or ""
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared working folder; set to a fresh local folder only when unset
     and Spark runs in local mode (on a cluster it must name shared storage)."""
     base = checkpoint_dir(spark)
     if base:
         return base
-    if not spark.sparkContext.master.startswith("local"):
+    if not _master(spark).startswith("local"):
         raise ValueError(
             "spark.checkpoint.dir is unset; set it to a folder on shared storage "
             "or pass an explicit output path")
     base = tempfile.mkdtemp(prefix="edustats-")
-    spark.sparkContext.setCheckpointDir(base)
-    return checkpoint_dir(spark) or base
+    spark.conf.set("spark.checkpoint.dir", base)
+    try:
+        spark.sparkContext.setCheckpointDir(base)
+    except Exception:  # sessions without a SparkContext handle
+        pass
+    return base
 
 
 def new_work_path(spark: SparkSession, name: str) -> str:
