@@ -152,3 +152,20 @@ def test_written_year_is_replaced_whole(spark, data_dir, tmp_path):
     assert stored.where("year = 2014 AND sheet = 'A7'").count() == 0
     assert _set(stored.where("year = 2015")) == _set(all_cells.where("year = 2015"))
     assert _set(stored.where("year = 2014")) == _set(all_cells.where("year = 2014 AND sheet <> 'A7'"))
+
+
+def test_writing_jobs_return_what_they_wrote(spark, data_dir, tmp_path):
+    census_dir = f"{data_dir}/odd"
+    written = jobs.write_all_years_return(spark, census_dir, out_dir=str(tmp_path / "all"))
+    assert _set(written) == _set(jobs.all_years_return(spark, census_dir))
+    enriched = jobs.write_enriched_enrolments(spark, census_dir, out_dir=str(tmp_path / "enriched"))
+    assert enriched.columns == jobs.enrich_enrolments(spark, census_dir).columns
+    assert _set(enriched) == _set(jobs.enrich_enrolments(spark, census_dir))
+
+
+def test_command_line_runner(spark, data_dir, tmp_path):
+    from edustats.__main__ import job_names, main
+    assert "full_return" in job_names() and "_census" not in job_names()
+    out = str(tmp_path / "a7")
+    main(["a7_repeaters", f"{data_dir}/sf0.001", "--year", "2014", "--out", out])
+    assert _set(spark.read.parquet(out)) == _set(jobs.a7_repeaters(spark, f"{data_dir}/sf0.001"))
