@@ -528,6 +528,17 @@ def stream_merge_submissions(spark: SparkSession, census_dir: str, out_dir=None)
     return stream.read_merged(spark, table)
 
 
+def stream_return_refresh(spark: SparkSession, census_dir: str, out_dir=None) -> DataFrame:
+    """Stream enrolment submissions into a stored return, rebuilding the
+    years each batch touches; returns the stored cells."""
+    base = out_dir or new_work_path(spark, "stream-return")
+    q = stream.start_return_refresh(spark, census_dir, census_dir, f"{base}/store",
+                                    f"{base}/_checkpoint", pattern="enrolments.parquet",
+                                    available_now=True)
+    q.awaitTermination()
+    return sinks.read_cells(spark, f"{base}/store/cells")
+
+
 def stream_submission_progress(spark: SparkSession, census_dir: str, out_dir=None) -> DataFrame:
     """Stream enrolment submissions into per-school collection progress."""
     table, ckpt = _stream_paths(spark, out_dir, "stream-progress")

@@ -1,4 +1,5 @@
-"""Streaming census collection: live A2 counts, merged submissions, progress.
+"""Streaming census collection: live A2 counts, merged submissions, progress
+and a return kept current as submissions arrive.
 
 Submissions are read as an unbounded Parquet file stream. Every job keeps
 its progress in a checkpoint folder, so a restart resumes after the last
@@ -9,14 +10,19 @@ own earlier attempt instead of adding to it.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edustats.operators.merge import read_merged as merge_read
 from edustats.operators.merge import upsert
+from edustats.plans.cells import all_years_return
 from edustats.plans.facts import enrolment_facts
 from edustats.plans.sheets import A2
 from edustats.sources import schemas
+from edustats.sources.census import read_census
+from edustats.sources.sinks import write_cells
 
 
 def read_submissions(spark: SparkSession, folder: str, pattern: str = "enrolments*.parquet",
@@ -104,3 +110,32 @@ def read_progress(spark: SparkSession, table: str) -> DataFrame:
         F.max_by(F.struct("n_rows", "first_submitted_at", "last_submitted_at"), "batch").alias("r"))
     return latest.select("school_id", "year", "r.n_rows", "r.first_submitted_at",
                          "r.last_submitted_at")
+
+
+# ---------------------------------------------------- live return refresh
+def start_return_refresh(spark: SparkSession, folder: str, census_dir: str, store: str,
+                         checkpoint: str, pattern: str = "enrolments*.parquet",
+                         available_now: bool = False, max_files_per_trigger: int | None = None):
+    """Keep a stored return current while submission files arrive in ``folder``.
+
+    Each micro-batch names the census years its rows belong to; those years
+    are rebuilt in full from the enrolment files present in ``folder`` (the
+    new ones included) and the other census tables of ``census_dir``, and
+    their cells replaced whole under ``store``/cells. Years not in a batch
+    keep their cells; a replayed batch rebuilds the same years again.
+    """
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        # The census years of the batch: a handful of values.
+        years = sorted(r.year for r in batch.select("year").distinct().collect())
+        if not years:
+            return
+        census = read_census(spark, census_dir)
+        enrolments = spark.read.schema(schemas.ENROLMENTS).option("pathGlobFilter", pattern) \
+            .parquet(folder)
+        scoped = replace(census,
+                         enrolments=enrolments.where(F.col("year").isin(years)),
+                         assignments=census.assignments.where(F.col("year").isin(years)))
+        write_cells(all_years_return(scoped), f"{store}/cells", years)
+
+    source = read_submissions(spark, folder, pattern, max_files_per_trigger).select("year")
+    return _run(source.writeStream.foreachBatch(refresh), checkpoint, available_now)

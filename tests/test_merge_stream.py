@@ -135,3 +135,19 @@ def test_merge_tie_breaks_match_brute_force(spark):
     assert set(got) == set(expected)
     for key, row in expected.items():
         assert got[key] == row, key
+
+
+def test_stream_return_refresh(spark, data_dir, tmp_path):
+    from edustats.plans.cells import all_years_return
+    from edustats.sources.census import read_census
+    from edustats.sources.sinks import read_cells
+
+    incoming = tmp_path / "incoming"
+    incoming.mkdir()
+    _split_input(data_dir, incoming, 3)
+    store, ckpt = str(tmp_path / "store"), str(tmp_path / "ckpt")
+    q = stream.start_return_refresh(spark, str(incoming), f"{data_dir}/sf0.001", store, ckpt,
+                                    available_now=True, max_files_per_trigger=1)
+    q.awaitTermination()
+    expected = all_years_return(read_census(spark, f"{data_dir}/sf0.001"))
+    assert _set(read_cells(spark, f"{store}/cells")) == _set(expected)
