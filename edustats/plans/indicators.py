@@ -7,7 +7,7 @@ a large share of the rows is never collected in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edustats.functions.codes import normalize_code, strict_sector
@@ -135,20 +135,25 @@ def student_flow(enrolments: DataFrame) -> DataFrame:
     """Year-to-year outcome of each student from its greatest class in year Y:
     promoted, repeated, demoted (by its greatest class in Y+1), 'unknown' if
     its Y+1 rows all lack a class, 'left' if it has none. Only years Y for
-    which Y+1 occurs."""
+    which Y+1 occurs.
+
+    Rows are first reduced to one per (student, year); the next year of the
+    same student is then read with ``lead`` over those few rows per student.
+    """
     per = enrolments.groupBy("student_id", "year").agg(F.max("class").alias("top"))
-    years = enrolments.select("year").distinct()
-    frm = per.where(c("top").isNotNull()).join(
-        years.select((c("year") - 1).alias("year")), "year", "left_semi")
-    nxt = per.select("student_id", (c("year") - 1).alias("year"), c("top").alias("next_top"),
-                     F.lit(True).alias("present"))
-    j = frm.join(nxt, ["student_id", "year"], "left")
-    outcome = (F.when(c("present").isNull(), "left")
+    by_student = Window.partitionBy("student_id").orderBy("year")
+    nxt = per.select("student_id", "year", "top",
+                     F.lead("year").over(by_student).alias("next_year"),
+                     F.lead("top").over(by_student).alias("next_top"))
+    years = enrolments.select((c("year") - 1).alias("year")).distinct()
+    frm = nxt.where(c("top").isNotNull()).join(years, "year", "left_semi")
+    present = c("next_year") == c("year") + 1
+    outcome = (F.when(~present | c("next_year").isNull(), "left")
                .when(c("next_top").isNull(), "unknown")
                .when(c("next_top") == c("top"), "repeated")
                .when(c("next_top") > c("top"), "promoted")
                .otherwise("demoted"))
-    return j.groupBy("year", c("top").alias("from_class"), outcome.alias("outcome")) \
+    return frm.groupBy("year", c("top").alias("from_class"), outcome.alias("outcome")) \
         .agg(F.count(F.lit(1)).alias("n_students"))
 
 
