@@ -43,8 +43,3 @@ def strict_sector(school_type: Column | str) -> Column:
     """'PUBLIC' for type 1, 'PRIVATE' for type 2, otherwise null."""
     t = F.col(school_type) if isinstance(school_type, str) else school_type
     return F.when(t == 1, F.lit("PUBLIC")).when(t == 2, F.lit("PRIVATE"))
-
-
-def count_sex(code: str, gender: str = "gender") -> Column:
-    """Number of rows whose (normalised) gender equals ``code``; 0 if none."""
-    return F.count_if(F.col(gender) == code)

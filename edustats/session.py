@@ -45,12 +45,6 @@ def build_session(master: str | None = None, app_name: str = "edustats",
     return builder.getOrCreate()
 
 
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the runtime SQL settings of ``RECOMMENDED_CONF`` on a live session."""
-    for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
-
-
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared folder named by ``spark.checkpoint.dir``, or None if unset."""
     value = spark.conf.get("spark.checkpoint.dir", None)

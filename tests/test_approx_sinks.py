@@ -169,3 +169,13 @@ def test_command_line_runner(spark, data_dir, tmp_path):
     out = str(tmp_path / "a7")
     main(["a7_repeaters", f"{data_dir}/sf0.001", "--year", "2014", "--out", out])
     assert _set(spark.read.parquet(out)) == _set(jobs.a7_repeaters(spark, f"{data_dir}/sf0.001"))
+
+
+def test_quarantine_split_is_complete(spark, data_dir, tmp_path):
+    out = str(tmp_path / "checks")
+    census_dir = f"{data_dir}/odd"
+    failing = jobs.quarantine_enrolments(spark, census_dir, out_dir=out)
+    clean = sinks.read_clean(spark, out)
+    raw = read_table(spark, census_dir, "enrolments")
+    assert failing.count() + clean.count() == raw.count()
+    assert clean.columns == raw.columns
