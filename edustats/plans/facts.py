@@ -20,38 +20,41 @@ from edustats.functions.codes import (ENROLMENT_CODES, STAFF_CODES, normalize_co
 from edustats.functions.levels import isced_level
 
 
-def enrolment_facts(enrolments: DataFrame) -> DataFrame:
+# Level columns of the enrolment facts and the scheme each one uses.
+LEVEL_COLUMNS = {"level": "student", "stage": "stage", "broad_level": "broad",
+                 "entrant_level": "entrant"}
+
+
+def enrolment_facts(enrolments: DataFrame, levels: tuple[str, ...] | None = None) -> DataFrame:
     """Enrolment rows with normalised codes and report columns added.
 
-    Added: ``level`` (student scheme), ``stage``, ``broad_level``,
-    ``entrant_level``, ``sector``, ``sex`` (report rule) and ``age`` (census
+    Added: the level columns named in ``levels`` (all of ``LEVEL_COLUMNS`` by
+    default: ``level`` on the student scheme, ``stage``, ``broad_level``,
+    ``entrant_level``), ``sector``, ``sex`` (report rule) and ``age`` (census
     age at 1 January of the row's own year).
     """
     e = with_normalized(enrolments, ENROLMENT_CODES)
-    return e.withColumns({
+    return with_levels(e.withColumns({
         "sector": sector("school_type"),
         "age": census_age("dob", "year"),
-    }).transform(with_levels)
+    }), levels)
 
 
-def with_levels(df: DataFrame) -> DataFrame:
-    """Add level columns of every scheme (from ``class``) and the report ``sex``."""
-    return df.withColumns({
-        "level": isced_level("class", "student"),
-        "stage": isced_level("class", "stage"),
-        "broad_level": isced_level("class", "broad"),
-        "entrant_level": isced_level("class", "entrant"),
-        "sex": report_sex("gender"),
-    })
+def with_levels(df: DataFrame, levels: tuple[str, ...] | None = None) -> DataFrame:
+    """Add the level columns named in ``levels`` (all by default), computed
+    from ``class``, and the report ``sex``."""
+    names = LEVEL_COLUMNS if levels is None else {n: LEVEL_COLUMNS[n] for n in levels}
+    return df.withColumns({**{n: isced_level("class", scheme) for n, scheme in names.items()},
+                           "sex": report_sex("gender")})
 
 
-def enrolment_rows(enrolments: DataFrame) -> DataFrame:
+def enrolment_rows(enrolments: DataFrame, levels: tuple[str, ...] | None = None) -> DataFrame:
     """Enrolment facts shaped like a profile (trimmed class_name, ``rows`` = 1).
 
     A single sheet reads these directly: its one aggregate is combined
     map-side anyway, so the extra profile shuffle would only add a stage.
     """
-    return enrolment_facts(enrolments).withColumns({
+    return enrolment_facts(enrolments, levels).withColumns({
         "class_name": F.trim("class_name"), "rows": F.lit(1).cast("long")})
 
 

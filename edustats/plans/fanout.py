@@ -58,7 +58,7 @@ def a2_students_by_sector_fanout(enrolments: DataFrame, year: int) -> DataFrame:
 def a3_students_by_age_fanout(enrolments: DataFrame, year: int) -> DataFrame:
     """Sheet A3 where each row pairs with every row of its student in the year
     (itself included), taking the age band from the paired row."""
-    f = enrolment_facts(for_year(enrolments, year))
+    f = enrolment_facts(for_year(enrolments, year), ("level",))
     left = f.where(c("gender").isNotNull() & c("level").isNotNull()) \
         .groupBy("student_id", "level", "sex").agg(F.count(F.lit(1)).alias("ln"))
     right = f.where(c("age").isNotNull()) \
@@ -75,7 +75,7 @@ def _student_levels(f: DataFrame, column: str) -> DataFrame:
 
 def a7_repeaters_fanout(enrolments: DataFrame, year: int) -> DataFrame:
     """Sheet A7 counting a repeater under every broad level its student has in the year."""
-    f = enrolment_facts(for_year(enrolments, year))
+    f = enrolment_facts(for_year(enrolments, year), ("broad_level",))
     left = f.where((c("status") == "R") & c("gender").isNotNull()) \
         .groupBy("student_id", "class", "sex").agg(F.count(F.lit(1)).alias("ln"))
     joined = left.join(_student_levels(f, "broad_level"), "student_id")
@@ -88,7 +88,7 @@ def a8_new_entrants_fanout(enrolments: DataFrame, year: int) -> DataFrame:
     """Sheet A8 counting each entrant row once per (entrant level of its
     student in the year, row of its student in any year), the age band taken
     from that row's birth date at 1 January of the year."""
-    this_year = enrolment_facts(for_year(enrolments, year))
+    this_year = enrolment_facts(for_year(enrolments, year), ("entrant_level",))
     left = this_year.where((c("status") == "N") & c("gender").isNotNull()) \
         .groupBy("student_id", "sex").agg(F.count(F.lit(1)).alias("ln"))
     levels = _student_levels(this_year, "entrant_level")
@@ -104,7 +104,7 @@ def class_age_by_sex_fanout(enrolments: DataFrame, class_levels: DataFrame,
     """Class and age counts where each row pairs with every row of its
     student in any year, the age taken from the paired row at 1 January of
     the year. Sorted by class, class name and age."""
-    f = enrolment_facts(for_year(enrolments, year))
+    f = enrolment_facts(for_year(enrolments, year), ())
     left = f.join(class_level_names(class_levels).withColumnRenamed("class_name", "cl_name"),
                   "class").groupBy("student_id", "class", "cl_name").agg(
         F.count_if(c("gender") == "M").alias("lm"), F.count_if(c("gender") == "F").alias("lf"))
@@ -119,7 +119,7 @@ def class_age_by_sex_fanout(enrolments: DataFrame, class_levels: DataFrame,
 def stage_by_sex_fanout(enrolments: DataFrame, year: int) -> DataFrame:
     """Stage counts where each row counts under every stage (null included)
     its student holds in the year."""
-    f = enrolment_facts(for_year(enrolments, year))
+    f = enrolment_facts(for_year(enrolments, year), ("stage",))
     left = f.groupBy("student_id").agg(
         F.count_if(c("gender") == "M").alias("lm"), F.count_if(c("gender") == "F").alias("lf"))
     stages = f.select("student_id", c("stage").alias("level")).distinct()
@@ -131,7 +131,7 @@ def stage_by_sex_fanout(enrolments: DataFrame, year: int) -> DataFrame:
 def entrants_by_class_fanout(enrolments: DataFrame, year: int) -> DataFrame:
     """Entrant counts per class where each entrant row counts once per row of
     its student, in any year, with a known birth date. Sorted by class."""
-    f = enrolment_facts(for_year(enrolments, year))
+    f = enrolment_facts(for_year(enrolments, year), ())
     left = f.where(c("status") == "N").groupBy("student_id", "class") \
         .agg(F.count(F.lit(1)).alias("ln"))
     known = enrolments.where(c("dob").isNotNull()).groupBy("student_id") \

@@ -22,7 +22,7 @@ c = F.col
 def enrolment_trend(enrolments: DataFrame) -> DataFrame:
     """Students by census year, ISCED level and sex across all years (the A2
     rules, summed over sector)."""
-    f = enrolment_facts(enrolments).where(A2.keep())
+    f = enrolment_facts(enrolments, ("level",)).where(A2.keep())
     return f.groupBy("year", "level", "sex").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -77,7 +77,7 @@ def teachers_by_district(assignments: DataFrame, schools: DataFrame, year: int)
 
 def repetition_rate_by_level(enrolments: DataFrame, year: int) -> DataFrame:
     """Share of repeaters among rows with a known gender, by broad level and sex."""
-    f = enrolment_facts(for_year(enrolments, year)).where(
+    f = enrolment_facts(for_year(enrolments, year), ("broad_level",)).where(
         c("gender").isNotNull() & c("broad_level").isNotNull())
     out = f.groupBy(c("broad_level").alias("level"), "sex").agg(
         F.count(F.lit(1)).alias("enrolled"), F.count_if(c("status") == "R").alias("repeaters"))
@@ -86,7 +86,7 @@ def repetition_rate_by_level(enrolments: DataFrame, year: int) -> DataFrame:
 
 def gender_parity_by_level(enrolments: DataFrame, year: int) -> DataFrame:
     """Gender parity index (female over male enrolment) per student level."""
-    f = enrolment_facts(for_year(enrolments, year)).where(c("level").isNotNull())
+    f = enrolment_facts(for_year(enrolments, year), ("level",)).where(c("level").isNotNull())
     out = f.groupBy("level").agg(F.count_if(c("gender") == "M").alias("male"),
                                  F.count_if(c("gender") == "F").alias("female"))
     return out.withColumn("gpi", F.when(c("male") > 0, c("female") / c("male")))
@@ -124,7 +124,7 @@ def enrolment_by_district(enrolments: DataFrame, schools: DataFrame, year: int)
     Enrolments are counted per school first, so the join to schools sees one
     row per (school, level, sex) and a very large school is no hot join key.
     """
-    f = enrolment_facts(for_year(enrolments, year)).where(A2.keep())
+    f = enrolment_facts(for_year(enrolments, year), ("level",)).where(A2.keep())
     per_school = f.groupBy("school_id", "level", "sex").agg(F.count(F.lit(1)).alias("n"))
     sc = schools.select("school_id", "district")
     j = per_school.join(sc, "school_id", "left")

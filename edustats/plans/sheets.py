@@ -75,7 +75,8 @@ class Sheet:
     expressions over the profile; ``label`` names the key that picks the
     layout column; ``row`` and ``col`` compute the cell from the key values
     (``col`` None means the layout decides). ``rollup`` counts each row under
-    every label of :func:`rollup_labels` instead of its own.
+    every label of :func:`rollup_labels` instead of its own. ``levels`` names
+    the enrolment level columns the sheet reads.
     """
 
     name: str
@@ -85,6 +86,7 @@ class Sheet:
     row: Callable[[dict], Column]
     col: Callable[[dict], Column] | None = None
     rollup: bool = False
+    levels: tuple[str, ...] = ()
 
     def counts(self, profile: DataFrame) -> DataFrame:
         """Tidy counts ``year, *keys, n`` (only n > 0)."""
@@ -156,6 +158,7 @@ def _a8_col(k: dict) -> Column:
 
 A2 = Sheet(
     "A2",
+    levels=("level",),
     keep=lambda: c("gender").isNotNull() & c("level").isNotNull(),
     keys=lambda: {"level": c("level"), "sector": c("sector"), "sex": c("sex")},
     label="level",
@@ -164,6 +167,7 @@ A2 = Sheet(
 
 A3 = Sheet(
     "A3",
+    levels=("level",),
     keep=lambda: c("gender").isNotNull() & c("level").isNotNull() & c("age").isNotNull(),
     keys=lambda: {"level": c("level"), "age_band": A3_BANDS.band("age"), "sex": c("sex")},
     label="level",
@@ -190,6 +194,7 @@ A6 = Sheet(
 
 A7 = Sheet(
     "A7",
+    levels=("broad_level",),
     keep=lambda: (c("status") == "R") & c("broad_level").isNotNull() & c("gender").isNotNull(),
     keys=lambda: {"level": c("broad_level"),
                   "class": F.when(c("broad_level") != "ISCED 3", c("class")),
@@ -201,6 +206,7 @@ A7 = Sheet(
 
 A8 = Sheet(
     "A8",
+    levels=("entrant_level",),
     keep=lambda: (c("status") == "N") & c("entrant_level").isNotNull() & c("gender").isNotNull(),
     keys=lambda: {"level": c("entrant_level"), "age_band": A8_BANDS.band("age"), "sex": c("sex")},
     label="level",
@@ -233,8 +239,8 @@ ENROLMENT_SHEETS = (A2, A3, A5, A6, A7, A8)
 TEACHER_SHEETS = (A10, A12)
 
 
-def _enrol(enrolments: DataFrame, year: int | None) -> DataFrame:
-    return enrolment_rows(for_year(enrolments, year))
+def _enrol(enrolments: DataFrame, year: int | None, sheet: Sheet | None = None) -> DataFrame:
+    return enrolment_rows(for_year(enrolments, year), sheet.levels if sheet else None)
 
 
 def _teach(assignments: DataFrame, staff: DataFrame, schools: DataFrame | None,
@@ -248,13 +254,13 @@ def a2_students_by_sector(enrolments: DataFrame, year: int) -> DataFrame:
     Rows with null gender, then rows with no level, are left out (the
     rejected-rows report counts them). Columns ``level, sector, sex, n``.
     """
-    return A2.counts(_enrol(enrolments, year)).drop("year")
+    return A2.counts(_enrol(enrolments, year, A2)).drop("year")
 
 
 def a3_students_by_age(enrolments: DataFrame, year: int) -> DataFrame:
     """Sheet A3: students by level, age band and sex (null gender, no level,
     null age left out). Columns ``level, age_band, sex, n``."""
-    return A3.counts(_enrol(enrolments, year)).drop("year")
+    return A3.counts(_enrol(enrolments, year, A3)).drop("year")
 
 
 def a5_primary_by_age_grade(enrolments: DataFrame, year: int) -> DataFrame:
@@ -263,25 +269,25 @@ def a5_primary_by_age_grade(enrolments: DataFrame, year: int) -> DataFrame:
     The same counts as laying out the age-wise table: rows whose trimmed
     class name contains 'Class ', M and F only. Columns ``grade, age_band, sex, n``.
     """
-    return A5.counts(_enrol(enrolments, year)).drop("year")
+    return A5.counts(_enrol(enrolments, year, A5)).drop("year")
 
 
 def a6_lower_secondary_by_age_grade(enrolments: DataFrame, year: int) -> DataFrame:
     """Sheet A6: regular classes from 7 up (no upper limit), renumbered so
     class 7 is 'Grade 1'. Columns ``grade, age_band, sex, n``."""
-    return A6.counts(_enrol(enrolments, year)).drop("year")
+    return A6.counts(_enrol(enrolments, year, A6)).drop("year")
 
 
 def a7_repeaters(enrolments: DataFrame, year: int) -> DataFrame:
     """Sheet A7: repeaters by broad level, class and sex; ISCED 3 is one total
     with null class. Columns ``level, class, sex, n``."""
-    return A7.counts(_enrol(enrolments, year)).drop("year")
+    return A7.counts(_enrol(enrolments, year, A7)).drop("year")
 
 
 def a8_new_entrants(enrolments: DataFrame, year: int) -> DataFrame:
     """Sheet A8: new entrants to primary or lower secondary by age band and
     sex. Columns ``level, age_band, sex, n``."""
-    return A8.counts(_enrol(enrolments, year)).drop("year")
+    return A8.counts(_enrol(enrolments, year, A8)).drop("year")
 
 
 def a10_teachers_by_sector(assignments: DataFrame, staff: DataFrame, schools: DataFrame,
@@ -322,7 +328,7 @@ def agewise_enrolment(enrolments: DataFrame, year: int) -> DataFrame:
     Every row of the year forms a group (null class, name or age included,
     null age written 'N/A'); genders other than M and F count in neither.
     """
-    p = _enrol(enrolments, year).withColumn("age", age_text("age"))
+    p = _enrol(enrolments, year, A5).withColumn("age", age_text("age"))
     return p.groupBy("class", "class_name", "age").agg(
         F.sum(F.when(c("gender") == "M", c("rows")).otherwise(0)).cast("long").alias("male"),
         F.sum(F.when(c("gender") == "F", c("rows")).otherwise(0)).cast("long").alias("female"))

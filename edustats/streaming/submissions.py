@@ -48,7 +48,7 @@ def a2_counts_stream(submissions: DataFrame) -> DataFrame:
     The state holds one count per group (years x 6 levels x 2 sectors x 2
     sexes), so it stays small; late rows of any year update that year.
     """
-    f = enrolment_facts(submissions).where(A2.keep())
+    f = enrolment_facts(submissions, ("level",)).where(A2.keep())
     return f.groupBy("year", "level", "sector", "sex").agg(F.count(F.lit(1)).alias("n"))
 
 
