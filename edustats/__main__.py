@@ -18,7 +18,8 @@ from edustats.session import build_session
 
 def job_names() -> list[str]:
     return sorted(n for n, f in vars(jobs).items()
-                  if inspect.isfunction(f) and not n.startswith("_") and f.__module__ == jobs.__name__)
+                  if inspect.isfunction(f) and not n.startswith("_")
+                  and f.__module__ == jobs.__name__)
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -54,11 +54,15 @@ class Banding:
 
     def band(self, age: Column | str) -> Column:
         a = _col(age)
-        expr = F.when(a.isNull(), F.lit(self.unknown) if self.unknown else F.lit(None).cast("string"))
+        unknown = F.lit(self.unknown) if self.unknown else F.lit(None).cast("string")
+        expr = F.when(a.isNull(), unknown)
         expr = expr.when(a < self.first, F.lit(self.under))
         expr = expr.when(a <= self.last, a.cast("string"))
         for label, upper in self.over:
-            expr = expr.when(a <= upper, F.lit(label)) if upper is not None else expr.otherwise(F.lit(label))
+            if upper is None:
+                expr = expr.otherwise(F.lit(label))
+            else:
+                expr = expr.when(a <= upper, F.lit(label))
         return expr
 
     def labels(self) -> list[str]:

@@ -111,14 +111,16 @@ _TEACHER_REASONS = (
 
 def _enrolment_conditions():
     g, lv, age = F.col("gender"), F.col("level"), F.col("age")
+    repeater = (F.col("status") == "R") & F.col("broad_level").isNotNull()
+    entrant = (F.col("status") == "N") & F.col("entrant_level").isNotNull()
     return {
         ("A2", "null_sex"): g.isNull(),
         ("A2", "unmapped_level"): g.isNotNull() & lv.isNull(),
         ("A3", "null_sex"): g.isNull(),
         ("A3", "unmapped_level"): g.isNotNull() & lv.isNull(),
         ("A3", "null_age"): g.isNotNull() & lv.isNotNull() & age.isNull(),
-        ("A7", "null_sex"): (F.col("status") == "R") & F.col("broad_level").isNotNull() & g.isNull(),
-        ("A8", "null_sex"): (F.col("status") == "N") & F.col("entrant_level").isNotNull() & g.isNull(),
+        ("A7", "null_sex"): repeater & g.isNull(),
+        ("A8", "null_sex"): entrant & g.isNull(),
     }
 
 
@@ -137,8 +139,8 @@ def _teacher_conditions():
 def _reasons(profile: DataFrame, conditions: dict, order) -> DataFrame:
     # Every reason is a conditional sum over the profile: one tiny aggregate.
     wide = profile.groupBy("year").agg(*[
-        F.sum(F.when(conditions[k], F.col("rows")).otherwise(0)).cast("long").alias(f"{k[0]}|{k[1]}")
-        for k in order])
+        F.sum(F.when(conditions[k], F.col("rows")).otherwise(0)).cast("long")
+        .alias(f"{k[0]}|{k[1]}") for k in order])
     long = wide.unpivot(["year"], [f"{s}|{r}" for s, r in order], "key", "n")
     parts = F.split("key", r"\|")
     return long.select("year", parts.getItem(0).alias("sheet"),

@@ -103,7 +103,8 @@ def teacher_profile(profile: DataFrame, staff: DataFrame,
     if schools is None:
         return by_school.select(
             "year", "level", "stage", "gender", "teaching_qual",
-            F.lit(None).cast("int").alias("school_type"), F.lit(None).cast("string").alias("district"),
+            F.lit(None).cast("int").alias("school_type"),
+            F.lit(None).cast("string").alias("district"),
             F.col("rows").cast("long").alias("rows"))
     sc = schools.select("school_id", "school_type", "district")
     return by_school.join(sc, "school_id", "left").groupBy(

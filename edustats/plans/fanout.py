@@ -3,10 +3,10 @@
 Returns produced by attaching age or level to enrolment rows through a join
 of the enrolment table to itself on student count a row once per matching
 row of the same student. These variants reproduce those totals, so such
-returns can be reconciled, without ever producing the row pairs: each side is first aggregated per student and
-category (a size bounded by the number of categories, not by the number of
-rows a student has), the two aggregates are joined on student, and the
-product of their counts is summed.
+returns can be reconciled, without ever producing the row pairs: each side
+is first aggregated per student and category (a size bounded by the number
+of categories, not by the number of rows a student has), the two aggregates
+are joined on student, and the product of their counts is summed.
 """
 
 from __future__ import annotations
@@ -79,7 +79,8 @@ def a7_repeaters_fanout(enrolments: DataFrame, year: int) -> DataFrame:
     left = f.where((c("status") == "R") & c("gender").isNotNull()) \
         .groupBy("student_id", "class", "sex").agg(F.count(F.lit(1)).alias("ln"))
     joined = left.join(_student_levels(f, "broad_level"), "student_id")
-    out = joined.groupBy("level", F.when(c("level") != "ISCED 3", c("class")).alias("class"), "sex") \
+    own_class = F.when(c("level") != "ISCED 3", c("class")).alias("class")
+    out = joined.groupBy("level", own_class, "sex") \
         .agg(F.sum("ln").cast("long").alias("n"))
     return out.select("level", "class", "sex", "n")
 

@@ -63,7 +63,8 @@ def _duplicates(df: DataFrame, name: str) -> DataFrame:
 
 def duplicate_rows_report(enrolments: DataFrame, assignments: DataFrame) -> DataFrame:
     """Rows, distinct rows and extra copies of the enrolment and assignment tables."""
-    return _duplicates(enrolments, "enrolments").unionByName(_duplicates(assignments, "assignments"))
+    return _duplicates(enrolments, "enrolments") \
+        .unionByName(_duplicates(assignments, "assignments"))
 
 
 def school_type_conflicts(enrolments: DataFrame, schools: DataFrame) -> DataFrame:

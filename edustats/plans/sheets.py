@@ -91,7 +91,8 @@ class Sheet:
     def counts(self, profile: DataFrame) -> DataFrame:
         """Tidy counts ``year, *keys, n`` (only n > 0)."""
         keys = self.keys()
-        p = profile.where(self.keep()).select("year", *[e.alias(k) for k, e in keys.items()], "rows")
+        p = profile.where(self.keep()).select(
+            "year", *[e.alias(k) for k, e in keys.items()], "rows")
         if self.rollup:
             p = p.withColumn(self.label, F.explode(rollup_labels(self.label)))
         out = p.groupBy("year", *keys).agg(F.sum("rows").cast("long").alias("n"))
@@ -176,7 +177,8 @@ A3 = Sheet(
 
 A5 = Sheet(
     "A5",
-    keep=lambda: c("class_name").contains("Class ") & (c("class") <= 6) & c("gender").isin("M", "F"),
+    keep=lambda: c("class_name").contains("Class ") & (c("class") <= 6)
+    & c("gender").isin("M", "F"),
     keys=lambda: {"grade": grade_label("class_name"), "age_band": A5_BANDS.band("age"),
                   "sex": c("gender")},
     label="grade",
@@ -185,7 +187,8 @@ A5 = Sheet(
 
 A6 = Sheet(
     "A6",
-    keep=lambda: c("class_name").contains("Class ") & (c("class") >= 7) & c("gender").isin("M", "F"),
+    keep=lambda: c("class_name").contains("Class ") & (c("class") >= 7)
+    & c("gender").isin("M", "F"),
     keys=lambda: {"grade": rebased_grade("class"), "age_band": A6_BANDS.band("age"),
                   "sex": c("gender")},
     label="grade",
