@@ -30,6 +30,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--year", type=int)
     parser.add_argument("--instant", help="restatement instant for census_as_of")
     parser.add_argument("--work-dir", help="output folder of jobs that write tables")
+    parser.add_argument("--fanout", action="store_true",
+                        help="reproduce student self-join multiplicities (sheet and stage jobs)")
     parser.add_argument("--out", help="where to write the job's result")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--show", action="store_true", help="print the result instead")
@@ -39,7 +41,9 @@ def main(argv: list[str] | None = None) -> None:
     fn = getattr(jobs, args.job)
     accepted = inspect.signature(fn).parameters
     kwargs = {}
-    for name, value in (("year", args.year), ("instant", args.instant), ("out_dir", args.work_dir)):
+    options = (("year", args.year), ("instant", args.instant), ("out_dir", args.work_dir),
+               ("fanout", True if args.fanout else None))
+    for name, value in options:
         if value is not None and name in accepted:
             kwargs[name] = value
     spark = build_session(args.master)
