@@ -97,15 +97,15 @@ def teacher_profile(profile: DataFrame, staff: DataFrame,
     each join handles one row per key combination, not per assignment.
     """
     st = normalized_staff(staff).select("staff_id", "gender", "teaching_qual")
-    by_school = profile.join(st, "staff_id", "left").groupBy(
-        "year", "school_id", "level", "stage", "gender", "teaching_qual") \
-        .agg(F.sum("rows").alias("rows"))
+    joined = profile.join(st, "staff_id", "left")
     if schools is None:
-        return by_school.select(
-            "year", "level", "stage", "gender", "teaching_qual",
+        return joined.groupBy("year", "level", "stage", "gender", "teaching_qual").agg(
             F.lit(None).cast("int").alias("school_type"),
             F.lit(None).cast("string").alias("district"),
-            F.col("rows").cast("long").alias("rows"))
+            F.sum("rows").cast("long").alias("rows"))
+    by_school = joined.groupBy(
+        "year", "school_id", "level", "stage", "gender", "teaching_qual") \
+        .agg(F.sum("rows").alias("rows"))
     sc = schools.select("school_id", "school_type", "district")
     return by_school.join(sc, "school_id", "left").groupBy(
         "year", "level", "stage", "gender", "teaching_qual", "school_type", "district") \
