@@ -151,3 +151,15 @@ def test_stream_return_refresh(spark, data_dir, tmp_path):
     q.awaitTermination()
     expected = all_years_return(read_census(spark, f"{data_dir}/sf0.001"))
     assert _set(read_cells(spark, f"{store}/cells")) == _set(expected)
+
+
+def test_compacted_snapshot_equals_merged_table(spark, data_dir, tmp_path):
+    from edustats.operators.merge import compact, read_merged, upsert
+    e = read_table(spark, f"{data_dir}/sf0.001", "enrolments")
+    table, snapshot = str(tmp_path / "merged"), str(tmp_path / "snapshot")
+    first, second = e.randomSplit([0.5, 0.5], seed=9)
+    upsert(first, table, 0)
+    upsert(second, table, 1)
+    compact(spark, table, snapshot)
+    assert _set(spark.read.parquet(snapshot)) == _set(read_merged(spark, table))
+    assert _set(spark.read.parquet(snapshot)) == _set(merge_latest(e))
