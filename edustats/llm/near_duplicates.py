@@ -8,10 +8,10 @@ For documents of one size band the threshold bounds that difference by D, and
 a sketch of more than D cells must agree in at least one. Equal cells
 therefore find every linked pair, and exact set sizes decide.
 
-Distinct sets are compared, not documents, so exact copies cost nothing. A
-set is first verified against the smallest set it shares a cell with. What
-this connects needs no further pairs, and the distances found rule out most
-of the rest by the triangle inequality, which the Jaccard distance obeys.
+Distinct sets are compared, not documents, so exact copies cost nothing. Sets
+that share cells with the same central set, its hub, are compared in blocks:
+first with the hub, then those it has no link with. What this connects needs
+no further pairs.
 """
 
 from __future__ import annotations
@@ -25,11 +25,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from edustats.llm.graph import components
+from edustats.llm.graph import components, smallest_reachable
 from edustats.llm.tables import read_table, store
 from edustats.llm.words import pieces, shingles, word_hashes
 
 BITMAP_BITS = 28  # a membership filter takes 2**28 bits, 32 MB, whatever the input
+BLOCK_SETS = 1024  # sets on either side of one comparison
 _BLOCK_BITS = 15  # bits in one of Spark's bitmap values
 
 
@@ -173,9 +174,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text: str
     cells = docs.select(_per_set(repeated_keys, size, np.int64, "bigint")(text).alias("s")) \
         .select("s.set_id", "s.n", F.explode("s.items").alias("key")).distinct()
     cells = store(cells, "cells")
-    hubs = cells.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("high")) \
-        .where("hub < high").select("key", "hub")
-    cells = store(cells.join(hubs, "key"), "shared-cells")
+    several = cells.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")) \
+        .where("low < high").select("key")
+    cells = store(cells.join(several, "key"), "shared-cells")
     needed = spark.sparkContext.broadcast(membership(cells.select("set_id").distinct()))
 
     def compared(members: np.ndarray, own: int) -> np.ndarray:
@@ -189,6 +190,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text: str
                        _per_set(compared, size, np.int32, "int")(text).alias("s")).select(key, "row_id", "s.*")
     sets = store(sets, "shingle-sets")
     members = sets.where(F.size("items") > 0).select("set_id", "n", "items").dropDuplicates(["set_id"])
+    members = store(members, "members")
     groups = store(_linked(cells, members, percent), "linked")
 
     least = sets.where("n > 0").groupBy("set_id").agg(F.min(key).alias("low")).join(groups, "set_id", "left") \
@@ -203,32 +205,126 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text: str
 def _linked(cells: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """``set_id, component`` of every set linked with another one.
 
-    ``cells``: key, set_id, n and hub, the smallest set with that key.
+    ``cells``: key, set_id and n for keys of several sets; ``members``:
+    set_id, n and items of those sets.
     """
-    nearest = cells.where("hub < set_id").groupBy(F.col("set_id").alias("a")).agg(F.min("hub").alias("b"))
-    tried = store(_verified(nearest, members), "tried")
-    links = tried.where(_enough(percent, "n_a", "n_b", "shared"))
-    groups = store(components(links.select("a", "b")), "groups")
-
-    # What is left to verify: sets that share a cell but no group yet.
-    near = tried.select(F.col("a").alias("set_id"), F.col("b").alias("to"),
-                        (1 - F.col("shared") / (F.col("n_a") + F.col("n_b") - F.col("shared"))).alias("far"))
-    placed = cells.select("key", "set_id", "n").join(near, "set_id", "left") \
-        .join(groups.withColumnRenamed("node", "set_id"), "set_id", "left") \
-        .select("key", "set_id", "n", F.coalesce("to", "set_id").alias("to"),
-                F.coalesce("far", F.lit(0.0)).alias("far"), F.coalesce("component", "set_id").alias("component"))
-    placed = store(placed, "placed")
+    # A set's hub is, of all sets that it shares a cell with, the one whose
+    # cells most sets have. Copies of one text so have the same hub.
+    sizes = cells.groupBy("key").agg(F.count("*").alias("many"))
+    central = cells.join(sizes, "key").groupBy("set_id").agg(F.sum("many").alias("weight"))
+    ranked = store(cells.join(central, "set_id").select("key", "set_id", "n", F.struct("weight", "set_id").alias("rank")), "ranked")
+    hubs = ranked.groupBy("key").agg(F.max("rank").alias("top"))
+    hubs = store(ranked.join(hubs, "key").groupBy("set_id").agg(F.max("top").alias("top"))
+                 .select("set_id", F.col("top.set_id").alias("hub")), "hubs")
+    hubs = hubs.union(hubs.select("hub", "hub")).distinct()
+
+    around = members.join(hubs, "set_id")
+    direct = store(_compared(around, F.col("set_id") == F.col("hub"), percent), "direct")
+    joined = direct.select(F.explode(F.array("a", "b")).alias("set_id"), "hub").distinct().withColumn("direct", F.lit(True))
+    others = around.join(joined, ["set_id", "hub"], "left")
+    inside = store(_compared(others, F.col("direct").isNull(), percent), "inside")
+    groups = store(components(direct.union(inside).select("a", "b")), "groups")
+
+    # What is left are sets that share a cell, but neither a hub nor a group.
+    own = hubs.groupBy("set_id").agg(F.collect_set("hub").alias("hubs"))
+    placed = store(ranked.join(own, "set_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+                   .select("key", "set_id", "n", "hubs", F.coalesce("component", "set_id").alias("component")), "placed")
     first = placed.groupBy("key").agg(F.min("component").alias("first"), F.max("component").alias("last")) \
         .where("first < last").select("key", "first")
     one = placed.join(first, "key").where("component > first")
-    rest = one.alias("x").join(placed.alias("y"), F.expr(f"""x.key = y.key and x.component > y.component
-        and 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)
-        and (x.to <> y.to or abs(x.far - y.far) <= {(100 - percent) / 100 + 1e-9})""")) \
-        .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
+    rest = one.alias("x").join(placed.alias("y"), F.expr(f"""x.key = y.key and x.component <> y.component
+        and 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n) and not arrays_overlap(x.hubs, y.hubs)""")) \
+        .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
     more = _verified(rest, members).where(_enough(percent, "n_a", "n_b", "shared"))
     return components(groups.union(more.select("a", "b"))).withColumnRenamed("node", "set_id")
 
 
+def _compared(around: DataFrame, left: Column, percent: int) -> DataFrame:
+    """Links ``a, b, hub`` between the sets for which ``left`` is true and all sets
+    of the same hub; enough of them to connect what all links connect.
+
+    Small hubs share a task. The sets of a large one are dealt into blocks, and
+    a task compares one block of either side.
+    """
+    around = around.withColumn("left", left)
+    sizes = store(around.groupBy("hub").agg(F.count("*").alias("all"), F.count_if("left").alias("some"))
+                  .where("some > 0 and all > 1"), "hub-sizes")
+    tasks = (sizes.agg(F.sum("all")).first()[0] or 0) // (4 * BLOCK_SETS) + 1
+    blocks = sizes.select("hub", F.ceil(F.col("all") / BLOCK_SETS).cast("int").alias("j_max"),
+                          F.ceil(F.col("some") / BLOCK_SETS).cast("int").alias("i_max")) \
+        .withColumn("task", F.when(F.col("j_max") > 1, F.col("hub")).otherwise(F.pmod(F.xxhash64("hub"), F.lit(tasks))))
+    rows = around.join(blocks, "hub").select("hub", "task", "set_id", "n", "items", "left", "i_max", "j_max",
+                                            F.xxhash64("set_id").alias("deal"))
+
+    def side(count: str, other: str, own: str, across: str, is_left: bool) -> DataFrame:
+        return rows.select("hub", "task", "set_id", "n", "items", F.lit(is_left).alias("left"),
+                           F.expr(f"cast(pmod(deal, {count}) as int)").alias(own),
+                           F.explode(F.expr(f"sequence(0, {other} - 1)")).alias(across))
+    columns = ["hub", "task", "set_id", "n", "items", "left", "i", "j"]
+    dealt = side("j_max", "i_max", "j", "i", False).select(columns).union(
+        side("i_max", "j_max", "i", "j", True).join(around.where("left").select("hub", "set_id"), ["hub", "set_id"]).select(columns))
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("hub")
+        hub, ids, n = (table[c].to_numpy() for c in ("hub", "set_id", "n"))
+        is_left = table["left"].to_numpy().astype(bool)
+        items = table["items"].combine_chunks()
+        flat, sizes = items.flatten().to_numpy(), items.value_lengths().to_numpy()
+        ends = np.cumsum(sizes)
+        cuts = np.flatnonzero(np.append(True, hub[1:] != hub[:-1]))
+        found = []
+        for begin, end in zip(cuts, np.append(cuts[1:], len(hub)), strict=True):
+            one, two = (np.flatnonzero(is_left[begin:end] == side) for side in (True, False))
+            if not len(one) or not len(two):
+                continue
+            part = flat[ends[begin] - sizes[begin]:ends[end - 1]]
+            shared = intersections(part, np.repeat(np.arange(end - begin), sizes[begin:end]),
+                                   is_left[begin:end])
+            total = n[begin:end][one, None] + n[begin:end][two]
+            x, y = np.nonzero((100 * shared >= percent * (total - shared)) & (ids[begin:end][one, None] != ids[begin:end][two]))
+            names, where = np.unique(ids[begin:end], return_inverse=True)
+            low = smallest_reachable(where[one[x]], where[two[y]], len(names))
+            some = np.flatnonzero(low != np.arange(len(names)))
+            found.append((names[some], names[low[some]], np.full(len(some), hub[begin])))
+        a, b, h = (np.concatenate([f[k] for f in found] or [ids[:0]]) for k in range(3))
+        return pa.table({"a": a, "b": b, "hub": h})
+    return dealt.groupBy("task", "i", "j").applyInArrow(compare, "a long, b long, hub long")
+
+
+def intersections(items: np.ndarray, owner: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """How many items each left set shares with each other one.
+
+    ``owner`` numbers the set of every item, ``left`` says which sets are left.
+    Items of many sets are counted by products of 0-1 matrices, the rest by
+    going through the sets that have them.
+    """
+    order = np.argsort(items, kind="stable")
+    items, owner = items[order], owner[order]
+    item = np.cumsum(np.append(True, items[1:] != items[:-1])[:len(items)]) - 1
+    often = np.bincount(item, minlength=1) >= 32
+    row = np.where(left, np.cumsum(left), np.cumsum(~left)) - 1
+    size = (int(left.sum()), int((~left).sum()))
+    met = [np.zeros(0, np.int64)]
+    rare, sets = item[~often[item]], owner[~often[item]]
+    for apart in range(1, 32):
+        same = np.flatnonzero(rare[apart:] == rare[:-apart])
+        if not len(same):
+            break
+        x, y = sets[same], sets[same + apart]
+        x, y = x[left[x] != left[y]], y[left[x] != left[y]]
+        met.append(np.where(left[x], row[x] * size[1] + row[y], row[y] * size[1] + row[x]))
+    shared = np.bincount(np.concatenate(met), minlength=size[0] * size[1]).reshape(size)
+    place, keep = np.cumsum(often) - 1, often[item]
+    item, owner = place[item[keep]], owner[keep]
+    for begin in range(0, int(often.sum()), 2048):
+        at = slice(*np.searchsorted(item, (begin, begin + 2048)))
+        one, two = (np.zeros((count, 2048), np.float32) for count in size)
+        for matrix, mine in ((one, left[owner[at]]), (two, ~left[owner[at]])):
+            matrix[row[owner[at]][mine], item[at][mine] - begin] = 1
+        shared += (one @ two.T).astype(np.int64)
+    return shared
+
+
 def without_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text: str = "text",
                             key: str = "doc_id") -> DataFrame:
     """``docs`` with one document of each group of near copies, the one with the
