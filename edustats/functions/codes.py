@@ -10,10 +10,15 @@ ENROLMENT_CODES = ("gender", "status")
 STAFF_CODES = ("gender", "teaching_qual")
 
 
+def trimmed(c: Column | str) -> Column:
+    """Text without the white space around it, line breaks and tabs included."""
+    return F.btrim(F.col(c) if isinstance(c, str) else c, F.lit(" \t\n\r\f\v"))
+
+
 def normalize_code(c: Column | str) -> Column:
-    """Trim spaces and upper-case; an empty result becomes null."""
+    """Trim white space and upper-case; an empty result becomes null."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.nullif(F.upper(F.trim(c)), F.lit(""))
+    return F.nullif(F.upper(trimmed(c)), F.lit(""))
 
 
 def with_normalized(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:

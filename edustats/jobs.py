@@ -169,7 +169,7 @@ def export_return_csv(spark: SparkSession, census_dir: str,
     """Export one year's return cells as CSV, one folder per year and sheet;
     returns the exported files read back."""
     out = out_dir or new_work_path(spark, "return-csv")
-    sinks.export_csv(cells.full_return(_census(spark, census_dir), year), out)
+    sinks.export_csv(cells.full_return(_census(spark, census_dir), year), out, year)
     return sinks.read_exported_csv(spark, out).where(F.col("year") == year)
 
 
@@ -473,7 +473,7 @@ def quarantine_assignments(spark: SparkSession, census_dir: str, out_dir=None) -
     out = out_dir or new_work_path(spark, "assignment-checks")
     a, st, sc, cl = _t(spark, census_dir, "assignments", "staff", "schools", "class_levels")
     sinks.write_checked(quality.check_assignments(a, st, sc, cl), out)
-    return sinks.read_quarantine(spark, out) \
+    return sinks.read_quarantine(spark, out, src.schemas.ASSIGNMENTS) \
         .select("staff_id", "school_id", "class", "year", "reason")
 
 
@@ -486,14 +486,14 @@ def dedupe_enrolments(spark: SparkSession, census_dir: str, out_dir=None) -> Dat
 
 
 def merge_enrolment_submissions(spark: SparkSession, census_dir: str,
-                                out_dir=None, batch_id=0) -> DataFrame:
+                                out_dir=None, load=None) -> DataFrame:
     """Upsert the submissions into the merged enrolment table at ``out_dir``
-    (latest version per student, year and class) as batch ``batch_id``;
-    returns the merged table. The table format is shared with the streaming
+    (latest version per student, year and class); returns the merged table.
+    Every call is a load of its own unless it names its ``load``. The table format is shared with the streaming
     upsert, so batch loads and streams can feed one table."""
     out = out_dir or new_work_path(spark, "enrolments-merged")
     (e,) = _t(spark, census_dir, "enrolments")
-    merge.upsert(e, out, batch_id)
+    merge.upsert(e, out, load)
     return merge.read_merged(spark, out)
 
 
@@ -512,17 +512,17 @@ def _stream_paths(spark, out_dir, name):
 def stream_a2_counts(spark: SparkSession, census_dir: str, out_dir=None) -> DataFrame:
     """Stream enrolment submissions into live A2 counts for every year."""
     table, ckpt = _stream_paths(spark, out_dir, "stream-a2")
-    q = stream.start_a2_counts(stream.read_submissions(spark, census_dir, "enrolments.parquet"),
+    q = stream.start_a2_counts(stream.read_census_stream(spark, census_dir),
                                table, ckpt, available_now=True)
     q.awaitTermination()
-    return spark.read.parquet(table).select("year", "level", "sector", "sex", "n")
+    return stream.read_a2_counts(spark, table)
 
 
 def stream_merge_submissions(spark: SparkSession, census_dir: str, out_dir=None) -> DataFrame:
     """Stream enrolment submissions into the merged enrolment table."""
     table, ckpt = _stream_paths(spark, out_dir, "stream-merge")
     q = stream.start_merge_submissions(
-        stream.read_submissions(spark, census_dir, "enrolments.parquet"), table, ckpt,
+        stream.read_census_stream(spark, census_dir), table, ckpt,
         available_now=True)
     q.awaitTermination()
     return stream.read_merged(spark, table)
@@ -532,9 +532,8 @@ def stream_return_refresh(spark: SparkSession, census_dir: str, out_dir=None) ->
     """Stream enrolment submissions into a stored return, rebuilding the
     years each batch touches; returns the stored cells."""
     base = out_dir or new_work_path(spark, "stream-return")
-    q = stream.start_return_refresh(spark, census_dir, census_dir, f"{base}/store",
-                                    f"{base}/_checkpoint", pattern="enrolments.parquet",
-                                    available_now=True)
+    q = stream.start_return_refresh(spark, stream.read_census_stream(spark, census_dir), census_dir,
+                                    f"{base}/store", f"{base}/_checkpoint", available_now=True)
     q.awaitTermination()
     return sinks.read_cells(spark, f"{base}/store/cells")
 
@@ -542,7 +541,7 @@ def stream_return_refresh(spark: SparkSession, census_dir: str, out_dir=None) ->
 def stream_submission_progress(spark: SparkSession, census_dir: str, out_dir=None) -> DataFrame:
     """Stream enrolment submissions into per-school collection progress."""
     table, ckpt = _stream_paths(spark, out_dir, "stream-progress")
-    q = stream.start_progress(stream.read_submissions(spark, census_dir, "enrolments.parquet"),
+    q = stream.start_progress(stream.read_census_stream(spark, census_dir),
                               table, ckpt, available_now=True)
     q.awaitTermination()
     return stream.read_progress(spark, table)

@@ -11,8 +11,12 @@ changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from edustats.sources import schemas
 
@@ -67,24 +71,51 @@ def as_of(submissions: DataFrame, instant) -> DataFrame:
     return merge_latest(submissions.where(F.col("submitted_at") <= t))
 
 
-def upsert(rows: DataFrame, table: str, batch_id: int) -> None:
+def upsert(rows: DataFrame, table: str, load: str | int | None = None) -> None:
     """Upsert submissions into the merged table at ``table``.
 
-    The rows are merged to their latest versions and stored under their
-    batch id; reading the table (:func:`read_merged`) merges across batches,
-    so a newer version replaces the stored one and an older one changes
-    nothing. Writing the same batch again replaces that batch's files, so a
-    rerun after a failure leaves the same table.
+    The rows are merged to their latest versions and stored as a load of
+    their own; reading the table (:func:`read_merged`) merges all loads, so a
+    newer version replaces the stored one and an older one changes nothing.
+    Loading the same rows twice therefore gives the same table. A caller that
+    names its ``load`` replaces that load when it repeats it; the name must
+    belong to these rows alone.
     """
-    merge_latest(rows).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+    load = uuid.uuid4().hex if load is None else load
+    merge_latest(rows).write.mode("overwrite").parquet(f"{table}/batch={load}")
+
+
+def _folded(spark: SparkSession, table: str) -> list[str]:
+    """Names of the loads that a compaction has replaced."""
+    try:
+        rows = spark.read.schema("batch string").parquet(f"{table}/_folded").distinct().collect()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    return [r.batch for r in rows]
+
 
+def _stored(spark: SparkSession, table: str) -> DataFrame:
+    schema = T.StructType([*schemas.ENROLMENTS.fields, T.StructField("batch", T.StringType())])
+    stored, folded = spark.read.schema(schema).parquet(table), _folded(spark, table)
+    return stored.where(~F.col("batch").isin(folded)) if folded else stored
 
-def read_merged(spark, table: str) -> DataFrame:
+
+def read_merged(spark: SparkSession, table: str) -> DataFrame:
     """The merged table: the latest version per (student_id, year, class)."""
-    stored = spark.read.schema(schemas.ENROLMENTS).parquet(table)
-    return merge_latest(stored.select(*COLUMNS))
+    return merge_latest(_stored(spark, table).select(*COLUMNS))
+
 
+def compact(spark: SparkSession, table: str) -> None:
+    """Fold all loads of the merged table into one, which readers use instead.
 
-def compact(spark, table: str, snapshot: str) -> None:
-    """Write the merged table as one snapshot (for readers that want no merge)."""
-    read_merged(spark, table).write.mode("overwrite").parquet(snapshot)
+    The new load is complete before the others are marked as replaced, and
+    merging a row twice changes nothing, so a stop in between loses and
+    doubles no row. Files of replaced loads are no longer read; removing them
+    is left to whoever owns the storage.
+    """
+    loads = _stored(spark, table).select("batch").distinct().collect()  # one row per load
+    upsert(_stored(spark, table).select(*COLUMNS), table)
+    spark.createDataFrame([(r.batch,) for r in loads], "batch string") \
+        .coalesce(1).write.mode("append").parquet(f"{table}/_folded")

@@ -168,6 +168,13 @@ def rejected_rows(census, year: int) -> DataFrame:
     return rejected_by_year(census, year).drop("year")
 
 
+def stored_profiles(census, year: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """The enrolment and teacher profiles, checkpointed after one read of each table."""
+    ensure_checkpoint_dir(census.enrolments.sparkSession)
+    e, t = (p.checkpoint() for p in profiles(census, year))
+    return e, t
+
+
 def write_return(census, year: int | None, out: str) -> None:
     """Write a return for ``year`` (every year present when None): cells
     partitioned by year and sheet, each written year replaced whole, plus
@@ -178,10 +185,8 @@ def write_return(census, year: int | None, out: str) -> None:
     derived from one read of the fact tables, and a lost executor re-reads
     the checkpoint instead of the census.
     """
-    from edustats.sources.sinks import write_cells
-    spark = census.enrolments.sparkSession
-    ensure_checkpoint_dir(spark)
-    e, t = (p.checkpoint() for p in profiles(census, year))
+    from edustats.sources.sinks import write_cells, write_years
+    e, t = stored_profiles(census, year)
     counts = counts_from_profiles(e, t)
     if year is not None:
         years = [year]
@@ -191,5 +196,4 @@ def write_return(census, year: int | None, out: str) -> None:
     write_cells(place_cells(counts, census.layout), f"{out}/cells", years)
     for name, df in (("unplaced", unplaced_from_counts(counts, census.layout)),
                      ("rejected", rejected_from_profiles(e, t))):
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("year").parquet(f"{out}/{name}")
+        write_years(df, f"{out}/{name}", years)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from edustats.functions.age import census_age
 from edustats.functions.codes import (ENROLMENT_CODES, STAFF_CODES, normalize_code,
-                                      report_sex, sector, with_normalized)
+                                      report_sex, sector, trimmed, with_normalized)
 from edustats.functions.levels import isced_level
 
 
@@ -55,7 +55,7 @@ def enrolment_rows(enrolments: DataFrame, levels: tuple[str, ...] | None = None)
     map-side anyway, so the extra profile shuffle would only add a stage.
     """
     return enrolment_facts(enrolments, levels).withColumns({
-        "class_name": F.trim("class_name"), "rows": F.lit(1).cast("long")})
+        "class_name": trimmed("class_name"), "rows": F.lit(1).cast("long")})
 
 
 def enrolment_profile(enrolments: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def enrolment_profile(enrolments: DataFrame) -> DataFrame:
     """
     e = with_normalized(enrolments, ENROLMENT_CODES)
     prof = e.groupBy(
-        "year", "class", F.trim("class_name").alias("class_name"), "gender", "status",
+        "year", "class", trimmed("class_name").alias("class_name"), "gender", "status",
         sector("school_type").alias("sector"), census_age("dob", "year").alias("age"),
     ).agg(F.count(F.lit(1)).alias("rows"))
     return with_levels(prof)

@@ -93,7 +93,7 @@ def a8_new_entrants_fanout(enrolments: DataFrame, year: int) -> DataFrame:
     left = this_year.where((c("status") == "N") & c("gender").isNotNull()) \
         .groupBy("student_id", "sex").agg(F.count(F.lit(1)).alias("ln"))
     levels = _student_levels(this_year, "entrant_level")
-    ages = enrolments.groupBy(
+    ages = enrolments.join(left.select("student_id"), "student_id", "left_semi").groupBy(
         "student_id", A8_BANDS.band(census_age("dob", F.lit(year))).alias("age_band")) \
         .agg(F.count(F.lit(1)).alias("rn"))
     lv = left.join(levels, "student_id")
@@ -109,7 +109,8 @@ def class_age_by_sex_fanout(enrolments: DataFrame, class_levels: DataFrame,
     left = f.join(class_level_names(class_levels).withColumnRenamed("class_name", "cl_name"),
                   "class").groupBy("student_id", "class", "cl_name").agg(
         F.count_if(c("gender") == "M").alias("lm"), F.count_if(c("gender") == "F").alias("lf"))
-    ages = enrolments.groupBy("student_id", census_age("dob", F.lit(year)).alias("age")) \
+    ages = enrolments.join(left.select("student_id"), "student_id", "left_semi") \
+        .groupBy("student_id", census_age("dob", F.lit(year)).alias("age")) \
         .agg(F.count(F.lit(1)).alias("rn"))
     out = _product(left, ages, ["class", "cl_name", "age"], sums={"male": "lm", "female": "lf"})
     return out.select(isced_level("class", "stage").alias("level"), "class",
@@ -135,6 +136,7 @@ def entrants_by_class_fanout(enrolments: DataFrame, year: int) -> DataFrame:
     f = enrolment_facts(for_year(enrolments, year), ())
     left = f.where(c("status") == "N").groupBy("student_id", "class") \
         .agg(F.count(F.lit(1)).alias("ln"))
-    known = enrolments.where(c("dob").isNotNull()).groupBy("student_id") \
+    known = enrolments.where(c("dob").isNotNull()) \
+        .join(left.select("student_id"), "student_id", "left_semi").groupBy("student_id") \
         .agg(F.count(F.lit(1)).alias("rn"))
     return _product(left, known, ["class"], how="left").orderBy("class")

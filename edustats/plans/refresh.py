@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from edustats.plans.cells import all_years_return
+from edustats.plans.cells import counts_from_profiles, place_cells, stored_profiles
 from edustats.sources.census import Census
 from edustats.sources.sinks import read_cells, write_cells
 
@@ -51,18 +51,15 @@ def refresh_return(spark: SparkSession, census: Census, store: str, since=None)
     ``since`` overrides the instant of the last logged refresh.
     """
     since = since if since is not None else _last_instant(spark, store)
-    years = touched_years(census, since)
-    # Restrict both fact tables to the touched years (a semi-join on a few
-    # distinct years, pruned to the matching partitions where stored by year).
-    scoped = replace(census,
-                     enrolments=census.enrolments.join(years, "year", "left_semi"),
-                     assignments=census.assignments.join(years, "year", "left_semi"))
     # The touched years: a handful of values, each replaced whole.
-    rebuilt = [r.year for r in years.collect()]
-    write_cells(all_years_return(scoped), f"{store}/cells", rebuilt)
+    years = sorted(r.year for r in touched_years(census, since).collect())
+    scoped = replace(census, enrolments=census.enrolments.where(F.col("year").isin(years)),
+                     assignments=census.assignments.where(F.col("year").isin(years)))
+    # One read of each fact table, however many years are rebuilt.
+    cells = place_cells(counts_from_profiles(*stored_profiles(scoped)), census.layout)
+    write_cells(cells, f"{store}/cells", years)
     summary = census.enrolments.agg(F.max("submitted_at").alias("refreshed_through")) \
-        .crossJoin(years.agg(F.array_sort(F.collect_list(F.col("year").cast("int")))
-                             .alias("refreshed_years")))
+        .withColumn("refreshed_years", F.array(*map(F.lit, years)).cast("array<int>"))
     summary.select("refreshed_through", "refreshed_years").write.mode("append") \
         .parquet(f"{store}/refresh_log")
     return read_cells(spark, f"{store}/cells")

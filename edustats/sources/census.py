@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from edustats.functions.codes import ENROLMENT_CODES, STAFF_CODES, with_normalized
+from edustats.functions.codes import ENROLMENT_CODES, STAFF_CODES, trimmed, with_normalized
 
 from edustats.sources import schemas
 
@@ -86,7 +86,7 @@ def typed_tables(census: Census) -> dict[str, DataFrame]:
     trimmed. Every other value is kept as read.
     """
     enrolments = with_normalized(census.enrolments, ENROLMENT_CODES) \
-        .withColumn("class_name", F.trim("class_name"))
+        .withColumn("class_name", trimmed("class_name"))
     return {
         "enrolments": enrolments,
         "assignments": census.assignments,

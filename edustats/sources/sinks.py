@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from edustats.sources import schemas
 from edustats.sources.census import table_path
@@ -30,12 +31,11 @@ def write_census(tables: dict[str, DataFrame], out_dir: str) -> None:
     for name, df in tables.items():
         parts = ()
         if name in YEAR_PARTITIONED:
-            # Range partitioning on (year, key) gives balanced tasks that each
-            # write few years, instead of every task writing a file per year;
+            # Rebalancing gives tasks that each write few years, and splits a
+            # year, school or student that would make one task too large;
             # sorting clusters each file by key so row-group statistics let
             # key lookups skip data.
-            key = YEAR_PARTITIONED[name]
-            df = df.repartitionByRange("year", key).sortWithinPartitions("year", key)
+            df = df.hint("rebalance", "year").sortWithinPartitions("year", YEAR_PARTITIONED[name])
             parts = ("year",)
         # A table is replaced whole: static overwrite of its folder.
         df.write.mode("overwrite").option("partitionOverwriteMode", "static") \
@@ -62,8 +62,13 @@ def write_cells(cells: DataFrame, path: str, years: list[int] | None = None) ->
 
 def read_cells(spark: SparkSession, path: str) -> DataFrame:
     """Stored return cells with the declared cell types."""
-    df = spark.read.parquet(path)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.CELLS.fields])
+    return spark.read.schema(schemas.CELLS).parquet(path).select(*schemas.CELLS.fieldNames())
+
+
+def write_years(df: DataFrame, path: str, years: list[int]) -> None:
+    """Store rows by year; each listed year is replaced whole, also by nothing."""
+    for year in sorted(set(years)):
+        df.where(F.col("year") == year).drop("year").write.mode("overwrite").parquet(f"{path}/year={year}")
 
 
 def write_checked(checked: DataFrame, path: str) -> None:
@@ -74,25 +79,33 @@ def write_checked(checked: DataFrame, path: str) -> None:
         .partitionBy("passed").parquet(path)
 
 
-def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(f"{path}/passed=false")
+def _read_checked(spark: SparkSession, path: str, rows: T.StructType, passed: bool) -> DataFrame:
+    stored = T.StructType([*rows.fields, T.StructField("reason", T.StringType()),
+                           T.StructField("passed", T.BooleanType())])
+    return spark.read.schema(stored).parquet(path).where(F.col("passed") == passed).drop("passed")
+
+
+def read_quarantine(spark: SparkSession, path: str, rows: T.StructType = schemas.ENROLMENTS) -> DataFrame:
+    """The failing rows of a checked table with columns ``rows``, and why."""
+    return _read_checked(spark, path, rows, False)
 
 
-def read_clean(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(f"{path}/passed=true").drop("reason")
+def read_clean(spark: SparkSession, path: str, rows: T.StructType = schemas.ENROLMENTS) -> DataFrame:
+    """The rows that passed."""
+    return _read_checked(spark, path, rows, True).drop("reason")
 
 
 # Folder names of an exported return: <path>/return_year=Y/return_sheet=S/*.csv
 EXPORT_YEAR, EXPORT_SHEET = "return_year", "return_sheet"
 
 
-def export_csv(cells: DataFrame, path: str) -> None:
-    """Write return cells as CSV with a header (year, sheet, row, col, value),
-    one folder per year and sheet. Re-exporting a year replaces that year's
-    folders only."""
-    out = cells.select("year", "sheet", "row", "col", "value",
-                       F.col("year").alias(EXPORT_YEAR), F.col("sheet").alias(EXPORT_SHEET))
-    _overwrite(out, (EXPORT_YEAR, EXPORT_SHEET)).option("header", True).csv(path)
+def export_csv(cells: DataFrame, path: str, year: int) -> None:
+    """Write a year's return cells as CSV with a header (year, sheet, row, col,
+    value), one folder per year and sheet. Exporting the year again replaces
+    all of its folders, and no other year's."""
+    out = cells.select("year", "sheet", "row", "col", "value", F.col("sheet").alias(EXPORT_SHEET))
+    out.where(F.col("year") == year).write.mode("overwrite").option("partitionOverwriteMode", "static") \
+        .partitionBy(EXPORT_SHEET).option("header", True).csv(f"{path}/{EXPORT_YEAR}={year}")
 
 
 def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -70,7 +70,7 @@ def test_streams_survive_restart(spark, data_dir, tmp_path):
     assert _set(stream.read_merged(spark, str(out / "merge" / "table"))) == _set(merge_latest(e))
 
     expected_a2 = A2.counts(enrolment_profile(e)).select("year", "level", "sector", "sex", "n")
-    got_a2 = spark.read.parquet(str(out / "a2" / "table")).select("year", "level", "sector", "sex", "n")
+    got_a2 = stream.read_a2_counts(spark, str(out / "a2" / "table"))
     assert _set(got_a2) == _set(expected_a2)
 
     got_progress = stream.read_progress(spark, str(out / "progress" / "table"))
@@ -146,20 +146,93 @@ def test_stream_return_refresh(spark, data_dir, tmp_path):
     incoming.mkdir()
     _split_input(data_dir, incoming, 3)
     store, ckpt = str(tmp_path / "store"), str(tmp_path / "ckpt")
-    q = stream.start_return_refresh(spark, str(incoming), f"{data_dir}/sf0.001", store, ckpt,
-                                    available_now=True, max_files_per_trigger=1)
+    submissions = stream.read_submissions(spark, str(incoming), max_files_per_trigger=1)
+    q = stream.start_return_refresh(spark, submissions, f"{data_dir}/sf0.001", store, ckpt, available_now=True)
     q.awaitTermination()
     expected = all_years_return(read_census(spark, f"{data_dir}/sf0.001"))
     assert _set(read_cells(spark, f"{store}/cells")) == _set(expected)
 
 
-def test_compacted_snapshot_equals_merged_table(spark, data_dir, tmp_path):
+def test_loads_streams_and_compaction_share_a_table(spark, data_dir, tmp_path):
+    from edustats import jobs
     from edustats.operators.merge import compact, read_merged, upsert
     e = read_table(spark, f"{data_dir}/sf0.001", "enrolments")
-    table, snapshot = str(tmp_path / "merged"), str(tmp_path / "snapshot")
-    first, second = e.randomSplit([0.5, 0.5], seed=9)
-    upsert(first, table, 0)
-    upsert(second, table, 1)
-    compact(spark, table, snapshot)
-    assert _set(spark.read.parquet(snapshot)) == _set(read_merged(spark, table))
-    assert _set(spark.read.parquet(snapshot)) == _set(merge_latest(e))
+    table, incoming = str(tmp_path / "merged"), tmp_path / "incoming"
+    upsert(e.where("year < 2013"), table)
+    upsert(e.where("year = 2013"), table)
+    upsert(e.where("year = 2013"), table)  # a repeated load changes nothing
+    assert _set(read_merged(spark, table)) == _set(merge_latest(e.where("year <= 2013")))
+    e.where("year > 2013").write.parquet(str(incoming))
+    later = stream.read_submissions(spark, str(incoming), "*")
+    stream.start_merge_submissions(later, table, str(tmp_path / "ckpt"), available_now=True).awaitTermination()
+    whole = _set(merge_latest(e))
+    assert _set(read_merged(spark, table)) == whole
+    compact(spark, table)
+    assert _set(read_merged(spark, table)) == whole
+    plan = read_merged(spark, table).inputFiles()
+    assert len({f.split("batch=")[1].split("/")[0] for f in plan if "batch=" in f}) >= 1
+    upsert(e.limit(5), table)
+    assert _set(read_merged(spark, table)) == whole
+    assert jobs.merge_enrolment_submissions(spark, f"{data_dir}/sf0.001", table).count() == len(whole)
+
+
+def test_streams_read_every_layout(spark, data_dir, tmp_path):
+    from edustats import jobs
+    source = f"{data_dir}/sf0.001"
+    loaded, parts = str(tmp_path / "loaded"), str(tmp_path / "parts")
+    jobs.load_census(spark, source, loaded)
+    for name in ("assignments", "staff", "schools", "class_levels", "layout"):
+        read_table(spark, source, name).write.parquet(f"{parts}/{name}.parquet")
+    read_table(spark, source, "enrolments").repartition(3).write.parquet(f"{parts}/enrolments.parquet")
+    for job in (jobs.stream_a2_counts, jobs.stream_submission_progress, jobs.stream_return_refresh):
+        expected = _set(job(spark, source))
+        assert expected
+        for layout in (parts, loaded):
+            assert _set(job(spark, layout)) == expected
+    assert _set(jobs.stream_merge_submissions(spark, parts)) == _set(jobs.stream_merge_submissions(spark, source))
+
+
+def test_reruns_leave_nothing_behind(spark, data_dir, tmp_path):
+    from dataclasses import replace
+
+    from edustats.plans import cells
+    from edustats.sources import sinks
+    from edustats.sources.census import read_census
+    census = read_census(spark, f"{data_dir}/sf0.01")
+    # Corrected data: no repeaters, and nothing left to reject or to place.
+    clean = replace(census, assignments=census.assignments.where("false"),
+                    enrolments=census.enrolments.where("class = 1 and upper(trim(gender)) = 'M' and dob is not null "
+                                                       "and upper(trim(status)) = 'C'"))
+    out = str(tmp_path / "return")
+    cells.write_return(census, None, out)
+    before = {name: spark.read.parquet(f"{out}/{name}").where("year <> 2014").count() for name in ("cells", "rejected", "unplaced")}
+    cells.write_return(clean, 2014, out)
+    assert _set(sinks.read_cells(spark, f"{out}/cells").where("year = 2014")) == _set(cells.full_return(clean, 2014))
+    for name, count in before.items():
+        assert spark.read.parquet(f"{out}/{name}").where("year <> 2014").count() == count
+    assert spark.read.parquet(f"{out}/rejected").where("year = 2014").count() == 0
+    csv = str(tmp_path / "csv")
+    for source in (census, clean):
+        sinks.export_csv(cells.full_return(source, 2014), csv, 2014)
+    assert _set(sinks.read_exported_csv(spark, csv)) == _set(cells.full_return(clean, 2014))
+
+
+def test_empty_results(spark, data_dir, tmp_path):
+    from edustats import jobs
+    from edustats.sources import sinks
+    assert jobs.write_full_return(spark, f"{data_dir}/sf0.001", str(tmp_path / "none"), year=2030).count() == 0
+    e = read_table(spark, f"{data_dir}/sf0.001", "enrolments")
+    from pyspark.sql import functions as F
+    for reason, failing in ((None, 0), ("null_class", 10)):
+        path = str(tmp_path / f"checked-{failing}")
+        sinks.write_checked(e.limit(10).withColumn("reason", F.lit(reason).cast("string")), path)
+        assert sinks.read_quarantine(spark, path).count() == failing
+        assert sinks.read_clean(spark, path).count() == 10 - failing
+    sinks.write_checked(e.limit(0).withColumn("reason", F.lit("x")), str(tmp_path / "empty"))
+    assert sinks.read_quarantine(spark, str(tmp_path / "empty")).count() == 0
+
+
+def test_codes_lose_all_white_space(spark):
+    from edustats.functions.codes import normalize_code
+    rows = spark.createDataFrame([("\tM\n",), (" f\r",), ("\n",), (None,)], "g string")
+    assert [r[0] for r in rows.select(normalize_code("g")).collect()] == ["M", "F", None, None]
