@@ -99,7 +99,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
     """Hashes of all runs of ``size`` words, in order (none if there are fewer)."""
     count = len(words) - size + 1
-    if count <= 0:
+    if count <= 0 or not size:
         return np.zeros(0, np.uint64)
     total = np.zeros(count, np.uint64)
     for k in range(size):
