@@ -98,7 +98,7 @@ class Items:
 
 def _blocks(benchmark: DataFrame, text: str) -> Iterator[tuple[list, list[str]]]:
     """The items in blocks of about BLOCK_CHARS characters, whatever their number."""
-    items = benchmark.select("item_id", F.col(f"`{text}`").alias("text")).where("text is not null").distinct()
+    items = benchmark.select("item_id", F.lower(f"`{text}`").alias("text")).where("text is not null").distinct()
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     count = total // BLOCK_CHARS + 1
     for k in range(count):
@@ -138,7 +138,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, seed: int = 5, share: float = 0
     kind = benchmark.schema["item_id"].dataType.simpleString()
     for ids, texts in _blocks(benchmark, "text"):
         shared = docs.sparkSession.sparkContext.broadcast(Items(ids, texts, seed))
-        yield _finder(shared, kind, share)(F.col(f"`{text}`"))
+        yield _finder(shared, kind, share)(F.lower(f"`{text}`"))  # accented letters too
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, seed: int = 5, share: float = 0.8,

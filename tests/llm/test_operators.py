@@ -64,6 +64,13 @@ def test_mix_leaks_and_personal_data(docs, spark):
     assert personal_data.personal_data(docs).count() == size
 
 
+def test_leaks_in_capitals_with_accents(spark):
+    text = "été où près ça là déjà naïf forêt âme île"
+    docs = spark.createDataFrame([(1, text.upper()), (2, "rien de tout cela ici non plus")], "doc_id long, text string")
+    items = spark.createDataFrame([(9, text)], "item_id long, text string")
+    assert [(r.doc_id, r.item_id, r.coverage) for r in benchmark_leaks.leaked_items(docs, items).collect()] == [(1, 9, 1.0)]
+
+
 def test_vectors_and_pages(spark):
     rows = [(1, [1.0, 0.0]), (2, [2.0, 0.01]), (2, [2.0, 0.01]), (3, None), (4, [0.0, 0.0]), (5, [float("nan"), 1.0]),
             (6, [0.0, 3.0]), (7, [1.0]), (None, [1.0, None])]
