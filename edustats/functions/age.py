@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from edustats.functions.codes import trimmed
+
 HOURS_PER_YEAR = 8766
 
 
@@ -82,5 +84,7 @@ A8_BANDS = Banding("<4", 4, 18, ((">18", None),), "unknown")
 
 
 def parse_age(text: Column | str) -> Column:
-    """Age text to integer; 'N/A' or anything non-numeric becomes null."""
-    return _col(text).try_cast("int")
+    """Age text to integer: one to four digits, perhaps after a minus sign;
+    anything else ('N/A', '12+', an empty text) is an unknown age, null."""
+    digits = F.regexp_extract(trimmed(text), "^-?[0-9]{1,4}$", 0)
+    return digits.try_cast("int")

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from edustats.functions.codes import normalize_code
 from edustats.operators import merge, quality
-from edustats.plans import adhoc, approx, cells, facts, indicators, profiling, refresh, sheets
+from edustats.plans import (adhoc, approx, cells, corrections, facts, indicators, movements, profiling,
+                            refresh, sheets)
 from edustats.plans import fanout as fanout_plans
-from edustats.session import new_work_path
+from edustats.session import ensure_checkpoint_dir, new_work_path
 from edustats.sources import census as src
 from edustats.sources import sinks
 from edustats.streaming import submissions as stream
@@ -41,6 +42,12 @@ def _census(spark: SparkSession, census_dir: str) -> src.Census:
     return src.read_census(spark, census_dir)
 
 
+def _submitted_census(spark: SparkSession, census_dir: str) -> src.Census:
+    """The census with assignments as they arrived, times of arrival included."""
+    (a,) = _t(spark, census_dir, "assignment_submissions")
+    return replace(_census(spark, census_dir), assignments=a)
+
+
 # ------------------------------------------------------------------ sheets
 def a2_students_by_sector(spark: SparkSession, census_dir: str,
                           year=SHEET_YEAR, fanout=False) -> DataFrame:
@@ -175,13 +182,50 @@ def export_return_csv(spark: SparkSession, census_dir: str,
 
 def incremental_return_refresh(spark: SparkSession, census_dir: str, out_dir=None) -> DataFrame:
     """Refresh a stored return from empty, then again with all rows; only
-    years with newly submitted rows are rebuilt. Returns the stored cells."""
+    years with newly submitted enrolments or assignments are rebuilt. Returns
+    the stored cells."""
     store = out_dir or new_work_path(spark, "return-store")
-    c = _census(spark, census_dir)
+    c = _submitted_census(spark, census_dir)
     refresh.refresh_return(spark, c, store)
     return refresh.refresh_return(spark, c, store)
 
 
+def official_return(spark: SparkSession, census_dir: str, out_dir=None) -> DataFrame:
+    """Write the return of every year from raw submissions: the latest version
+    of each enrolment, gaps in sex and birth date filled, repeated assignments
+    counted once. Returns the cells; unplaced and rejected counts lie beside them."""
+    out = out_dir or new_work_path(spark, "official-return")
+    c = _census(spark, census_dir)
+    merged = new_work_path(spark, "official-enrolments")
+    merge.merge_latest(c.enrolments).write.parquet(merged)
+    enrolments = corrections.repair_enrolments(spark.read.schema(src.schemas.ENROLMENTS).parquet(merged))
+    cells.write_return(replace(c, enrolments=enrolments, assignments=c.assignments.distinct()), None, out)
+    return sinks.read_cells(spark, f"{out}/cells")
+
+
+def return_revisions(spark: SparkSession, census_dir: str, instant=AS_OF_INSTANT) -> DataFrame:
+    """Every figure of the return that changed between ``instant`` and now."""
+    c = _submitted_census(spark, census_dir)
+    closed = F.col("submitted_at") <= F.lit(instant).cast("timestamp_ntz")
+    return corrections.return_revisions(
+        replace(c, enrolments=merge.as_of(c.enrolments, instant), assignments=c.assignments.where(closed)),
+        replace(c, enrolments=merge.merge_latest(c.enrolments)))
+
+
+def grade_sheets_from_agewise(spark: SparkSession, census_dir: str, out_dir=None) -> DataFrame:
+    """Write the cells of sheets A5 and A6 of every year from the count forms
+    that schools fill in themselves; counts whose grade has no layout column
+    go to ``unplaced`` beside them. Returns the cells."""
+    out = out_dir or new_work_path(spark, "agewise-return")
+    lines, layout = _t(spark, census_dir, "agewise_returns", "layout")
+    ensure_checkpoint_dir(spark)
+    counts = sheets.agewise_counts(lines).checkpoint()
+    years = [r.year for r in counts.select("year").distinct().collect()]  # a handful
+    sinks.write_cells(cells.place_cells(counts, layout), f"{out}/cells", years)
+    sinks.write_years(cells.unplaced_from_counts(counts, layout), f"{out}/unplaced", years)
+    return sinks.read_cells(spark, f"{out}/cells")
+
+
 # ------------------------------------------------------------------ ad hoc
 def stage_by_school_type(spark: SparkSession, census_dir: str, year=ADHOC_YEAR) -> DataFrame:
     """Enrolments by stage, raw school type and gender."""
@@ -372,6 +416,30 @@ def enrolment_by_district(spark: SparkSession, census_dir: str, year=SHEET_YEAR)
     return indicators.enrolment_by_district(e, sc, year)
 
 
+def census_cube(spark: SparkSession, census_dir: str) -> DataFrame:
+    """Rows and distinct students per year, level, sector, sex and district, with all subtotals."""
+    e, sc = _t(spark, census_dir, "enrolments", "schools")
+    return indicators.census_cube(e, sc)
+
+
+def cohort_survival(spark: SparkSession, census_dir: str) -> DataFrame:
+    """How many of each year's entrants to class 1 reached each primary grade."""
+    (e,) = _t(spark, census_dir, "enrolments")
+    return movements.cohort_survival(e)
+
+
+def enrolment_projection(spark: SparkSession, census_dir: str, years=5) -> DataFrame:
+    """Projected students per class for the years after the last census year."""
+    (e,) = _t(spark, census_dir, "enrolments")
+    return movements.enrolment_projection(e, years)
+
+
+def teacher_turnover(spark: SparkSession, census_dir: str) -> DataFrame:
+    """Teachers who stayed, moved, left or joined from year to year, by gender."""
+    a, st = _t(spark, census_dir, "assignments", "staff")
+    return movements.teacher_turnover(a, st)
+
+
 def student_headcount_approx(spark: SparkSession, census_dir: str) -> DataFrame:
     """Estimated distinct students per year and ISCED level."""
     (e,) = _t(spark, census_dir, "enrolments")
@@ -477,6 +545,18 @@ def quarantine_assignments(spark: SparkSession, census_dir: str, out_dir=None) -
         .select("staff_id", "school_id", "class", "year", "reason")
 
 
+def repair_enrolments(spark: SparkSession, census_dir: str) -> DataFrame:
+    """Enrolments with gaps in sex and birth date filled from the student's other rows."""
+    (e,) = _t(spark, census_dir, "enrolments")
+    return corrections.repair_enrolments(e)
+
+
+def submission_corrections(spark: SparkSession, census_dir: str) -> DataFrame:
+    """What re-submitted enrolments changed, field by field."""
+    (e,) = _t(spark, census_dir, "enrolments")
+    return corrections.submission_corrections(e)
+
+
 def dedupe_enrolments(spark: SparkSession, census_dir: str, out_dir=None) -> DataFrame:
     """Write the enrolments with exact repeated rows removed; returns it read back."""
     out = out_dir or new_work_path(spark, "enrolments-dedup")

@@ -49,20 +49,21 @@ def _order_struct() -> Column:
     return F.struct(*fields)
 
 
+def _first_version(submissions: DataFrame, *keys: str) -> DataFrame:
+    """The row that comes first in merge order for each combination of ``keys``."""
+    best = submissions.groupBy(*keys).agg(F.min(_order_struct()).alias("_best"))
+    return best.select(*[c if c in keys else F.col(f"_best._{c}").alias(c) for c in COLUMNS])
+
+
 def merge_latest(submissions: DataFrame) -> DataFrame:
     """One row per (student_id, year, class) - null class a value of its own -
     holding the latest submitted version, values as stored."""
-    best = submissions.groupBy(*KEY).agg(F.min(_order_struct()).alias("_best"))
-    return best.select(
-        "student_id", "year", "class",
-        F.col("_best._class_name").alias("class_name"),
-        F.col("_best._gender").alias("gender"),
-        F.col("_best._dob").alias("dob"),
-        F.col("_best._status").alias("status"),
-        F.col("_best._school_type").alias("school_type"),
-        F.col("_best._school_id").alias("school_id"),
-        F.col("_best._submitted_at").alias("submitted_at"),
-    )
+    return _first_version(submissions, *KEY)
+
+
+def versions(submissions: DataFrame) -> DataFrame:
+    """Every version of every enrolment: one row per key and ``submitted_at``."""
+    return _first_version(submissions, *KEY, "submitted_at")
 
 
 def as_of(submissions: DataFrame, instant) -> DataFrame:

@@ -7,7 +7,7 @@ a large share of the rows is never collected in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edustats.functions.codes import normalize_code, strict_sector
@@ -208,3 +208,34 @@ def late_submissions(enrolments: DataFrame, months: int = ON_TIME_MONTHS) -> Dat
         F.max("submitted_at").alias("last_submitted_at"))
     return out.withColumn("late_share", c("n_late") / c("n_rows")) \
         .select("year", "school_id", "n_rows", "n_late", "late_share", "last_submitted_at")
+
+
+CUBE = ("level", "sector", "sex", "district")
+
+
+def _subtotals(rows: DataFrame, students: Column) -> DataFrame:
+    """``n_rows`` and ``n_students`` per year and choice of cube columns to tell apart."""
+    choices = [[name for i, name in enumerate(CUBE) if chosen >> i & 1] for chosen in range(1 << len(CUBE))]
+    total = rows.groupingSets([["year", *names] for names in choices], "year", *CUBE).agg(
+        *[F.grouping(name).alias(f"all_{name}") for name in CUBE],
+        F.sum("n_rows").alias("n_rows"), students.alias("n_students"))
+    return total.withColumns({name: F.when(F.col(f"all_{name}") == 1, "ALL").otherwise(F.col(name)) for name in CUBE})
+
+
+def census_cube(enrolments: DataFrame, schools: DataFrame) -> DataFrame:
+    """Rows and distinct students per year for every combination of level,
+    sector, sex and district, with all subtotals ('ALL').
+
+    Most students have one combination a year, so they add up like rows; only
+    those with several are counted distinctly in each subtotal.
+    """
+    e = enrolment_facts(enrolments, ("level",)).where("gender is not null and level is not null")
+    per_student = e.join(schools.select("school_id", "district"), "school_id", "left") \
+        .groupBy("year", "student_id", *CUBE).agg(F.count("*").alias("n_rows")) \
+        .withColumn("several", F.count("*").over(Window.partitionBy("year", "student_id")) > 1)
+    one = per_student.where("not several").groupBy("year", *CUBE) \
+        .agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_students"))
+    several = per_student.where("several")
+    both = _subtotals(one, F.sum("n_students")).unionByName(_subtotals(several, F.count_distinct("student_id")))
+    # A null district and a total are told apart by the flag until the end.
+    return both.groupBy("year", *CUBE).agg(F.sum("n_rows").alias("n_rows"), F.sum("n_students").alias("n_students"))

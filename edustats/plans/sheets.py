@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from edustats.functions.age import (A3_BANDS, A5_BANDS, A6_BANDS, A8_BANDS, age_text,
                                     parse_age)
-from edustats.functions.codes import strict_sector, strict_sex
+from edustats.functions.codes import strict_sector, strict_sex, trimmed
 from edustats.functions.labels import grade_label, rebased_grade
 from edustats.functions.levels import ROLLUP_LABELS, rollup_labels
-from edustats.operators.basic import accumulate, crosstab, for_year, positive, unpivot_sex
+from edustats.operators.basic import accumulate, crosstab, for_year, unpivot_sex
 from edustats.plans.facts import assignment_profile, enrolment_rows, teacher_profile
 
 c = F.col
@@ -337,12 +337,21 @@ def agewise_enrolment(enrolments: DataFrame, year: int) -> DataFrame:
         F.sum(F.when(c("gender") == "F", c("rows")).otherwise(0)).cast("long").alias("female"))
 
 
-def grades_from_agewise(agewise: DataFrame, sheet: str = "A5") -> DataFrame:
-    """A5 or A6 from a ready-made age-wise table (class, class_name, age, male, female)."""
-    keep = (c("class") <= 6) if sheet == "A5" else (c("class") >= 7)
-    grade = grade_label("class_name") if sheet == "A5" else rebased_grade("class")
-    bands = A5_BANDS if sheet == "A5" else A6_BANDS
-    rows = agewise.where(c("class_name").contains("Class ") & keep).select(
-        grade.alias("grade"), bands.band(parse_age("age")).alias("age_band"), "male", "female")
-    long = unpivot_sex(rows, ["grade", "age_band"])
-    return positive(accumulate(long, "grade", "age_band", "sex"))
+def agewise_counts(agewise: DataFrame) -> DataFrame:
+    """Counts of sheets A5 and A6 from ready-made age-wise lines (year, class,
+    class_name, age, male, female), as ``year, sheet, label, row, fixed_col, n``.
+
+    Every line counts, repeated ones each time; a null count is none.
+    """
+    named = agewise.withColumn("class_name", trimmed("class_name")).where(c("class_name").contains("Class "))
+    per_line = []
+    for sheet, own, grade, bands in ((A5, c("class") <= 6, grade_label("class_name"), A5_BANDS),
+                                     (A6, c("class") >= 7, rebased_grade("class"), A6_BANDS)):
+        key = {"age_band": bands.band("age"), "sex": c("sex")}
+        per_line.append((own, F.struct(F.lit(sheet.name).alias("sheet"), grade.alias("label"),
+                                       sheet.row(key).cast("int").alias("row"))))
+    (is_a5, a5), (is_a6, a6) = per_line
+    lines = unpivot_sex(named.withColumn("age", parse_age("age")), ["year", "class", "class_name", "age"])
+    placed = lines.select("year", F.when(is_a5, a5).when(is_a6, a6).alias("cell"), "n").where("cell is not null")
+    return accumulate(placed.select("year", "cell.*", F.lit(None).cast("int").alias("fixed_col"), "n"),
+                      "year", "sheet", "label", "row", "fixed_col").where("n <> 0")

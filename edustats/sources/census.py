@@ -63,7 +63,7 @@ def read_table(spark: SparkSession, census_dir: str, name: str,
     compared with the declared one the first time the application reads the
     path, so a type mismatch fails the job.
     """
-    declared = schemas.CENSUS_TABLES[name]
+    declared = (schemas.CENSUS_TABLES | schemas.SUBMISSION_TABLES)[name]
     path = table_path(census_dir, name)
     key = (spark.sparkContext.applicationId, path)
     if validate and key not in _validated:

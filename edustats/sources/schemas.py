@@ -56,13 +56,21 @@ LAYOUT = T.StructType([
     T.StructField("col", T.IntegerType()),
 ])
 
-# Optional ready-made result of the age-wise enrolment procedure.
-AGEWISE = T.StructType([
+# Assignments with their time of arrival.
+ASSIGNMENT_SUBMISSIONS = T.StructType([
+    *ASSIGNMENTS.fields,
+    T.StructField("submitted_at", T.TimestampNTZType()),
+])
+
+# Count forms that schools fill in themselves: one line per class and age.
+AGEWISE_RETURNS = T.StructType([
+    T.StructField("school_id", T.LongType()),
+    T.StructField("year", T.IntegerType()),
     T.StructField("class", CLASS_TYPE),
     T.StructField("class_name", T.StringType()),
     T.StructField("age", T.StringType()),
-    T.StructField("male", T.LongType()),
-    T.StructField("female", T.LongType()),
+    T.StructField("male", T.IntegerType()),
+    T.StructField("female", T.IntegerType()),
 ])
 
 CENSUS_TABLES = {
@@ -74,6 +82,12 @@ CENSUS_TABLES = {
     "layout": LAYOUT,
 }
 
+# Tables that only some jobs read.
+SUBMISSION_TABLES = {
+    "assignment_submissions": ASSIGNMENT_SUBMISSIONS,
+    "agewise_returns": AGEWISE_RETURNS,
+}
+
 # Return cells: one placed value per questionnaire cell.
 CELLS = T.StructType([
     T.StructField("year", T.IntegerType()),

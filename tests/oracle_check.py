@@ -9,7 +9,8 @@ from decimal import Decimal
 
 import duckdb
 
-CENSUS_TABLES = ("enrolments", "assignments", "staff", "schools", "class_levels", "layout")
+CENSUS_TABLES = ("enrolments", "assignments", "staff", "schools", "class_levels", "layout",
+                 "assignment_submissions", "agewise_returns")
 
 
 def duckdb_rows(census_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

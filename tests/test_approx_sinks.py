@@ -91,12 +91,25 @@ def test_incremental_refresh(spark, data_dir, tmp_path):
     refresh.refresh_return(spark, replace(census, enrolments=early), store)
     final = refresh.refresh_return(spark, census, store)
     assert _set(final) == _set(cells.all_years_return(census))
-    log = spark.read.parquet(f"{store}/refresh_log").orderBy("refreshed_through").collect()
+    log = spark.read.parquet(f"{store}/refresh_log").orderBy("enrolments_through").collect()
     assert len(log) == 2 and len(log[1].refreshed_years) < len(log[0].refreshed_years)
     unchanged = refresh.refresh_return(spark, census, store)
     assert _set(unchanged) == _set(final)
 
 
+def test_late_assignments_alone_cause_a_refresh(spark, data_dir, tmp_path):
+    from dataclasses import replace
+    folder, store = f"{data_dir}/sf0.001", str(tmp_path / "store")
+    census = replace(read_census(spark, folder), assignments=read_table(spark, folder, "assignment_submissions"))
+    early = F.col("submitted_at") < F.lit("2018-01-01 00:00:00").cast("timestamp_ntz")
+    refresh.refresh_return(spark, replace(census, assignments=census.assignments.where(early)), store)
+    final = refresh.refresh_return(spark, census, store)
+    late = {r.year for r in census.assignments.where(~early).select("year").distinct().collect()}
+    log = spark.read.parquet(f"{store}/refresh_log").orderBy("assignments_through").collect()
+    assert late and set(log[1].refreshed_years) == late
+    assert _set(final) == _set(cells.all_years_return(census))
+
+
 def test_census_as_of_restates_past(spark, data_dir):
     e = read_table(spark, f"{data_dir}/sf0.001", "enrolments")
     t = "2014-06-01 00:00:00"

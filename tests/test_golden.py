@@ -9,6 +9,7 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from edustats.plans import cells, fanout, sheets
 from edustats.sources import schemas
@@ -143,12 +144,11 @@ def test_cells_positions(census):
 
 
 def test_grade_sheets_equal_layout_of_agewise_table(spark, data_dir):
-    from edustats.sources.census import read_table
-    e = read_table(spark, f"{data_dir}/odd", "enrolments")
-    agewise = sheets.agewise_enrolment(e, 2014)
-    for sheet, direct in (("A5", sheets.a5_primary_by_age_grade(e, 2014)),
-                          ("A6", sheets.a6_lower_secondary_by_age_grade(e, 2014))):
-        assert rows(sheets.grades_from_agewise(agewise, sheet)) == rows(direct)
+    from edustats.sources.census import read_census
+    census = read_census(spark, f"{data_dir}/odd")
+    agewise = sheets.agewise_enrolment(census.enrolments, 2014).withColumn("year", F.lit(2014))
+    direct = cells.full_return(census, 2014).where("sheet in ('A5', 'A6')")
+    assert rows(cells.place_cells(sheets.agewise_counts(agewise), census.layout)) == rows(direct)
 
 
 def test_parent_level(spark):
