@@ -135,18 +135,6 @@ def _has(bitmap: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
 
 
-def _enough(percent: int, left: str, right: str, shared: str) -> Column:
-    return F.expr(f"100 * {shared} >= {percent} * ({left} + {right} - {shared})")
-
-
-def _verified(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """``pairs`` (a, b) with the sizes of both sets and of what they share."""
-    one = members.select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("items").alias("of_a"))
-    two = members.select(F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("items").alias("of_b"))
-    return pairs.join(one, "a").join(two, "b") \
-        .select("a", "b", "n_a", "n_b", F.size(F.array_intersect("of_a", "of_b")).cast("long").alias("shared"))
-
-
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text: str = "text",
                     key: str = "doc_id") -> DataFrame:
     """One row per document: ``key, row_id, n_shingles, group_id, component_id``.
@@ -225,17 +213,16 @@ def _linked(cells: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     inside = store(_compared(others, F.col("direct").isNull(), percent), "inside")
     groups = store(components(direct.union(inside).select("a", "b")), "groups")
 
-    # What is left are sets that share a cell, but neither a hub nor a group.
-    own = hubs.groupBy("set_id").agg(F.collect_set("hub").alias("hubs"))
-    placed = store(ranked.join(own, "set_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-                   .select("key", "set_id", "n", "hubs", F.coalesce("component", "set_id").alias("component")), "placed")
-    first = placed.groupBy("key").agg(F.min("component").alias("first"), F.max("component").alias("last")) \
-        .where("first < last").select("key", "first")
-    one = placed.join(first, "key").where("component > first")
-    rest = one.alias("x").join(placed.alias("y"), F.expr(f"""x.key = y.key and x.component <> y.component
-        and 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n) and not arrays_overlap(x.hubs, y.hubs)""")) \
-        .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
-    more = _verified(rest, members).where(_enough(percent, "n_a", "n_b", "shared"))
+    # Sets of different groups can still share a cell without having the same
+    # hub. Around the central set of each such cell, those that are new there
+    # are compared with all others.
+    placed = store(ranked.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+                   .select("key", "set_id", "rank", F.coalesce("component", "set_id").alias("component")), "placed")
+    mixed = placed.groupBy("key").agg(F.min("component").alias("first"), F.max("component").alias("last"), F.max("rank").alias("top")) \
+        .where("first < last").select("key", F.col("top.set_id").alias("hub"))
+    left = placed.join(mixed, "key").select("set_id", "hub").distinct() \
+        .join(hubs.withColumn("known", F.lit(True)), ["set_id", "hub"], "left")
+    more = _compared(members.join(store(left, "mixed"), "set_id"), F.col("known").isNull(), percent)
     return components(groups.union(more.select("a", "b"))).withColumnRenamed("node", "set_id")
 
 
