@@ -60,10 +60,9 @@ def near_lines(lines: DataFrame, edits: int) -> DataFrame:
         .agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).where("low < high").select("key")
     shared = _bounded(store(shared, "segments"))
 
-    def side(keys: Column) -> DataFrame:
-        return lines.select("line_id", "line", F.explode(keys).alias("key")).join(shared, "key") \
-            .distinct()
-    one, two = side(probe).alias("x"), side(index).alias("y")
+    found = lines.select("line_id", "line", F.explode(every).alias("key")).join(shared, "key").distinct()
+    found = store(found, "found-segments")
+    one, two = (found.where(F.array_contains(keys, F.col("key"))).alias(side) for side, keys in (("x", probe), ("y", index)))
     near = F.levenshtein(F.col("x.line"), F.col("y.line"), edits)
     return one.join(two, (F.col("x.key") == F.col("y.key")) & (F.col("x.line_id") != F.col("y.line_id")) & (near >= 0)) \
         .select(F.col("x.line_id").alias("a"), F.col("y.line_id").alias("b")).distinct()

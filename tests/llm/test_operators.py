@@ -3,6 +3,8 @@ a very long text, extra columns, and no rows at all."""
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from edustats.llm import benchmark_leaks, language_model, languages, lines, mixing, near_duplicates, pages, personal_data, quality, vectors
@@ -38,6 +40,48 @@ def test_near_duplicates_and_lines(docs):
         assert texts[8] == "other" and texts[7] == ROWS[8][1] and texts[3] is None and texts[5] == LONG
 
 
+def test_groups_of_a_family_of_copies_equal_a_plain_comparison(spark):
+    # Made-up texts: copies of copies, each with some words replaced.
+    rng = random.Random(8)
+    texts = [[f"w{n}" for n in range(150)]]
+    for _ in range(150):
+        copy = list(rng.choice(texts))
+        for at in rng.sample(range(150), rng.randrange(1, 7)):
+            copy[at] = f"x{rng.randrange(10_000)}"
+        texts.append(copy)
+    sets = [{tuple(t[k:k + 5]) for k in range(146)} for t in texts]
+    least = list(range(len(sets)))
+    links = [(a, b) for a in least for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    for _ in least:
+        for a, b in links:
+            least[a] = least[b] = min(least[a], least[b])
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert [found[k] for k in range(len(sets))] == least and 3 < len(set(least)) < 140
+
+
+def test_lines_one_edit_apart_equal_a_plain_comparison(spark):
+    # Made-up lines: each a few random edits away from another.
+    rng = random.Random(9)
+    texts = {"abcdefghij" * 4}
+    while len(texts) < 120:
+        line = rng.choice(sorted(texts))
+        for _ in range(rng.randrange(1, 3)):
+            at = rng.randrange(len(line))
+            line = line[:at] + rng.choice(["", "z", line[at] + "y"]) + line[at + 1:]
+        texts.add(line)
+    texts = sorted(texts)
+
+    def one_edit(a, b):
+        a, b = sorted((a, b), key=len)
+        k = next((k for k in range(len(a)) if a[k] != b[k]), len(a))
+        return a[k + (len(a) == len(b)):] == b[k + 1:]
+    plain = {(a, b) for a in range(len(texts)) for b in range(a) if one_edit(texts[a], texts[b])}
+    frame = spark.createDataFrame(list(enumerate(texts)), "line_id long, line string")
+    found = {(max(r.a, r.b), min(r.a, r.b)) for r in lines.near_lines(frame.union(frame), 1).collect()}
+    assert found == plain and plain
+
+
 def test_scores_of_texts(docs, spark):
     labels = spark.createDataFrame([(1, 1), (1, 1), (4, 0), (None, 0), (5, None)], "doc_id long, quality int")
     size = docs.count()
