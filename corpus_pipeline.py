@@ -39,8 +39,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take from each source what its weight calls for."""
-    return mixing.mixed_documents(docs)
+    """Take from each source what its weight calls for, repeating documents of
+    sources that are too small; a text cut at the end of the mix is shorter."""
+    length = F.least("n_chars", F.char_length("text")).cast(docs.schema["n_chars"].dataType)
+    return mixing.mixed_documents(docs).withColumn("n_chars", length)
 
 
 STAGES = [

@@ -61,17 +61,11 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], budget: Fraction,
     return sources.select("source", "source_size", F.least(share, F.col("source_size") * F.lit(float(repeats))).alias("target"))
 
 
-def mixed(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), budget: Fraction = Fraction(3, 2), repeats: int = 2,
-          text: str = "text", key: str = "doc_id", source: str = "source") -> DataFrame:
-    """One row per document in the order of the mix, without its text:
-    ``key, row_id, size, source_size, target, taken, finish``.
-
-    ``taken`` is the number of its words that the mix has, up to ``repeats``
-    times its ``size``; ``finish`` is its first virtual finish time, null for
-    documents without words, of which nothing is taken. A null source is a
-    source of its own. Rows equal in key, source and text are served one
-    after the other. The order is a function of the rows alone.
-    """
+def _served(docs: DataFrame, weights: tuple[int, ...], budget: Fraction, repeats: int,
+            text: str, key: str, source: str) -> DataFrame:
+    """``key, row_id, size, source_size, target, upto, rounds`` of each document.
+    ``rounds`` has the virtual finish time and the words served, ``finish,
+    taken``, of every round of its source's queue."""
     sizes = docs.select(F.col(f"`{key}`").alias(key), F.col(f"`{source}`").alias("source"),
                         F.xxhash64(f"`{key}`", f"`{source}`", f"`{text}`").alias("row_id"),
                         word_count(F.col(f"`{text}`")).alias("size"))
@@ -86,19 +80,56 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), budget: Fractio
         .join(targets.alias("t"), F.expr("d.source <=> t.source")) \
         .withColumn("upto", F.expr("upto + before"))
     # What the source has served of a document by time 1, in each of its rounds.
-    served = sum(F.greatest(F.lit(0), F.least("size", F.round("target").cast("long") - F.col("source_size") * k
-                                              - F.col("upto") + F.col("size"))) for k in range(repeats))
-    return queued.select(key, "row_id", "size", "source_size", "target", served.cast("long").alias("taken"),
-                         F.when(F.col("size") > 0, F.expr("upto / target")).alias("finish")).orderBy("finish", "row_id")
+    rounds = [F.struct(
+        F.try_divide(F.col("upto") + F.col("source_size") * k, F.col("target")).alias("finish"),
+        F.greatest(F.lit(0), F.least("size", F.round("target").cast("long") - F.col("source_size") * k
+                                     - F.col("upto") + F.col("size"))).cast("long").alias("taken")) for k in range(repeats)]
+    return queued.select(key, "row_id", "size", "source_size", "target", "upto", F.array(*rounds).alias("rounds"))
+
+
+def mixed(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), budget: Fraction = Fraction(3, 2), repeats: int = 2,
+          text: str = "text", key: str = "doc_id", source: str = "source") -> DataFrame:
+    """One row per document in the order of the mix, without its text:
+    ``key, row_id, size, source_size, target, taken, finish``.
+
+    ``taken`` is the number of its words that the mix has, up to ``repeats``
+    times its ``size``; ``finish`` is its first virtual finish time, null for
+    documents without words, of which nothing is taken. A null source is a
+    source of its own. Rows equal in key, source and text are served one
+    after the other. The order is a function of the rows alone.
+    """
+    taken = sum(F.col("rounds")[k]["taken"] for k in range(repeats))
+    return _served(docs, weights, budget, repeats, text, key, source) \
+        .select(key, "row_id", "size", "source_size", "target", taken.cast("long").alias("taken"),
+                F.when(F.col("size") > 0, F.expr("upto / target")).alias("finish")).orderBy("finish", "row_id")
+
+
+def first_words(text: Column, count: Column) -> Column:
+    """A text up to the end of its word number ``count``."""
+    words = F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
+    return F.array_join(F.slice(words, F.lit(1), count.cast("int")), "")
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), budget: Fraction = Fraction(3, 2),
                     repeats: int = 2, text: str = "text", key: str = "doc_id", source: str = "source") -> DataFrame:
-    """The documents that the mix uses, with ``words_taken`` and ``mix_order``,
-    the virtual time at which each is served first."""
-    mix = mixed(docs, weights, budget, repeats, text, key, source).where("taken > 0") \
-        .groupBy(F.col("row_id").alias("_row")).agg(F.max("taken").alias("words_taken"), F.min("finish").alias("mix_order"))
-    return docs.withColumn("_row", F.xxhash64(f"`{key}`", f"`{source}`", f"`{text}`")).join(mix, "_row").drop("_row")
+    """The mix itself: a row for each time that a document is served, with
+    ``words_taken`` and ``mix_order``, its virtual finish time in that round.
+
+    A document in service at time 1 is cut after ``words_taken`` words, so the
+    words of a source's rows are its target.
+    """
+    rounds = F.filter("rounds", lambda r: r["taken"] > 0)
+    mix = _served(docs, weights, budget, repeats, text, key, source) \
+        .select(F.col("row_id").alias("_row"), "size", rounds.alias("rounds")).where(F.size("rounds") > 0) \
+        .groupBy("_row").agg(F.first("size").alias("_size"), F.sort_array(F.collect_list("rounds")).alias("_copies"))
+    # Equal rows share a row_id; each takes the rounds of one of them.
+    copy = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
+    served = docs.withColumn("_row", F.xxhash64(f"`{key}`", f"`{source}`", f"`{text}`")).join(mix, "_row") \
+        .withColumn("_copy", copy).withColumn("_round", F.explode(F.get("_copies", F.col("_copy") - 1)))
+    taken = F.col("_round.taken")
+    cut = F.when(taken < F.col("_size"), first_words(F.col(f"`{text}`"), taken)).otherwise(F.col(f"`{text}`"))
+    return served.withColumn(text, cut).select(*(F.col(f"`{c}`") for c in docs.columns), taken.alias("words_taken"),
+                                               F.col("_round.finish").alias("mix_order"))
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:

@@ -108,6 +108,20 @@ def test_mix_leaks_and_personal_data(docs, spark):
     assert personal_data.personal_data(docs).count() == size
 
 
+def test_rows_of_the_mix_hold_the_targets(spark):
+    # Made-up documents; two rows are equal.
+    rows = [(k, " ".join(f"w{k}" for _ in range(3 + k % 7)), "abc"[k % 3 if k < 60 else 1]) for k in range(150)]
+    docs = spark.createDataFrame([*rows, rows[0], rows[0]], "doc_id long, text string, source string")
+    targets = {r.source: r.target for r in mixing.mixed(docs).join(docs.select("doc_id", "source").distinct(), "doc_id").collect()}
+    words = dict.fromkeys(targets, 0)
+    served = mixing.mixed_documents(docs).collect()
+    for r in served:
+        assert len(r.text.split()) == r.words_taken
+        words[r.source] += r.words_taken
+    assert all(abs(words[s] - targets[s]) <= 1 for s in targets)
+    assert sum(r.doc_id == 0 for r in served) == 6 and len({r.mix_order for r in served if r.doc_id == 0}) == 6
+
+
 def test_leaks_in_capitals_with_accents(spark):
     text = "été où près ça là déjà naïf forêt âme île"
     docs = spark.createDataFrame([(1, text.upper()), (2, "rien de tout cela ici non plus")], "doc_id long, text string")
