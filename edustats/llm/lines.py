@@ -7,6 +7,10 @@ segments of each line are indexed under its length, and each line probes the
 few substrings that can match an index of its own or a slightly smaller
 length. Candidates are checked with the thresholded edit distance, which fills
 only a band of the distance matrix. All of it is built-in column functions.
+
+Longer lines may differ by more edits, one for every 20 characters, when these
+stand together, as those of a changed word do. Such lines have the same
+characters at the beginning or at the end, for almost half of their length.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from pyspark.sql import functions as F
 
 from edustats.llm.tables import read_table, store
 
+EDIT_CHARS = 20  # characters of a line for each edit in one place
 BROADCAST_ROWS = 1_000_000  # keys of 8 bytes; more are joined by a shuffle
 
 
@@ -49,12 +54,38 @@ def segment_keys(line: Column, edits: int) -> tuple[Column, Column]:
     return F.array(*index), F.array(*probe)
 
 
-def near_lines(lines: DataFrame, edits: int) -> DataFrame:
+def end_keys(line: Column) -> Column:
+    """Keys of a line's beginning and end. Lines that differ in one place only, by
+    a character in ``EDIT_CHARS`` at most, share one.
+
+    The ends are a little shorter than half the line, with lengths in steps of
+    an eighth or more; a line has those of its own length and of the shortest
+    such copy.
+    """
+    length = F.char_length(line)
+    keys = []
+    for size in (length, length - F.floor(length / EDIT_CHARS)):
+        half = F.greatest(F.lit(4), F.floor((size - F.floor(size / EDIT_CHARS)) / 2)).cast("int")
+        half = (half - half % F.pow(F.lit(2), F.floor(F.log2(half)) - 2).cast("int")).cast("int")
+        keys += [F.xxhash64(F.lit("begin"), half, F.substr(line, F.lit(1), half)),
+                 F.xxhash64(F.lit("end"), half, F.substr(line, -half, half))]
+    return F.array_distinct(F.array(*keys))
+
+
+def near_lines(lines: DataFrame, edits: int, in_one_place: bool = False) -> DataFrame:
     """Pairs ``a, b`` of ids of different lines at most ``edits`` edits apart.
 
-    ``lines`` has ``line_id, line`` and may repeat them.
+    With ``in_one_place`` also those that differ in one place only, by one
+    character for every ``EDIT_CHARS`` of the shorter line at most. ``lines``
+    has ``line_id, line`` and may repeat them.
     """
     index, probe = segment_keys(F.col("line"), edits)
+    limit = F.lit(edits)
+    if in_one_place:
+        ends = end_keys(F.col("line"))
+        index, probe = F.concat(index, ends), F.concat(probe, ends)
+        shorter = F.least(F.char_length("x.line"), F.char_length("y.line"))
+        limit = F.greatest(limit, F.floor(shorter / EDIT_CHARS).cast("int"))
     every = F.array_union(index, probe)
     shared = lines.select("line_id", F.explode(every).alias("key")).groupBy("key") \
         .agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).where("low < high").select("key")
@@ -63,19 +94,21 @@ def near_lines(lines: DataFrame, edits: int) -> DataFrame:
     found = lines.select("line_id", "line", F.explode(every).alias("key")).join(shared, "key").distinct()
     found = store(found, "found-segments")
     one, two = (found.where(F.array_contains(keys, F.col("key"))).alias(side) for side, keys in (("x", probe), ("y", index)))
-    near = F.levenshtein(F.col("x.line"), F.col("y.line"), edits)
+    near = F.call_function("levenshtein", F.col("x.line"), F.col("y.line"), limit)
     return one.join(two, (F.col("x.key") == F.col("y.key")) & (F.col("x.line_id") != F.col("y.line_id")) & (near >= 0)) \
         .select(F.col("x.line_id").alias("a"), F.col("y.line_id").alias("b")).distinct()
 
 
-def repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 40, text: str = "text",
+def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 40, text: str = "text",
                    key: str = "doc_id") -> DataFrame:
     """The lines to remove: ``key, row_id, line_no, line_id``, lines from 0.
 
     A line of ``min_chars`` characters or more, without the spaces around it,
     stays where it stands first, by the order of keys; later copies go, and so
-    does every line that has an earlier near copy. Shorter lines stay. Rows
-    equal in key and text count as one document. A null key comes first.
+    does every line that has an earlier near copy: one within ``edits``
+    edits, or with one place changed (see :func:`near_lines`). Shorter lines
+    stay. Rows equal in key and text count as one document. A null key comes
+    first.
     """
     lines = docs.select(F.col(f"`{key}`").alias(key), F.xxhash64(f"`{key}`", f"`{text}`").alias("row_id"),
                         F.posexplode(F.split(F.col(f"`{text}`"), "\n")).alias("line_no", "line")) \
@@ -83,7 +116,7 @@ def repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 40, text: s
         .withColumn("line_id", F.xxhash64("line"))
     places = lines.select("line_id", F.struct(key, "row_id", "line_no").alias("place"))
     first = store(places.groupBy("line_id").agg(F.min("place").alias("first"), F.count("*").alias("times")), "lines")
-    near = store(near_lines(lines.select("line_id", "line"), edits), "near-lines")
+    near = store(near_lines(lines.select("line_id", "line"), edits, in_one_place=True), "near-lines")
     a, b = (first.select(F.col("line_id").alias(side), F.col("first").alias(f"at_{side}")) for side in "ab")
     later = near.join(a, "a").join(b, "b").select(F.when(F.expr("at_a > at_b"), F.col("a")).otherwise(F.col("b")).alias("line_id")) \
         .distinct().withColumn("later", F.lit(True))
@@ -92,7 +125,7 @@ def repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 40, text: s
     return places.join(spoiled, "line_id").where("stays is null or place <> stays").select("place.*", "line_id")
 
 
-def without_repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 40, text: str = "text",
+def without_repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 40, text: str = "text",
                            key: str = "doc_id") -> DataFrame:
     """``docs`` with repeated lines cut out of the texts, and ``lines_removed``.
 

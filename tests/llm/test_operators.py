@@ -82,6 +82,23 @@ def test_lines_one_edit_apart_equal_a_plain_comparison(spark):
     assert found == plain and plain
 
 
+def test_lines_with_one_changed_word_are_near_copies(spark):
+    # Made-up lines of many lengths, each with a copy in which one stretch is replaced.
+    rng = random.Random(10)
+    rows = []
+    for size in [*range(20, 130), 300, 1000, 5000]:
+        line = "".join(rng.choice("abcdefghijklm") for _ in range(size))
+        old, new = size // 20, rng.randrange(size // 20 + 1)
+        at = rng.randrange(size - old)
+        new = "z" * (new if size - old + new >= 20 * old else old)
+        rows += [(2 * len(rows), line), (2 * len(rows) + 1, line[:at] + new + line[at + old:])]
+    found = {(r.a, r.b) for r in lines.near_lines(spark.createDataFrame(rows, "line_id long, line string"), 1, in_one_place=True).collect()}
+    assert {(min(p), max(p)) for p in found} == {(a[0], b[0]) for a, b in zip(rows[::2], rows[1::2], strict=True)}
+    text = "The committee will meet again on the first Monday of September to discuss the new budget for all of its schools, roads and parks."
+    docs = spark.createDataFrame([(1, text), (2, text.replace("Monday", "Friday") + "\nown")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in lines.without_repeated_lines(docs).collect()} == {1: text, 2: "own"}
+
+
 def test_scores_of_texts(docs, spark):
     labels = spark.createDataFrame([(1, 1), (1, 1), (4, 0), (None, 0), (5, None)], "doc_id long, quality int")
     size = docs.count()
