@@ -76,16 +76,17 @@ def near_lines(lines: DataFrame, edits: int, in_one_place: bool = False) -> Data
     """Pairs ``a, b`` of ids of different lines at most ``edits`` edits apart.
 
     With ``in_one_place`` also those that differ in one place only, by one
-    character for every ``EDIT_CHARS`` of the shorter line at most. ``lines``
-    has ``line_id, line`` and may repeat them.
+    character for every ``EDIT_CHARS`` of the shorter line at most; no pair then
+    has more edits than that. ``lines`` has ``line_id, line`` and may repeat them.
     """
     index, probe = segment_keys(F.col("line"), edits)
     limit = F.lit(edits)
     if in_one_place:
         ends = end_keys(F.col("line"))
-        index, probe = F.concat(index, ends), F.concat(probe, ends)
+        long = F.char_length("line") >= EDIT_CHARS * edits  # shorter lines have too few edits to need segments
+        index, probe = (F.concat(F.when(long, keys).otherwise(F.array().cast("array<bigint>")), ends) for keys in (index, probe))
         shorter = F.least(F.char_length("x.line"), F.char_length("y.line"))
-        limit = F.greatest(limit, F.floor(shorter / EDIT_CHARS).cast("int"))
+        limit = F.floor(shorter / EDIT_CHARS).cast("int")
     every = F.array_union(index, probe)
     shared = lines.select("line_id", F.explode(every).alias("key")).groupBy("key") \
         .agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).where("low < high").select("key")
@@ -99,40 +100,49 @@ def near_lines(lines: DataFrame, edits: int, in_one_place: bool = False) -> Data
         .select(F.col("x.line_id").alias("a"), F.col("y.line_id").alias("b")).distinct()
 
 
-def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 40, text: str = "text",
-                   key: str = "doc_id") -> DataFrame:
+def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20, common: int = 50,
+                   text: str = "text", key: str = "doc_id") -> DataFrame:
     """The lines to remove: ``key, row_id, line_no, line_id``, lines from 0.
 
     A line of ``min_chars`` characters or more, without the spaces around it,
     stays where it stands first, by the order of keys; later copies go, and so
     does every line that has an earlier near copy: one within ``edits``
-    edits, or with one place changed (see :func:`near_lines`). Shorter lines
-    stay. Rows equal in key and text count as one document. A null key comes
-    first.
+    edits, or with one place changed (see :func:`near_lines`). Shorter
+    lines go only as exact copies, and only if they have a letter and stand in
+    ``common`` documents or more: rarer ones are part of the text around them.
+    Rows equal in key and text count as one document. A null key comes first.
     """
     lines = docs.select(F.col(f"`{key}`").alias(key), F.xxhash64(f"`{key}`", f"`{text}`").alias("row_id"),
                         F.posexplode(F.split(F.col(f"`{text}`"), "\n")).alias("line_no", "line")) \
-        .withColumn("line", F.trim("line")).where(F.char_length("line") >= min_chars) \
+        .withColumn("line", F.trim("line")).where(F.char_length("line") > 0) \
         .withColumn("line_id", F.xxhash64("line"))
-    places = lines.select("line_id", F.struct(key, "row_id", "line_no").alias("place"))
+    place = F.struct(key, "row_id", "line_no").alias("place")
+    every = lines.select("line_id", place)
+    short = lines.where((F.char_length("line") < min_chars) & F.col("line").rlike(r"\p{L}")) \
+        .groupBy("line_id", "row_id").agg(F.min(place).alias("place")) \
+        .groupBy("line_id").agg(F.min("place").alias("stays"), F.count("*").alias("documents")) \
+        .where(F.col("documents") >= common).select("line_id", "stays")
+    lines = lines.where(F.char_length("line") >= min_chars)
+    places = lines.select("line_id", place)
     first = store(places.groupBy("line_id").agg(F.min("place").alias("first"), F.count("*").alias("times")), "lines")
     near = store(near_lines(lines.select("line_id", "line"), edits, in_one_place=True), "near-lines")
     a, b = (first.select(F.col("line_id").alias(side), F.col("first").alias(f"at_{side}")) for side in "ab")
     later = near.join(a, "a").join(b, "b").select(F.when(F.expr("at_a > at_b"), F.col("a")).otherwise(F.col("b")).alias("line_id")) \
         .distinct().withColumn("later", F.lit(True))
     spoiled = store(first.join(later, "line_id", "left").where("later or times > 1")
-                    .select("line_id", F.when(~F.coalesce("later", F.lit(False)), F.col("first")).alias("stays")), "repeats")
-    return places.join(spoiled, "line_id").where("stays is null or place <> stays").select("place.*", "line_id")
+                    .select("line_id", F.when(~F.coalesce("later", F.lit(False)), F.col("first")).alias("stays"))
+                    .unionByName(short), "repeats")
+    return every.join(spoiled, "line_id").where("stays is null or place <> stays").select("place.*", "line_id")
 
 
-def without_repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 40, text: str = "text",
-                           key: str = "doc_id") -> DataFrame:
+def without_repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20, common: int = 50,
+                           text: str = "text", key: str = "doc_id") -> DataFrame:
     """``docs`` with repeated lines cut out of the texts, and ``lines_removed``.
 
     See :func:`repeated_lines` for which lines go. All rows and columns stay;
     a text may become empty, and a null text stays null.
     """
-    bits = repeated_lines(docs, edits, min_chars, text, key) \
+    bits = repeated_lines(docs, edits, min_chars, common, text, key) \
         .groupBy("row_id", F.floor(F.col("line_no") / 63).alias("block")) \
         .agg(F.bit_or(F.expr("shiftleft(1L, cast(line_no % 63 as int))")).alias("bits")) \
         .groupBy("row_id").agg(F.map_from_entries(F.collect_list(F.struct("block", "bits"))).alias("gone"),

@@ -99,6 +99,16 @@ def test_lines_with_one_changed_word_are_near_copies(spark):
     assert {r.doc_id: r.text for r in lines.without_repeated_lines(docs).collect()} == {1: text, 2: "own"}
 
 
+def test_short_lines_of_many_documents_are_removed(spark):
+    # Made-up documents with notices, short lines and brackets.
+    rows = [(k, f"own{k}\nAll rights reserved.\nRead more\n}}\n" + ("Rare\nRare" if k < 5 else "")) for k in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.text for r in lines.without_repeated_lines(docs).collect()}
+    assert found[0] == rows[0][1] and found[1] == "own1\n}\nRare\nRare" and found[59] == "own59\n}\n"
+    few = {r.doc_id: r.text for r in lines.without_repeated_lines(docs.where("doc_id < 9")).collect()}
+    assert few[8] == "own8\nRead more\n}\n"
+
+
 def test_scores_of_texts(docs, spark):
     labels = spark.createDataFrame([(1, 1), (1, 1), (4, 0), (None, 0), (5, None)], "doc_id long, quality int")
     size = docs.count()
