@@ -33,6 +33,7 @@ from edustats.llm.tables import read_table, remainder, store
 from edustats.llm.words import mix, pieces, word_hashes
 
 FREQUENT = 20_000  # words above one in so many tokens are frequent, pairs above half of that
+PRIOR = 20  # k(v) of words that are not frequent: how many pairs P(w) counts for
 TASK_CHARS = 24_000_000  # text whose tokens one task scores
 LEAST_TASKS = 48
 END = np.uint64(0x5851F42D4C957F2D)  # the token after the last word
@@ -70,10 +71,10 @@ class Corpus(NamedTuple):
         return (counts + 0.5) / (self.tokens + 0.5 * (self.words + 1))
 
     def weight(self, half: np.ndarray) -> np.ndarray:
-        """k(v) by half the hash of v: a frequent word's count; for others the
-        most that it can be."""
+        """k(v) by half the hash of v: a frequent word's count, a constant for
+        others."""
         return np.maximum(lookup((self.frequent >> np.uint64(32)).astype(np.uint32), self.counts, half),
-                          self.tokens / FREQUENT + 1)
+                          PRIOR)
 
 
 def lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from edustats.llm import benchmark_leaks, languages, near_duplicates, pages, personal_data, quality, vectors
+from edustats.llm import benchmark_leaks, language_model, languages, near_duplicates, pages, personal_data, quality, vectors
 from edustats.llm.elias_fano import EliasFano
 from edustats.llm.words import shingles, word_hashes
 
@@ -76,6 +76,14 @@ def test_fixed_spans_equal_plain_patterns():
         assert sorted(personal_data.fixed_spans(text)) == plain, text
 
 
+def test_pairs_count_as_much_in_a_large_corpus():
+    none = np.zeros(0, np.uint64)
+    corpus = language_model.Corpus(10**10, 10**6, none, none.astype(np.int64))
+    own, before = np.full(1000, 1 << 40, np.uint64), np.full(1000, 7, np.uint32)
+    _, value = language_model.Trie(own, before, corpus).scores(own[:1], before[:1], corpus)
+    assert 10 ** value[0] / (1000 + corpus.weight(before[:1])[0]) > 0.95
+
+
 def test_tiles_cover_reordered_items():
     item = np.arange(1, 31, dtype=np.uint64)
     doc = np.concatenate((np.arange(100, 140), item[15:], [7000], item[:15], item[3:9])).astype(np.uint64)
