@@ -14,7 +14,8 @@ No task or machine holds the model as a whole, whatever the corpus.
 Frequent words would make some tasks larger than others. All words are counted
 first. Only a bounded number can be above a fixed share of the corpus; the
 counts of those go to all tasks, and their occurrences are spread. The same
-holds for pairs, which are counted where they are frequent.
+holds for pairs: those that are frequent in some part of the corpus are counted
+in all of it.
 """
 
 from __future__ import annotations
@@ -131,6 +132,8 @@ class Trie:
 
 def _survey(docs: DataFrame) -> Corpus:
     """Count the words of ``text`` where ``train`` is true."""
+    spark = docs.sparkSession
+
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, some in pieces(batch["text"]):
@@ -146,7 +149,24 @@ def _survey(docs: DataFrame) -> Corpus:
         .groupBy("item", "is_word").agg(F.sum("n").alias("n"))
     items = store(items, "vocabulary")
     total, words = items.where("is_word").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    often = items.where(F.col("n") * FREQUENT * F.when(F.col("is_word"), 1).otherwise(2) >= total).select("item", "n").toArrow()
+    # Each piece left out less than one in 4 * FREQUENT of its tokens, so this misses no frequent pair.
+    likely = items.where(~F.col("is_word") & (F.col("n") * 4 * FREQUENT >= total)).select("item").toArrow()
+    likely = spark.sparkContext.broadcast(np.sort(likely["item"].to_numpy().view(np.uint64)))
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = likely.value
+        for batch in batches:
+            for _, some in pieces(batch["text"]) if len(pairs) else ():
+                own, before, _ = tokens(some)
+                own = _pair(own, before)
+                at = np.minimum(np.searchsorted(pairs, own), len(pairs) - 1)
+                counts = np.bincount(at[pairs[at] == own], minlength=len(pairs))
+                there = np.flatnonzero(counts)
+                yield pa.record_batch({"item": pairs[there].view(np.int64), "n": counts[there]})
+
+    pairs = docs.where("train").select("text").mapInArrow(counted, "item long, n long").groupBy("item").agg(F.sum("n").alias("n"))
+    often = items.where(F.col("is_word") & (F.col("n") * FREQUENT >= total)).select("item", "n") \
+        .union(pairs.where(F.col("n") * 2 * FREQUENT >= total)).toArrow()
     found = often["item"].to_numpy().view(np.uint64)
     order = np.argsort(found)
     return Corpus(total, words, found[order], often["n"].to_numpy()[order])

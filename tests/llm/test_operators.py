@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from edustats.llm import benchmark_leaks, language_model, languages, lines, mixing, near_duplicates, pages, personal_data, quality, vectors
@@ -122,6 +123,15 @@ def test_scores_of_texts(docs, spark):
         assert all(r.score < 0 for r in scored.values())
 
 
+def test_frequent_pairs_are_counted_where_they_are_rare(spark):
+    # Made-up texts: a pair that is dense in one part and thin in the other.
+    thin = "a b " + " ".join(f"w{n}" for n in range(200_000)) + " a b"
+    parts = [spark.createDataFrame([(text, True)], "text string, train boolean") for text in (thin, "a b " * 50)]
+    corpus = language_model._survey(parts[0].union(parts[1]))
+    own, before, _ = language_model.tokens(pa.array(["a b"]))
+    assert corpus.count(language_model._pair(own, before))[1] == 52
+
+
 def test_mix_leaks_and_personal_data(docs, spark):
     size = docs.count()
     mix = mixing.mixed(docs).collect()
