@@ -55,7 +55,7 @@ def students_in_two_levels(enrolments: DataFrame) -> DataFrame:
 
 def _duplicates(df: DataFrame, name: str) -> DataFrame:
     groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
-    return groups.agg(F.sum("copies").cast("long").alias("n_rows"),
+    return groups.agg(F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("n_rows"),
                       F.count(F.lit(1)).alias("n_distinct")).select(
         F.lit(name).alias("table_name"), "n_rows", "n_distinct",
         (c("n_rows") - c("n_distinct")).alias("n_extra"))
