@@ -21,7 +21,8 @@ from edustats.llm.tables import read_table, remainder, store
 from edustats.session import new_work_path
 
 RUN = 3  # nodes hashed into one of the next level
-BROADCAST_NODES = 100_000  # upper nodes, under 300 bytes each, sent to every task
+BROADCAST_NODES = 20_000  # upper nodes, under 300 bytes each, sent to every task
+HEIGHTS = 64  # more than any tree has
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 ABOVE = -1  # number of the tree that joins the sources
 
@@ -64,30 +65,27 @@ def numbered(leaves: DataFrame, group: str, *order: str) -> DataFrame:
         .select(*ranged.columns, (F.col("before") + F.col("leaf_no") - F.col("low")).alias("place"), "size", "tree")
 
 
-def _node(tree: Column, level: int, place: Column) -> Column:
-    return F.struct(tree.cast("long").alias("tree"), F.lit(level).alias("level"), place.cast("long").alias("place"))
-
-
-def build_levels(leaves: DataFrame, path: str) -> DataFrame:
+def build_levels(leaves: DataFrame, path: str, height: int = 0) -> DataFrame:
     """Store the levels above ``leaves`` (``tree, place, size, node, hash``) under
     ``path`` and return them: a row for each run, with the ``run`` itself, the
     ``hash`` made of it, and the ``node``, ``place`` and ``size`` of the new level.
-    A tree is finished at the level whose ``size`` is 1."""
+    A tree is finished at the level whose ``size`` is 1.
+
+    A node is numbered by its first leaf and its height, counted from ``height``."""
     spark = leaves.sparkSession
-    level, most = 0, leaves.agg(F.max("size")).first()[0] or 0
+    most = leaves.agg(F.max("size")).first()[0] or 0
     rows, kind = leaves.select("tree", "place", "size", "node", "hash"), None
-    while most > 1 or not level:
-        level, most = level + 1, -(-most // RUN)
-        up = F.expr(f"place div {RUN}")
-        runs = rows.where("size > 1").groupBy("tree", up.alias("place")).agg(
+    while most > 1 or kind is None:
+        height, most = height + 1, -(-most // RUN)
+        runs = rows.where("size > 1").groupBy("tree", F.expr(f"place div {RUN}").alias("place")).agg(
             F.first(F.expr(f"(size + {RUN - 1}) div {RUN}")).alias("size"),
             F.array_sort(F.collect_list(F.struct("place", "node", "hash"))).alias("run"))
         runs = runs.withColumns({
-            "node": _node(F.col("tree"), level, F.col("place")),
+            "node": F.expr(f"run[0].node div {HEIGHTS} * {HEIGHTS} + {height}"),
             "hash": F.unhex(F.sha2(F.array_join(F.transform("run.hash", lambda h: F.lower(F.hex(h))), ""), 256))})
-        runs.write.parquet(f"{path}/height={level}")
+        runs.write.parquet(f"{path}/height={height}")
         kind = runs.schema
-        rows = spark.read.schema(kind).parquet(f"{path}/height={level}")
+        rows = spark.read.schema(kind).parquet(f"{path}/height={height}")
     return spark.read.schema(kind.add("height", "integer")).parquet(path)
 
 
@@ -104,7 +102,7 @@ def node_rows(levels: DataFrame) -> DataFrame:
 
 @contextmanager
 def _long_recursion(spark: SparkSession):
-    """A recursive query may return more rows than the default limit."""
+    """Recursive queries run in here may return more rows than the default limit."""
     name = "spark.sql.cteRecursionRowLimit"
     before = spark.conf.get(name, None)
     spark.conf.set(name, "-1")
@@ -114,12 +112,6 @@ def _long_recursion(spark: SparkSession):
         spark.conf.unset(name) if before is None else spark.conf.set(name, before)
 
 
-def _climbed(leaves: DataFrame, nodes: DataFrame, name: str) -> DataFrame:
-    spark = leaves.sparkSession
-    with _long_recursion(spark):
-        return store(spark.sql(CLIMB, leaves=leaves, nodes=nodes), name)
-
-
 def proofs(hashes: DataFrame, group: str, key: str) -> DataFrame:
     """What the manifest of ``hashes`` says about each of its rows.
 
@@ -134,13 +126,13 @@ def proofs(hashes: DataFrame, group: str, key: str) -> DataFrame:
     binary = hashes.select(F.col(group).alias("group"), F.col(key).alias("key"), F.unhex("leaf").alias("hash"),
                            F.unhex("seen").alias("seen"))
     leaves = store(numbered(store(binary, "row-hashes"), "group", "key", "hash", "seen")
-                   .withColumn("node", _node(F.col("tree"), 0, F.col("place"))), "numbered")
+                   .withColumn("node", F.col("leaf_no") * HEIGHTS), "numbered")
     levels = build_levels(leaves, new_work_path(spark, "manifest"))
     columns = (F.col("tree").alias("below"), "node", "hash")
     subroots = store(leaves.where("size = 1").select(*columns).union(levels.where("size = 1").select(*columns))
                      .withColumn("all", F.lit(ABOVE)), "subroots")
     tops = numbered(subroots, "all", "below").withColumn("tree", F.lit(ABOVE))
-    above = build_levels(tops, new_work_path(spark, "manifest"))
+    above = build_levels(tops, new_work_path(spark, "manifest"), HEIGHTS // 2)
     root = above.where("size = 1").select("hash").union(subroots.select("hash")).first()
 
     # Nodes low in the source trees are many, but each has few leaves below it;
@@ -148,20 +140,24 @@ def proofs(hashes: DataFrame, group: str, key: str) -> DataFrame:
     nodes = levels.groupBy("height").count().collect()  # a row for each level
     split = max((n.height for n in nodes if RUN * sum(m["count"] for m in nodes if m.height >= n.height) > BROADCAST_NODES),
                 default=0)
-    start = leaves.select("leaf_no", "node", F.lit(0).alias("step"), F.col("seen").alias("folded"),
+    climb = leaves.select("leaf_no", "node", F.lit(0).alias("step"), F.col("seen").alias("folded"),
                           F.lit(None).cast("binary").alias("siblings"),
                           ((F.col("size") == 1) | F.lit(split == 0)).alias("leaves_lower"))
     low = node_rows(levels.where(F.col("height") <= split)) \
         .withColumn("leaves_lower", (F.col("size") == 1) | (F.col("height") == split))
-    lower = _climbed(start, low, "climb") if split else store(start, "climb")
     high = store(node_rows(levels.where(F.col("height") > split)).unionByName(node_rows(above))
                  .withColumn("leaves_lower", F.lit(True)), "upper-nodes")
     if high.count() <= BROADCAST_NODES:
         high = F.broadcast(high)
-    upper = _climbed(lower.where("leaves_lower").withColumn("siblings", F.lit(None).cast("binary")), high, "climb")
-    steps = lower.union(upper).groupBy("leaf_no").agg(
-        F.max_by("folded", "step").alias("folded"),
-        F.array_sort(F.collect_list(F.when(F.col("siblings").isNotNull(), F.struct("step", "siblings")))).alias("way"))
+    with _long_recursion(spark):
+        if split:
+            climb = store(spark.sql(CLIMB, leaves=climb, nodes=low), "climb")
+        upper = spark.sql(CLIMB, leaves=climb.where("leaves_lower").withColumn("siblings", F.lit(None).cast("binary")), nodes=high)
+        steps = store(climb.where("not leaves_lower or siblings is not null").union(upper).groupBy("leaf_no").agg(
+            F.max_by("folded", "step").alias("folded"),
+            F.array_sort(F.collect_list(F.when(F.col("siblings").isNotNull(), F.struct("step", "siblings")))).alias("way"))
+            .select("leaf_no", "folded", F.sha2(F.array_join(F.transform("way.siblings", lambda s: F.lower(F.hex(s))), ""), 256).alias("proof")),
+            "proofs")
 
     def text(digest: str) -> Column:
         return F.lower(F.hex(digest))
@@ -169,8 +165,8 @@ def proofs(hashes: DataFrame, group: str, key: str) -> DataFrame:
     return leaves.join(steps, "leaf_no").join(subroots, "tree").select(
         F.col("group").alias(group), F.col("key").alias(key), text("hash").alias("leaf"), text("seen").alias("seen"),
         text("subroot").alias("subroot"), F.lower(F.hex(F.lit(bytes(root[0]) if root else None))).alias("root"),
-        F.sha2(F.array_join(F.transform("way.siblings", lambda s: F.lower(F.hex(s))), ""), 256).alias("proof_sha256"),
-        text("folded").alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+        F.col("proof").alias("proof_sha256"), text("folded").alias("folded_root")) \
+        .withColumn("verified", F.col("folded_root") == F.col("root"))
 
 
 def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
