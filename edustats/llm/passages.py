@@ -4,8 +4,8 @@ A byte goes if it lies in a string of ``length`` bytes that also starts earlier.
 To find these, the beginnings of all suffixes are compared. A suffix belongs to
 the bucket of the smallest hash among the short grams in its first ``length``
 bytes, so that equal beginnings share a bucket, and neighbouring suffixes mostly
-do too: they travel as one piece of text. Each task then sorts one block of
-whole buckets at a time.
+do too: they travel as one piece of text, packed by ranges of buckets. Each task
+then sorts one block of whole buckets at a time.
 
 Suffixes are sorted by their first and last few bytes only. What remains equal
 is a long tie, and is settled by a difference cover: of every ``PERIOD`` places
@@ -17,6 +17,8 @@ equal ranks there prove that the middles are equal too.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +29,12 @@ from pyspark.sql import functions as F
 from edustats.llm.tables import read_table
 
 LENGTH = 100  # bytes of a repeated passage, at least
-GRAM = 20  # bytes whose hash picks a bucket
+LEVEL = 3  # of compression
+GRAM = 12  # bytes whose hash picks a bucket, 8 to 24
 PERIOD, COVER = 7, (0, 1, 3)  # every distance modulo 7 is one between two places of the cover
-STEP = 1 << 20  # suffixes cut, and bytes of text sorted, at a time
+STEP = 1 << 20  # suffixes cut or sorted at a time
+STEPS_PACKED = 4  # as many steps are packed and compressed together
+PART_BYTES = 8 << 20  # of all texts, for each range of buckets that a task holds at once
 #: STEPS[r, s]: steps after which places with remainders r and s are both in the cover.
 STEPS = np.array([[next(d for d in range(PERIOD) if (r + d) % PERIOD in COVER and (s + d) % PERIOD in COVER)
                    for s in range(PERIOD)] for r in range(PERIOD)])
@@ -45,7 +50,7 @@ def bucket_keys(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     that picked it stands elsewhere in the string, or in the one before it."""
     count = len(text) - GRAM + 1
     hashes = _words(text, count) * np.uint64(0x9E3779B97F4A7C15)
-    hashes ^= _words(text[8:], count) * np.uint64(0xC2B2AE3D27D4EB4F)
+    hashes ^= _words(text[GRAM // 2 - 4:], count) * np.uint64(0xC2B2AE3D27D4EB4F)
     hashes ^= hashes >> np.uint64(29)
     hashes += _words(text[GRAM - 8:], count)
     hashes *= np.uint64(0xBF58476D1CE4E5B9)
@@ -62,7 +67,7 @@ def bucket_keys(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         found.append(np.minimum(smallest[:len(smallest) - grams + width], smallest[grams - width:]))
     again = found[0] ^ found[1] != low
     again[1:] |= found[0][1:] != found[0][:-1]
-    return found[0] & ~low, again
+    return (found[0] & ~low) * np.uint64(0x9E3779B97F4A7C15), again  # smallest hashes are small; spread them again
 
 
 def _first_equal(text: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
@@ -116,32 +121,52 @@ def _distinct(pieces: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
     return pieces.take(np.sort(order[~again])), pieces.take(np.sort(order[again & ~same]))
 
 
-def _cut(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pieces of text whose suffixes share a bucket; of equal pieces cut together
-    only the first keeps its text."""
+def _pieces(text: np.ndarray, begins: np.ndarray, docs: np.ndarray, rows: np.ndarray, length: int) -> Iterator[pa.RecordBatch]:
+    """Texts cut where the bucket changes: each piece holds neighbouring suffixes,
+    with as many bytes after the last as are compared."""
+    for at in range(0, len(text) - length + 1, STEP):
+        part = text[at:at + STEP + length - 1]
+        keys, again = bucket_keys(part, length)
+        place = np.arange(at, at + len(keys))
+        of = np.searchsorted(begins, place, "right") - 1
+        whole = place + length <= begins[of + 1]
+        changes = np.append(True, (keys[1:] != keys[:-1]) | (whole[1:] != whole[:-1]) | (of[1:] != of[:-1]))
+        start = np.flatnonzero(changes)
+        count = np.diff(np.append(start, len(keys)))
+        again[start] = False  # an equal string further on in the piece shows it too
+        folded = np.logical_or.reduceat(again, start)[whole[start]]
+        start, count = start[whole[start]], count[whole[start]]
+        view = part.tobytes()
+        yield pa.RecordBatch.from_pydict({
+            "bucket": keys[start], "doc": docs[of[start]], "row": rows[of[start]],
+            "first": start + at - begins[of[start]], "n": count, "folded": folded,
+            "piece": pa.array([view[s:s + n + length - 1] for s, n in zip(start.tolist(), count.tolist())], pa.binary())})
+
+
+def _cut(length: int, parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compressed pieces for each of ``parts`` ranges of buckets. Of equal pieces
+    cut together only the first keeps its text."""
     for batch in batches:
         text, begins = _bytes(batch.column("text"))
-        docs, rows = (batch.column(c).to_numpy() for c in ("doc", "row"))
-        for at in range(0, len(text) - length + 1, STEP):
-            part = text[at:at + STEP + length - 1]
-            keys, again = bucket_keys(part, length)
-            place = np.arange(at, at + len(keys))
-            of = np.searchsorted(begins, place, "right") - 1
-            whole = place + length <= begins[of + 1]
-            changes = np.append(True, (keys[1:] != keys[:-1]) | (whole[1:] != whole[:-1]) | (of[1:] != of[:-1]))
-            start = np.flatnonzero(changes)
-            count = np.diff(np.append(start, len(keys)))
-            again[start] = False  # an equal string further on in the piece shows it too
-            folded = np.logical_or.reduceat(again, start)[whole[start]]
-            start, count = start[whole[start]], count[whole[start]]
-            view = part.tobytes()
-            pieces = pa.RecordBatch.from_pydict({
-                "bucket": keys[start].view(np.int64), "doc": docs[of[start]], "row": rows[of[start]],
-                "first": start + at - begins[of[start]], "n": count, "folded": folded,
-                "piece": pa.array([view[s:s + n + length - 1] for s, n in zip(start.tolist(), count.tolist())], pa.binary())})
-            fresh, repeated = _distinct(pieces)
-            yield fresh
-            yield repeated.set_column(0, "bucket", repeated.column("row")).set_column(6, "piece", pa.nulls(len(repeated), pa.binary()))
+        cut = _pieces(text, begins, *(batch.column(c).to_numpy() for c in ("doc", "row")), length)
+        while some := list(islice(cut, STEPS_PACKED)):
+            yield _packed(pa.concat_batches(some), parts)
+
+
+def _packed(pieces: pa.RecordBatch, parts: int) -> pa.RecordBatch:
+    fresh, repeated = _distinct(pieces)
+    pieces = pa.concat_batches([fresh, repeated.set_column(6, "piece", pa.nulls(len(repeated), pa.binary()))])
+    part = (pieces.column("bucket").to_numpy() >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+    order = np.argsort(part, kind="stable")
+    part = part[order]
+    start = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(part) else part
+    packed = []
+    for rows in np.split(order, start[1:]) if len(part) else ():
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, pieces.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", LEVEL))) as stream:
+            stream.write_batch(pieces.take(rows))
+        packed.append(sink.getvalue().to_pybytes())
+    return pa.RecordBatch.from_pydict({"part": part[start].view(np.int64), "pieces": pa.array(packed, pa.binary())})
 
 
 def _runs(pieces: pa.RecordBatch, first: np.ndarray, last: np.ndarray, of: np.ndarray) -> pa.RecordBatch:
@@ -156,46 +181,47 @@ def _whole(pieces: pa.RecordBatch) -> pa.RecordBatch:
     return _runs(pieces, np.zeros_like(count), count - 1, np.arange(len(count)))
 
 
-def _sorted_block(pieces: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    """The suffixes in whole buckets of distinct pieces that have an earlier equal.
-
-    A piece that is alone in its bucket has none, unless it is ``folded``: it holds
-    the gram of its bucket twice, and so perhaps a passage twice."""
-    bucket = pieces.column("bucket").to_numpy()
-    next_same = bucket[1:] == bucket[:-1]
-    folded = pieces.column("folded").to_numpy(zero_copy_only=False)
-    pieces = pieces.filter(pa.array(np.append(next_same, False) | np.append(False, next_same) | folded))
+def _repeated(pieces: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    """The suffixes in whole buckets of distinct pieces that have an earlier equal."""
     text, begins = _bytes(pieces.column("piece"))
     count = pieces.column("n").to_numpy()
     of = np.repeat(np.arange(len(count)), count)
     number = np.arange(len(of)) - np.repeat(np.cumsum(count) - count, count)
-    repeated = _first_equal(text, begins[of] + number, length) if len(of) else np.zeros(0, bool)
-    edges = np.append(True, (repeated[1:] != repeated[:-1]) | (of[1:] != of[:-1])) if len(of) else repeated
-    start = np.flatnonzero(edges)
-    end = np.append(start[1:], len(of)) - 1 if len(start) else start
+    repeated = _first_equal(text, begins[of] + number, length)
+    start = np.flatnonzero(np.append(True, (repeated[1:] != repeated[:-1]) | (of[1:] != of[:-1])))
+    end = np.append(start[1:], len(of)) - 1
     keep = repeated[start]
     return _runs(pieces, number[start[keep]], number[end[keep]], of[start[keep]])
 
 
+def _sorted_part(pieces: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
+    """Runs of suffixes with an earlier equal, among all pieces of a range of buckets.
+
+    A piece that is alone in its bucket has none, unless it is ``folded``: it holds
+    the gram of its bucket twice, and so perhaps a passage twice."""
+    known = pieces.column("piece").is_null()
+    yield _whole(pieces.filter(known))
+    pieces = pieces.filter(pc.invert(known))
+    bucket, doc, row, first = (pieces.column(c).to_numpy() for c in ("bucket", "doc", "row", "first"))
+    pieces, repeated = _distinct(pieces.take(np.lexsort((first, row, doc, bucket))))
+    yield _whole(repeated)
+    bucket = pieces.column("bucket").to_numpy()
+    shared = np.append(bucket[1:] == bucket[:-1], False)
+    shared[1:] |= shared[:-1]
+    pieces = pieces.filter(pa.array(shared | pieces.column("folded").to_numpy(zero_copy_only=False)))
+    bucket, count = (pieces.column(c).to_numpy() for c in ("bucket", "n"))
+    new = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(bucket) else bucket
+    block = (np.cumsum(count) - count)[new] // STEP  # whole buckets, sorted together
+    edges = [*new[np.flatnonzero(np.append(True, block[1:] != block[:-1]))], len(bucket)] if len(bucket) else []
+    for low, high in zip(edges, edges[1:]):
+        yield _repeated(pieces.slice(low, high - low), length)
+
+
 def _sort(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of suffixes with an earlier equal, from pieces sorted by bucket and place."""
-    held = None
-    for batch in batches:
-        known = batch.column("piece").is_null()
-        yield _whole(batch.filter(known))
-        batch = batch.filter(pc.invert(known))
-        if held is not None:
-            batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()
-            batch = batch[0] if batch else held
-        held, repeated = _distinct(batch)
-        yield _whole(repeated)
-        bucket = held.column("bucket").to_numpy()
-        if len(bucket) and bucket[0] != bucket[-1]:
-            complete = int(np.flatnonzero(bucket != bucket[-1])[-1]) + 1
-            yield _sorted_block(held.slice(0, complete), length)
-            held = held.slice(complete)
-    if held is not None:
-        yield _sorted_block(held, length)
+    """One range of buckets after the other; rows come sorted by ``part``."""
+    rows = ((part.as_py(), packed) for batch in batches for part, packed in zip(*batch.columns))
+    for _, of_part in groupby(rows, itemgetter(0)):
+        yield from _sorted_part(pa.concat_batches([pa.ipc.open_stream(packed.as_buffer()).read_next_batch() for _, packed in of_part]), length)
 
 
 def _place(docs: DataFrame, text: str, key: str) -> DataFrame:
@@ -206,9 +232,11 @@ def _place(docs: DataFrame, text: str, key: str) -> DataFrame:
 def repeated_suffixes(docs: DataFrame, length: int = LENGTH, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Where strings of ``length`` bytes start that also start earlier: runs from
     ``first`` to ``last`` byte of the text ``row`` of document ``doc``."""
-    pieces = _place(docs, text, key).where(F.octet_length("text") >= length).select("doc", "row", "text") \
-        .mapInArrow(lambda batches: _cut(length, batches), "bucket long, doc long, row long, first long, n long, folded boolean, piece binary")
-    return pieces.repartition("bucket").sortWithinPartitions("bucket", "doc", "row", "first") \
+    texts = _place(docs, text, key).where(F.octet_length("text") >= length).select("doc", "row", "text")
+    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    parts = size // PART_BYTES + 1
+    pieces = texts.mapInArrow(lambda batches: _cut(length, parts, batches), "part long, pieces binary")
+    return pieces.repartition("part").sortWithinPartitions("part") \
         .mapInArrow(lambda batches: _sort(length, batches), "doc long, row long, first long, last long")
 
 
