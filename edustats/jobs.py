@@ -19,13 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edustats.functions.codes import normalize_code
-from edustats.operators import merge, quality
-from edustats.plans import (adhoc, approx, cells, corrections, facts, indicators, movements, profiling,
-                            refresh, sheets)
+from edustats.operators import merge, quality, summaries
+from edustats.plans import (adhoc, approx, cells, corrections, daily, disclosure, estimates, facts, indicators,
+                            movements, plausibility, profiling, refresh, sheets)
 from edustats.plans import fanout as fanout_plans
 from edustats.session import ensure_checkpoint_dir, new_work_path
 from edustats.sources import census as src
-from edustats.sources import sinks
+from edustats.sources import sinks, workbook
+from edustats.streaming import silence
 from edustats.streaming import submissions as stream
 
 SHEET_YEAR = 2014
@@ -190,19 +191,43 @@ def incremental_return_refresh(spark: SparkSession, census_dir: str, out_dir=Non
     return refresh.refresh_return(spark, c, store)
 
 
+def _years(*tables: DataFrame) -> list[int]:
+    """The census years in any of the tables: a handful."""
+    return sorted({r.year for t in tables for r in t.select("year").distinct().collect()})
+
+
+def _official_enrolments(spark: SparkSession, submissions: DataFrame) -> DataFrame:
+    """Latest versions with gaps filled; the merged rows are stored, as they are read twice."""
+    merged = new_work_path(spark, "official-enrolments")
+    merge.merge_latest(submissions).write.parquet(merged)
+    return corrections.repair_enrolments(spark.read.schema(src.schemas.ENROLMENTS).parquet(merged))
+
+
 def official_return(spark: SparkSession, census_dir: str, out_dir=None) -> DataFrame:
     """Write the return of every year from raw submissions: the latest version
     of each enrolment, gaps in sex and birth date filled, repeated assignments
     counted once. Returns the cells; unplaced and rejected counts lie beside them."""
     out = out_dir or new_work_path(spark, "official-return")
     c = _census(spark, census_dir)
-    merged = new_work_path(spark, "official-enrolments")
-    merge.merge_latest(c.enrolments).write.parquet(merged)
-    enrolments = corrections.repair_enrolments(spark.read.schema(src.schemas.ENROLMENTS).parquet(merged))
+    enrolments = _official_enrolments(spark, c.enrolments)
     cells.write_return(replace(c, enrolments=enrolments, assignments=c.assignments.distinct()), None, out)
     return sinks.read_cells(spark, f"{out}/cells")
 
 
+def return_workbooks(spark: SparkSession, census_dir: str, out_dir=None) -> DataFrame:
+    """Write the official return of every year as a filled questionnaire workbook,
+    ``return-<year>.xlsx``; returns the numbers read back from the files."""
+    out = out_dir or new_work_path(spark, "workbooks")
+    c = _census(spark, census_dir)
+    workbook.write_workbooks(official_return(spark, census_dir), c.layout, out, _years(c.enrolments, c.assignments))
+    return workbook.read_workbooks(spark, out)
+
+
+def return_by_day(spark: SparkSession, census_dir: str) -> DataFrame:
+    """Every figure of the return on each day of the collection that changed it."""
+    return daily.return_by_day(_submitted_census(spark, census_dir))
+
+
 def return_revisions(spark: SparkSession, census_dir: str, instant=AS_OF_INSTANT) -> DataFrame:
     """Every figure of the return that changed between ``instant`` and now."""
     c = _submitted_census(spark, census_dir)
@@ -434,6 +459,28 @@ def enrolment_projection(spark: SparkSession, census_dir: str, years=5) -> DataF
     return movements.enrolment_projection(e, years)
 
 
+def safe_school_figures(spark: SparkSession, census_dir: str) -> DataFrame:
+    """Pupils per school and level with totals, small counts hidden so that they
+    can't be worked out from the rest."""
+    e, sc = _t(spark, census_dir, "enrolments", "schools")
+    return disclosure.safe_school_figures(merge.merge_latest(e), sc)
+
+
+def complete_age_sex_table(spark: SparkSession, census_dir: str) -> DataFrame:
+    """Students by year, level, sex and age band, unknown ones spread over the known groups."""
+    (e,) = _t(spark, census_dir, "enrolments")
+    return estimates.complete_age_sex_table(_official_enrolments(spark, e))
+
+
+def district_span_headcounts(spark: SparkSession, census_dir: str, out_dir=None, load=None) -> DataFrame:
+    """Add the enrolments to the stored summaries at ``out_dir``; returns distinct
+    students and median age per district and span of years from the summaries."""
+    out = out_dir or new_work_path(spark, "summaries")
+    e, sc = _t(spark, census_dir, "enrolments", "schools")
+    summaries.add_load(e, out, load)
+    return summaries.district_spans(spark, out, sc)
+
+
 def teacher_turnover(spark: SparkSession, census_dir: str) -> DataFrame:
     """Teachers who stayed, moved, left or joined from year to year, by gender."""
     a, st = _t(spark, census_dir, "assignments", "staff")
@@ -486,6 +533,12 @@ def students_in_two_levels(spark: SparkSession, census_dir: str) -> DataFrame:
     return profiling.students_in_two_levels(e)
 
 
+def school_count_check(spark: SparkSession, census_dir: str) -> DataFrame:
+    """Classes of a school whose number of pupils does not fit its other years."""
+    (e,) = _t(spark, census_dir, "enrolments")
+    return plausibility.school_count_check(merge.merge_latest(e), _years(e))
+
+
 def duplicate_rows_report(spark: SparkSession, census_dir: str) -> DataFrame:
     """Exact repeated rows in the enrolment and assignment tables."""
     e, a = _t(spark, census_dir, "enrolments", "assignments")
@@ -625,3 +678,12 @@ def stream_submission_progress(spark: SparkSession, census_dir: str, out_dir=Non
                               table, ckpt, available_now=True)
     q.awaitTermination()
     return stream.read_progress(spark, table)
+
+
+def stream_silent_schools(spark: SparkSession, census_dir: str, out_dir=None) -> DataFrame:
+    """Stream enrolment submissions into alerts to schools silent for over 30
+    days; returns all silences."""
+    store, ckpt = _stream_paths(spark, out_dir, "stream-silence")
+    q = silence.start_silence_alerts(spark, stream.read_census_stream(spark, census_dir), store, ckpt, available_now=True)
+    q.awaitTermination()
+    return silence.read_silences(spark, store)

@@ -66,6 +66,12 @@ def versions(submissions: DataFrame) -> DataFrame:
     return _first_version(submissions, *KEY, "submitted_at")
 
 
+def daily_versions(submissions: DataFrame) -> DataFrame:
+    """The latest version of every enrolment on each ``day`` that brought one."""
+    day = F.to_date("submitted_at")
+    return _first_version(submissions.withColumn("day", day), *KEY, "day").withColumn("day", day)
+
+
 def as_of(submissions: DataFrame, instant) -> DataFrame:
     """The merged table as it stood at ``instant``: submissions after it have no effect."""
     t = F.lit(instant).cast("timestamp_ntz") if not isinstance(instant, Column) else instant

@@ -11,7 +11,7 @@ same profile reuses that one exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edustats.functions.age import census_age
@@ -58,15 +58,18 @@ def enrolment_rows(enrolments: DataFrame, levels: tuple[str, ...] | None = None)
         "class_name": trimmed("class_name"), "rows": F.lit(1).cast("long")})
 
 
-def enrolment_profile(enrolments: DataFrame) -> DataFrame:
+def enrolment_profile(enrolments: DataFrame, *by: str, rows: Column | None = None) -> DataFrame:
     """Enrolment row counts ``rows`` per (year, class, trimmed class_name,
     normalised gender and status, sector, census age), with level columns.
+
+    ``by`` names further columns to count by; ``rows`` is another aggregate to
+    take instead of the number of rows.
     """
     e = with_normalized(enrolments, ENROLMENT_CODES)
     prof = e.groupBy(
         "year", "class", trimmed("class_name").alias("class_name"), "gender", "status",
-        sector("school_type").alias("sector"), census_age("dob", "year").alias("age"),
-    ).agg(F.count(F.lit(1)).alias("rows"))
+        sector("school_type").alias("sector"), census_age("dob", "year").alias("age"), *by,
+    ).agg((F.count(F.lit(1)) if rows is None else rows).alias("rows"))
     return with_levels(prof)
 
 

@@ -47,7 +47,7 @@ def read_census_stream(spark: SparkSession, census_dir: str) -> DataFrame:
     return read_submissions(spark, path, "*")
 
 
-def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def stored_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """What a stream has stored so far; nothing before its first batch."""
     try:
         return spark.read.schema(f"{schema}, batch long").parquet(path)
@@ -57,7 +57,8 @@ def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], f"{schema}, batch long")
 
 
-def _run(query_builder, checkpoint: str, available_now: bool):
+def run_stream(query_builder, checkpoint: str, available_now: bool):
+    """Start a stream writer that keeps its progress in ``checkpoint``."""
     writer = query_builder.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -81,12 +82,12 @@ def start_a2_counts(submissions: DataFrame, table: str, checkpoint: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.coalesce(1).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
     q = a2_counts_stream(submissions).writeStream.outputMode("complete").foreachBatch(write)
-    return _run(q, checkpoint, available_now)
+    return run_stream(q, checkpoint, available_now)
 
 
 def read_a2_counts(spark: SparkSession, table: str) -> DataFrame:
     """The newest A2 counts: ``year, level, sector, sex, n``."""
-    stored = _stored(spark, table, "year int, level string, sector string, sex string, n long")
+    stored = stored_batches(spark, table, "year int, level string, sector string, sex string, n long")
     last = stored.agg(F.max("batch")).first()[0]
     return stored.where(F.col("batch") == F.lit(last)).drop("batch")
 
@@ -109,7 +110,7 @@ def start_merge_submissions(submissions: DataFrame, table: str, checkpoint: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         upsert(batch, table, f"{stream}-{batch_id}")
     q = submissions.writeStream.foreachBatch(write)
-    return _run(q, checkpoint, available_now)
+    return run_stream(q, checkpoint, available_now)
 
 
 def read_merged(spark: SparkSession, table: str) -> DataFrame:
@@ -133,12 +134,12 @@ def start_progress(submissions: DataFrame, table: str, checkpoint: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
     q = progress_stream(submissions).writeStream.outputMode("update").foreachBatch(write)
-    return _run(q, checkpoint, available_now)
+    return run_stream(q, checkpoint, available_now)
 
 
 def read_progress(spark: SparkSession, table: str) -> DataFrame:
     """Current progress: the row of the latest batch for each (school_id, year)."""
-    stored = _stored(spark, table, "school_id long, year int, n_rows long, "
+    stored = stored_batches(spark, table, "school_id long, year int, n_rows long, "
                                    "first_submitted_at timestamp_ntz, last_submitted_at timestamp_ntz")
     latest = stored.groupBy("school_id", "year").agg(
         F.max_by(F.struct("n_rows", "first_submitted_at", "last_submitted_at"), "batch").alias("r"))
@@ -173,4 +174,4 @@ def start_return_refresh(spark: SparkSession, submissions: DataFrame, census_dir
         counts = counts_from_profiles(total, teachers.where(F.col("year").isin(years)))
         write_cells(place_cells(counts, census.layout), f"{store}/cells", years)
 
-    return _run(submissions.writeStream.foreachBatch(refresh), checkpoint, available_now)
+    return run_stream(submissions.writeStream.foreachBatch(refresh), checkpoint, available_now)
