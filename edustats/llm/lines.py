@@ -9,8 +9,8 @@ length. Candidates are checked with the thresholded edit distance, which fills
 only a band of the distance matrix. All of it is built-in column functions.
 
 Longer lines may differ by more edits, one for every 20 characters, when these
-stand together, as those of a changed word do. Such lines have the same
-characters at the beginning or at the end, for almost half of their length.
+stand in one half of the line, as those of a changed word do. Such lines have
+the same characters at the beginning or at the end, for almost half their length.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from edustats.llm.tables import read_table, store
 
-EDIT_CHARS = 20  # characters of a line for each edit in one place
+EDIT_CHARS = 20  # characters of a line for each edit
+PROBE, SEGMENT, END = 1, 2, 3  # roles of a key: the first finds other lines, the others are also found
 BROADCAST_ROWS = 1_000_000  # keys of 8 bytes; more are joined by a shuffle
 
 
@@ -36,25 +37,29 @@ def probe_shifts(edits: int, segment: int, shorter: int) -> range:
     return range(low, min(segment, shorter + (edits - segment)) + 1)
 
 
-def _segment(line: Column, length: Column, edits: int, segment: int, shift: int = 0) -> Column:
+def _hash_of(code: Column, begin: Column, size: Column, *kind: Column) -> Column:
+    """A hash of some characters, counted from 0, and of what they are."""
+    return F.xxhash64(*kind, F.substr(code, (4 * begin + 1).cast("int"), (4 * size).cast("int")))
+
+
+def _segment(code: Column, length: Column, edits: int, segment: int, shift: int = 0) -> Column:
     """A hash of one segment's place and of the characters found there."""
     parts = edits + 1
     begin = F.floor(length * segment / parts)
     size = F.floor(length * (segment + 1) / parts) - begin
-    return F.xxhash64(length, F.lit(segment), F.substr(line, (begin + 1 + shift).cast("int"), size.cast("int")))
+    return _hash_of(code, begin + shift, size, length, F.lit(segment))
 
 
-def segment_keys(line: Column, edits: int) -> tuple[Column, Column]:
-    """Keys under which a line is indexed, and keys that it probes."""
-    length = F.char_length(line)
-    index = [_segment(line, length, edits, k) for k in range(edits + 1)]
-    probe = [_segment(line, length - shorter, edits, k, shift)
+def segment_keys(code: Column, length: Column, edits: int) -> tuple[list[Column], list[Column]]:
+    """Keys under which a line is indexed, and further ones that it probes."""
+    index = [_segment(code, length, edits, k) for k in range(edits + 1)]
+    probe = [_segment(code, length - shorter, edits, k, shift)
              for shorter in range(edits + 1) for k in range(edits + 1)
-             for shift in probe_shifts(edits, k, shorter)]
-    return F.array(*index), F.array(*probe)
+             for shift in probe_shifts(edits, k, shorter) if shorter or shift]
+    return index, probe
 
 
-def end_keys(line: Column) -> Column:
+def end_keys(code: Column, length: Column) -> list[Column]:
     """Keys of a line's beginning and end. Lines that differ in one place only, by
     a character in ``EDIT_CHARS`` at most, share one.
 
@@ -62,42 +67,52 @@ def end_keys(line: Column) -> Column:
     an eighth or more; a line has those of its own length and of the shortest
     such copy.
     """
-    length = F.char_length(line)
     keys = []
     for size in (length, length - F.floor(length / EDIT_CHARS)):
         half = F.greatest(F.lit(4), F.floor((size - F.floor(size / EDIT_CHARS)) / 2)).cast("int")
         half = (half - half % F.pow(F.lit(2), F.floor(F.log2(half)) - 2).cast("int")).cast("int")
-        keys += [F.xxhash64(F.lit("begin"), half, F.substr(line, F.lit(1), half)),
-                 F.xxhash64(F.lit("end"), half, F.substr(line, -half, half))]
-    return F.array_distinct(F.array(*keys))
-
-
-def near_lines(lines: DataFrame, edits: int, in_one_place: bool = False) -> DataFrame:
+        keys += [_hash_of(code, F.lit(0), half, F.lit("begin"), half), _hash_of(code, length - half, half, F.lit("end"), half)]
+    return keys
+
+
+def line_keys(lines: DataFrame, edits: int, in_one_half: bool) -> DataFrame:
+    """``line_id, key, role`` of every key of every line."""
+    # Four bytes a character, so that a segment is reached without reading what is before it;
+    # exploded, so that this is done once for all keys.
+    coded = lines.select("line_id", F.explode(F.array(F.encode("line", "UTF-32"))).alias("code")) \
+        .withColumn("length", (F.octet_length("code") / 4).cast("int"))
+    index, probe = segment_keys(F.col("code"), F.col("length"), edits)
+    ends = end_keys(F.col("code"), F.col("length")) if in_one_half else []
+    # Each key is a column before they become rows: one expression for all would be too long to be compiled.
+    names = [f"key{n}" for n in range(len(ends + index + probe))]
+    keys = coded.select("line_id", *(key.alias(name) for name, key in zip(names, ends + index + probe))) \
+        .select("line_id", F.posexplode(F.array(*names)).alias("n", "key"))
+    return keys.select("line_id", "key",
+                       F.when(F.col("n") < len(ends), END).when(F.col("n") < len(ends + index), SEGMENT).otherwise(PROBE).alias("role"))
+
+
+def near_lines(lines: DataFrame, edits: int, in_one_half: bool = False) -> DataFrame:
     """Pairs ``a, b`` of ids of different lines at most ``edits`` edits apart.
 
-    With ``in_one_place`` also those that differ in one place only, by one
-    character for every ``EDIT_CHARS`` of the shorter line at most; no pair then
-    has more edits than that. ``lines`` has ``line_id, line`` and may repeat them.
+    With ``in_one_half`` also those that have the same beginning or end, for almost
+    half of their length (see :func:`end_keys`); no pair then has more edits than
+    one for every ``EDIT_CHARS`` characters of the shorter line. ``lines`` has
+    ``line_id, line`` and may repeat them.
     """
-    index, probe = segment_keys(F.col("line"), edits)
-    limit = F.lit(edits)
-    if in_one_place:
-        ends = end_keys(F.col("line"))
-        long = F.char_length("line") >= EDIT_CHARS * edits  # shorter lines have too few edits to need segments
-        index, probe = (F.concat(F.when(long, keys).otherwise(F.array().cast("array<bigint>")), ends) for keys in (index, probe))
-        shorter = F.least(F.char_length("x.line"), F.char_length("y.line"))
-        limit = F.floor(shorter / EDIT_CHARS).cast("int")
-    every = F.array_union(index, probe)
-    shared = lines.select("line_id", F.explode(every).alias("key")).groupBy("key") \
-        .agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).where("low < high").select("key")
-    shared = _bounded(store(shared, "segments"))
-
-    found = lines.select("line_id", "line", F.explode(every).alias("key")).join(shared, "key").distinct()
-    found = store(found, "found-segments")
-    one, two = (found.where(F.array_contains(keys, F.col("key"))).alias(side) for side, keys in (("x", probe), ("y", index)))
-    near = F.call_function("levenshtein", F.col("x.line"), F.col("y.line"), limit)
-    return one.join(two, (F.col("x.key") == F.col("y.key")) & (F.col("x.line_id") != F.col("y.line_id")) & (near >= 0)) \
-        .select(F.col("x.line_id").alias("a"), F.col("y.line_id").alias("b")).distinct()
+    keys = line_keys(lines, edits, in_one_half)
+    shared = keys.groupBy("key").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).where("low < high").select("key")
+    found = store(keys.join(_bounded(store(shared, "segments")), "key").distinct(), "found-segments")
+    one, two = found.alias("x"), found.where(F.col("role") != PROBE).alias("y")
+    low, high = F.least("x.line_id", "y.line_id").alias("low"), F.greatest("x.line_id", "y.line_id").alias("high")
+    pairs = store(one.join(two, F.expr("x.key = y.key and x.line_id <> y.line_id")).groupBy(low, high)
+                  .agg(F.bool_or(F.col("y.role") == END).alias("same_end")), "line-pairs")
+    wanted = _bounded(store(pairs.select(F.explode(F.array("low", "high")).alias("line_id")).distinct(), "paired-lines"))
+    texts = store(lines.join(wanted, "line_id").dropDuplicates(["line_id"]).select("line_id", "line"), "line-texts")
+    a, b = (texts.select(F.col("line_id").alias(side), F.col("line").alias(name)) for side, name in (("low", "a"), ("high", "b")))
+    more = F.floor(F.least(F.char_length("a"), F.char_length("b")) / EDIT_CHARS).cast("int")
+    limit = F.when(F.col("same_end"), more).otherwise(F.least(more, F.lit(edits))) if in_one_half else F.lit(edits)
+    near = F.call_function("levenshtein", F.col("a"), F.col("b"), limit) >= 0
+    return pairs.join(a, "low").join(b, "high").where(near).select(F.col("low").alias("a"), F.col("high").alias("b"))
 
 
 def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20, common: int = 50,
@@ -107,7 +122,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20, common:
     A line of ``min_chars`` characters or more, without the spaces around it,
     stays where it stands first, by the order of keys; later copies go, and so
     does every line that has an earlier near copy: one within ``edits``
-    edits, or with one place changed (see :func:`near_lines`). Shorter
+    edits, or with more in one half only (see :func:`near_lines`). Shorter
     lines go only as exact copies, and only if they have a letter and stand in
     ``common`` documents or more: rarer ones are part of the text around them.
     Rows equal in key and text count as one document. A null key comes first.
@@ -125,7 +140,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20, common:
     lines = lines.where(F.char_length("line") >= min_chars)
     places = lines.select("line_id", place)
     first = store(places.groupBy("line_id").agg(F.min("place").alias("first"), F.count("*").alias("times")), "lines")
-    near = store(near_lines(lines.select("line_id", "line"), edits, in_one_place=True), "near-lines")
+    near = store(near_lines(lines.select("line_id", "line"), edits, in_one_half=True), "near-lines")
     a, b = (first.select(F.col("line_id").alias(side), F.col("first").alias(f"at_{side}")) for side in "ab")
     later = near.join(a, "a").join(b, "b").select(F.when(F.expr("at_a > at_b"), F.col("a")).otherwise(F.col("b")).alias("line_id")) \
         .distinct().withColumn("later", F.lit(True))
@@ -139,20 +154,21 @@ def without_repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20,
                            text: str = "text", key: str = "doc_id") -> DataFrame:
     """``docs`` with repeated lines cut out of the texts, and ``lines_removed``.
 
-    See :func:`repeated_lines` for which lines go. All rows and columns stay;
-    a text may become empty, and a null text stays null.
+    See :func:`repeated_lines` for which lines go. All rows and columns stay, but
+    one named ``lines_removed`` is replaced; a text may become empty, and a null text stays null.
     """
     bits = repeated_lines(docs, edits, min_chars, common, text, key) \
         .groupBy("row_id", F.floor(F.col("line_no") / 63).alias("block")) \
         .agg(F.bit_or(F.expr("shiftleft(1L, cast(line_no % 63 as int))")).alias("bits")) \
         .groupBy("row_id").agg(F.map_from_entries(F.collect_list(F.struct("block", "bits"))).alias("gone"),
                                F.sum(F.bit_count("bits")).alias("lines_removed"))
-    marked = docs.withColumn("_row", F.xxhash64(f"`{key}`", f"`{text}`"))
-    bits = bits.select(F.col("row_id").alias("_row"), F.col("gone").alias("_gone"), F.col("lines_removed").alias("_removed"))
-    kept = F.expr(f"""array_join(filter(split(`{text}`, '\\n'), (line, i) ->
-        getbit(coalesce(_gone[cast(floor(i / 63) as bigint)], 0L), i % 63) = 0), '\\n')""")
-    cut = marked.join(bits, "_row", "left").withColumn(text, F.when(F.col("_removed") > 0, kept).otherwise(F.col(f"`{text}`")))
-    return cut.select(*(F.col(f"`{c}`") for c in docs.columns), F.coalesce("_removed", F.lit(0)).cast("long").alias("lines_removed"))
+    rows, removed = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"), F.coalesce("lines_removed", F.lit(0)).cast("long")
+    marked = docs.select(rows, F.xxhash64(f"`{key}`", f"`{text}`").alias("row_id"), F.col(f"`{text}`").alias("text"))
+    kept = F.expr("""array_join(filter(split(text, '\\n'), (line, i) ->
+        getbit(coalesce(gone[cast(floor(i / 63) as bigint)], 0L), i % 63) = 0), '\\n')""")
+    cut = marked.join(bits, "row_id", "left").withColumn("text", F.when(F.col("lines_removed") > 0, kept).otherwise(F.col("text")))
+    return cut.select(*(F.col("text").alias(c) if c == text else F.col(f"document.`{c}`") for c in docs.columns if c != "lines_removed"),
+                      removed.alias("lines_removed"))
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -93,7 +93,7 @@ def test_lines_with_one_changed_word_are_near_copies(spark):
         at = rng.randrange(size - old)
         new = "z" * (new if size - old + new >= 20 * old else old)
         rows += [(2 * len(rows), line), (2 * len(rows) + 1, line[:at] + new + line[at + old:])]
-    found = {(r.a, r.b) for r in lines.near_lines(spark.createDataFrame(rows, "line_id long, line string"), 1, in_one_place=True).collect()}
+    found = {(r.a, r.b) for r in lines.near_lines(spark.createDataFrame(rows, "line_id long, line string"), 1, in_one_half=True).collect()}
     assert {(min(p), max(p)) for p in found} == {(a[0], b[0]) for a, b in zip(rows[::2], rows[1::2], strict=True)}
     text = "The committee will meet again on the first Monday of September to discuss the new budget for all of its schools, roads and parks."
     docs = spark.createDataFrame([(1, text), (2, text.replace("Monday", "Friday") + "\nown")], "doc_id long, text string")
