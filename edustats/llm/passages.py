@@ -157,6 +157,8 @@ def _packed(pieces: pa.RecordBatch, parts: int) -> pa.RecordBatch:
     fresh, repeated = _distinct(pieces)
     pieces = pa.concat_batches([fresh, repeated.set_column(6, "piece", pa.nulls(len(repeated), pa.binary()))])
     part = (pieces.column("bucket").to_numpy() >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+    # Half of the hash tells buckets of one range apart; where it does not, they are sorted together.
+    pieces = pieces.set_column(0, "bucket", pa.array(pieces.column("bucket").to_numpy().astype(np.uint32)))
     order = np.argsort(part, kind="stable")
     part = part[order]
     start = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(part) else part
@@ -226,7 +228,7 @@ def _sort(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 def _place(docs: DataFrame, text: str, key: str) -> DataFrame:
     return docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").cast("binary").alias("text"),
-                       F.coalesce(F.col(f"`{key}`").cast("long"), F.lit(-2**63)).alias("doc"), F.xxhash64(f"`{text}`").alias("row"))
+                       F.coalesce(F.col(f"`{key}`").cast("long"), F.lit(-2**63)).alias("doc"), F.hash(f"`{text}`").alias("row"))
 
 
 def repeated_suffixes(docs: DataFrame, length: int = LENGTH, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -237,7 +239,7 @@ def repeated_suffixes(docs: DataFrame, length: int = LENGTH, text: str = "text",
     parts = size // PART_BYTES + 1
     pieces = texts.mapInArrow(lambda batches: _cut(length, parts, batches), "part long, pieces binary")
     return pieces.repartition("part").sortWithinPartitions("part") \
-        .mapInArrow(lambda batches: _sort(length, batches), "doc long, row long, first long, last long")
+        .mapInArrow(lambda batches: _sort(length, batches), "doc long, row int, first long, last long")
 
 
 def _kept(length: int):
