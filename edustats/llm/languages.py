@@ -196,7 +196,7 @@ def language(field: Field, text: Column) -> Column:
                     names.append(field.languages[int(mean.argmax())])
                     scores.append(float(min(1.0, mean.max())))
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
-    return identify(text)
+    return identify(F.when(text.rlike(r"\p{L}"), text))  # signs and digits outside ASCII are no letters
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -139,3 +139,12 @@ def test_main_text_of_unseen_layouts():
                 '<div class="user-comments"><div>me too</div></div></main><footer>f</footer>') == ["A & B", "onetwo three", "four"]
     assert text('<nav><a href="x>y">menu</a></nav><article><script>"<p>"</script><p>x</article>') == ["x"]
     assert text("") == [] and text("<" * 50 + "<!-- open") == text("<" * 50)
+
+
+def test_texts_without_letters_have_no_language(spark):
+    # Made-up texts; signs outside ASCII are no letters.
+    field = languages.fit(["the cat and the dog", "der Hund und die Katze"] * 20, ["en", "de"] * 20)
+    texts = ["\u20ac 123 \u2014 \u2026", "\u2022 5 \u00b0", "\U0001f642", "", None, "the dog", "\u00e9t\u00e9"]
+    found = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string") \
+        .select("id", languages.language(field, F.col("text")).lang.alias("lang")).orderBy("id").collect()
+    assert [r.lang == "und" for r in found] == [True] * 5 + [False] * 2
