@@ -16,8 +16,9 @@ from edustats.llm.tables import read_table, store
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that the quality classifier accepts."""
-    scored = quality.scored(docs, read_table(spark, folder, "labels"))
-    return scored.where("predicted = 1").select(docs.columns)
+    # Whole rows are set aside, so that no column of theirs is taken for a score.
+    rows = docs.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"))
+    return quality.scored(rows, read_table(spark, folder, "labels")).where("predicted = 1").select("document.*")
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
