@@ -74,17 +74,18 @@ def size_band(percent: int, band: int) -> tuple[int, int, np.ndarray, np.ndarray
     return last, spare, np.array(begins, np.uint64), places * np.uint64(0xD1342543DE82EF95)
 
 
-def cell_keys(members: np.ndarray, percent: int) -> np.ndarray:
-    """Join keys of a set: its sketch cells in every band where it can meet a
+def sketches(members: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, int]]:
+    """Join keys of a set: its sketch cells, for every band where it can meet a
     linked set. Equal keys mean the same band, cell and content.
 
     Sketches have spare cells, so a linked pair agrees in more cells than the
     spare ones. Empty cells say nothing and are left out, unless a set has
-    more of them than are spare; two such sets can still meet in those.
+    more of them than are spare; two such sets can still meet in those. With
+    the keys comes how many of them any linked set of the band has at least.
     """
     least = -(-len(members) * percent // 100)  # members of the smallest set it can be linked with
     sums = np.concatenate((np.zeros(1, np.uint64), np.bitwise_xor.accumulate(members)))
-    found, band, last = [members[:0]], 0, 0
+    band, last = 0, 0
     while last < len(members):
         last, spare, begins, places = size_band(percent, band)
         band += 1
@@ -93,9 +94,13 @@ def cell_keys(members: np.ndarray, percent: int) -> np.ndarray:
         ends = np.append(np.searchsorted(members, begins), len(members))
         cells = sums[ends[1:]] ^ sums[ends[:-1]]
         full = cells != 0
-        keys = cells ^ places
-        found.append(keys[full] if len(full) - np.count_nonzero(full) <= spare else keys)
-    return np.concatenate(found)
+        keys, empty = cells ^ places, len(full) - np.count_nonzero(full)
+        yield (keys[full], spare + 1 - empty) if empty <= spare else (keys, 1)
+
+
+def cell_keys(members: np.ndarray, percent: int) -> np.ndarray:
+    """The join keys of a set in all bands."""
+    return np.concatenate([members[:0], *(keys for keys, _ in sketches(members, percent))])
 
 
 def _lists(parts: list[np.ndarray], kind) -> pa.Array:
@@ -156,8 +161,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text: str
     known = spark.sparkContext.broadcast(membership(repeated))
 
     def repeated_keys(members: np.ndarray, _: int) -> np.ndarray:
-        found = cell_keys(members, percent)
-        return found[_has(known.value, found)]
+        found = [members[:0]]
+        for own, least in sketches(members, percent):
+            own = own[_has(known.value, own)]
+            if len(own) >= least:  # else no other set has enough of them to be linked
+                found.append(own)
+        return np.concatenate(found)
 
     cells = docs.select(_per_set(repeated_keys, size, np.int64, "bigint")(text).alias("s")) \
         .select("s.set_id", "s.n", F.explode("s.items").alias("key")).distinct()
@@ -168,14 +177,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text: str
     needed = spark.sparkContext.broadcast(membership(cells.select("set_id").distinct()))
 
     def compared(members: np.ndarray, own: int) -> np.ndarray:
-        # 32 bits each: two different shingles of a pair are taken for one
-        # in a few pairs of ten thousand, which adds one to what they share.
-        if not _has(needed.value, np.array([own], np.uint64))[0]:
-            return np.zeros(0, np.uint32)
-        return (members >> np.uint64(32)).astype(np.uint32)
+        return members if _has(needed.value, np.array([own], np.uint64))[0] else members[:0]
 
     sets = docs.select(F.col(f"`{key}`").alias(key), F.xxhash64(f"`{key}`", text).alias("row_id"),
-                       _per_set(compared, size, np.int32, "int")(text).alias("s")).select(key, "row_id", "s.*")
+                       _per_set(compared, size, np.int64, "bigint")(text).alias("s")).select(key, "row_id", "s.*")
     sets = store(sets, "shingle-sets")
     members = sets.where(F.size("items") > 0).select("set_id", "n", "items").dropDuplicates(["set_id"])
     members = store(members, "members")
@@ -204,13 +209,12 @@ def _linked(cells: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     hubs = ranked.groupBy("key").agg(F.max("rank").alias("top"))
     hubs = store(ranked.join(hubs, "key").groupBy("set_id").agg(F.max("top").alias("top"))
                  .select("set_id", F.col("top.set_id").alias("hub")), "hubs")
-    hubs = hubs.union(hubs.select("hub", "hub")).distinct()
+    hubs = store(hubs.union(hubs.select("hub", "hub")).distinct(), "around-hubs")
 
-    around = members.join(hubs, "set_id")
-    direct = store(_compared(around, F.col("set_id") == F.col("hub"), percent), "direct")
+    direct = store(_compared(hubs, F.col("set_id") == F.col("hub"), members, percent), "direct")
     joined = direct.select(F.explode(F.array("a", "b")).alias("set_id"), "hub").distinct().withColumn("direct", F.lit(True))
-    others = around.join(joined, ["set_id", "hub"], "left")
-    inside = store(_compared(others, F.col("direct").isNull(), percent), "inside")
+    others = hubs.join(joined, ["set_id", "hub"], "left")
+    inside = store(_compared(others, F.col("direct").isNull(), members, percent), "inside")
     groups = store(components(direct.union(inside).select("a", "b")), "groups")
 
     # Sets of different groups can still share a cell without having the same
@@ -222,16 +226,17 @@ def _linked(cells: DataFrame, members: DataFrame, percent: int) -> DataFrame:
         .where("first < last").select("key", F.col("top.set_id").alias("hub"))
     left = placed.join(mixed, "key").select("set_id", "hub").distinct() \
         .join(hubs.withColumn("known", F.lit(True)), ["set_id", "hub"], "left")
-    more = _compared(members.join(store(left, "mixed"), "set_id"), F.col("known").isNull(), percent)
+    more = _compared(store(left, "mixed"), F.col("known").isNull(), members, percent)
     return components(groups.union(more.select("a", "b"))).withColumnRenamed("node", "set_id")
 
 
-def _compared(around: DataFrame, left: Column, percent: int) -> DataFrame:
+def _compared(around: DataFrame, left: Column, members: DataFrame, percent: int) -> DataFrame:
     """Links ``a, b, hub`` between the sets for which ``left`` is true and all sets
     of the same hub; enough of them to connect what all links connect.
 
     Small hubs share a task. The sets of a large one are dealt into blocks, and
-    a task compares one block of either side.
+    a task compares one block of either side. Only ids are dealt; the shingles
+    of ``members`` join them last.
     """
     around = around.withColumn("left", left)
     sizes = store(around.groupBy("hub").agg(F.count("*").alias("all"), F.count_if("left").alias("some"))
@@ -240,16 +245,13 @@ def _compared(around: DataFrame, left: Column, percent: int) -> DataFrame:
     blocks = sizes.select("hub", F.ceil(F.col("all") / BLOCK_SETS).cast("int").alias("j_max"),
                           F.ceil(F.col("some") / BLOCK_SETS).cast("int").alias("i_max")) \
         .withColumn("task", F.when(F.col("j_max") > 1, F.col("hub")).otherwise(F.pmod(F.xxhash64("hub"), F.lit(tasks))))
-    rows = around.join(blocks, "hub").select("hub", "task", "set_id", "n", "items", "left", "i_max", "j_max",
-                                            F.xxhash64("set_id").alias("deal"))
+    rows = around.join(blocks, "hub").withColumn("deal", F.xxhash64("set_id"))
 
-    def side(count: str, other: str, own: str, across: str, is_left: bool) -> DataFrame:
-        return rows.select("hub", "task", "set_id", "n", "items", F.lit(is_left).alias("left"),
-                           F.expr(f"cast(pmod(deal, {count}) as int)").alias(own),
+    def side(some: DataFrame, count: str, other: str, own: str, across: str, is_left: bool) -> DataFrame:
+        return some.select("hub", "task", "set_id", F.lit(is_left).alias("left"), F.expr(f"cast(pmod(deal, {count}) as int)").alias(own),
                            F.explode(F.expr(f"sequence(0, {other} - 1)")).alias(across))
-    columns = ["hub", "task", "set_id", "n", "items", "left", "i", "j"]
-    dealt = side("j_max", "i_max", "j", "i", False).select(columns).union(
-        side("i_max", "j_max", "i", "j", True).join(around.where("left").select("hub", "set_id"), ["hub", "set_id"]).select(columns))
+    dealt = side(rows, "j_max", "i_max", "j", "i", False) \
+        .unionByName(side(rows.where("left"), "i_max", "j_max", "i", "j", True)).join(members, "set_id")
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("hub")
