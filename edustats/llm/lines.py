@@ -22,6 +22,8 @@ from edustats.llm.tables import read_table, store
 
 EDIT_CHARS = 20  # characters of a line for each edit
 PROBE, SEGMENT, END = 1, 2, 3  # roles of a key: the first finds other lines, the others are also found
+CROWD = 64  # lines that may share a key before the earliest are tried first
+LEADERS = 3  # how many are tried
 BROADCAST_ROWS = 1_000_000  # keys of 8 bytes; more are joined by a shuffle
 
 
@@ -91,6 +93,28 @@ def line_keys(lines: DataFrame, edits: int, in_one_half: bool) -> DataFrame:
                        F.when(F.col("n") < len(ends), END).when(F.col("n") < len(ends + index), SEGMENT).otherwise(PROBE).alias("role"))
 
 
+def _shared_keys(lines: DataFrame, edits: int, in_one_half: bool) -> DataFrame:
+    """The rows of :func:`line_keys` whose key several lines have."""
+    keys = line_keys(lines, edits, in_one_half)
+    shared = keys.groupBy("key").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).where("low < high").select("key")
+    return store(keys.join(_bounded(store(shared, "segments")), "key").distinct(), "found-segments")
+
+
+def _texts(lines: DataFrame, ids: DataFrame) -> DataFrame:
+    """``line_id, line`` of some lines, once each."""
+    wanted = _bounded(store(ids.select("line_id").distinct(), "wanted-lines"))
+    return store(lines.join(wanted, "line_id").dropDuplicates(["line_id"]).select("line_id", "line"), "line-texts")
+
+
+def _near(pairs: DataFrame, texts: DataFrame, edits: int, in_one_half: bool) -> DataFrame:
+    """The pairs ``a, b`` of ids, with ``same_end``, that are near copies."""
+    one, two = (texts.select(F.col("line_id").alias(side), F.col("line").alias(f"line_{side}")) for side in "ab")
+    more = F.floor(F.least(F.char_length("line_a"), F.char_length("line_b")) / EDIT_CHARS).cast("int")
+    limit = F.when(F.col("same_end"), more).otherwise(F.least(more, F.lit(edits))) if in_one_half else F.lit(edits)
+    near = F.call_function("levenshtein", F.col("line_a"), F.col("line_b"), limit) >= 0
+    return pairs.join(one, "a").join(two, "b").where(near).select("a", "b")
+
+
 def near_lines(lines: DataFrame, edits: int, in_one_half: bool = False) -> DataFrame:
     """Pairs ``a, b`` of ids of different lines at most ``edits`` edits apart.
 
@@ -99,20 +123,45 @@ def near_lines(lines: DataFrame, edits: int, in_one_half: bool = False) -> DataF
     one for every ``EDIT_CHARS`` characters of the shorter line. ``lines`` has
     ``line_id, line`` and may repeat them.
     """
-    keys = line_keys(lines, edits, in_one_half)
-    shared = keys.groupBy("key").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).where("low < high").select("key")
-    found = store(keys.join(_bounded(store(shared, "segments")), "key").distinct(), "found-segments")
+    found = _shared_keys(lines, edits, in_one_half)
     one, two = found.alias("x"), found.where(F.col("role") != PROBE).alias("y")
-    low, high = F.least("x.line_id", "y.line_id").alias("low"), F.greatest("x.line_id", "y.line_id").alias("high")
-    pairs = store(one.join(two, F.expr("x.key = y.key and x.line_id <> y.line_id")).groupBy(low, high)
+    pairs = store(one.join(two, F.expr("x.key = y.key and x.line_id <> y.line_id"))
+                  .groupBy(F.least("x.line_id", "y.line_id").alias("a"), F.greatest("x.line_id", "y.line_id").alias("b"))
                   .agg(F.bool_or(F.col("y.role") == END).alias("same_end")), "line-pairs")
-    wanted = _bounded(store(pairs.select(F.explode(F.array("low", "high")).alias("line_id")).distinct(), "paired-lines"))
-    texts = store(lines.join(wanted, "line_id").dropDuplicates(["line_id"]).select("line_id", "line"), "line-texts")
-    a, b = (texts.select(F.col("line_id").alias(side), F.col("line").alias(name)) for side, name in (("low", "a"), ("high", "b")))
-    more = F.floor(F.least(F.char_length("a"), F.char_length("b")) / EDIT_CHARS).cast("int")
-    limit = F.when(F.col("same_end"), more).otherwise(F.least(more, F.lit(edits))) if in_one_half else F.lit(edits)
-    near = F.call_function("levenshtein", F.col("a"), F.col("b"), limit) >= 0
-    return pairs.join(a, "low").join(b, "high").where(near).select(F.col("low").alias("a"), F.col("high").alias("b"))
+    return _near(pairs, _texts(lines, pairs.select(F.explode(F.array("a", "b")).alias("line_id"))), edits, in_one_half)
+
+
+def later_copies(lines: DataFrame, first: DataFrame, edits: int) -> DataFrame:
+    """``line_id`` of lines with a near copy that stands earlier, by the places
+    ``first`` of ``line_id``. Near copies are those of :func:`near_lines`.
+
+    One earlier copy is enough. So lines of a crowded key, such as the variants of
+    a notice, are first compared with the earliest of them alone, then what is left
+    with the earliest left. Only lines that this does not settle are compared with
+    all earlier ones.
+    """
+    found = _shared_keys(lines, edits, True)
+    texts = _texts(lines, found)
+    found = store(found.join(first.select("line_id", "first"), "line_id"), "placed-segments")
+    crowded = store(found.groupBy("key").agg(F.count("*").alias("lines")).where(F.col("lines") > CROWD).select("key"), "crowded-keys")
+    settled = []
+    left = found.join(crowded, "key")
+    for _ in range(LEADERS if crowded.count() else 0):
+        leaders = left.groupBy("key").agg(F.min(F.struct("first", "line_id")).alias("leader"))
+        left = store(left.join(leaders, "key").where("line_id <> leader.line_id"), "after-leaders")
+        pairs = left.groupBy(F.col("leader.line_id").alias("a"), F.col("line_id").alias("b")) \
+            .agg(F.bool_or(F.col("role") == END).alias("same_end"))
+        settled.append(store(_near(pairs, texts, edits, True).select(F.col("b").alias("line_id")).distinct(), "settled-lines"))
+        left = left.drop("leader").join(settled[-1], "line_id", "left_anti")
+    open_lines = found
+    for ids in settled:
+        open_lines = open_lines.join(ids, "line_id", "left_anti")
+    pairs = open_lines.alias("x").join(found.alias("y"), F.expr(f"x.key = y.key and x.first > y.first and (x.role <> {PROBE} or y.role <> {PROBE})")) \
+        .groupBy(F.col("y.line_id").alias("a"), F.col("x.line_id").alias("b")).agg(F.bool_or(F.col("y.role") == END).alias("same_end"))
+    later = _near(pairs, texts, edits, True).select(F.col("b").alias("line_id"))
+    for ids in settled:
+        later = later.union(ids)
+    return later.distinct()
 
 
 def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20, common: int = 50,
@@ -140,10 +189,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20, common:
     lines = lines.where(F.char_length("line") >= min_chars)
     places = lines.select("line_id", place)
     first = store(places.groupBy("line_id").agg(F.min("place").alias("first"), F.count("*").alias("times")), "lines")
-    near = store(near_lines(lines.select("line_id", "line"), edits, in_one_half=True), "near-lines")
-    a, b = (first.select(F.col("line_id").alias(side), F.col("first").alias(f"at_{side}")) for side in "ab")
-    later = near.join(a, "a").join(b, "b").select(F.when(F.expr("at_a > at_b"), F.col("a")).otherwise(F.col("b")).alias("line_id")) \
-        .distinct().withColumn("later", F.lit(True))
+    later = later_copies(lines.select("line_id", "line"), first, edits).withColumn("later", F.lit(True))
     spoiled = store(first.join(later, "line_id", "left").where("later or times > 1")
                     .select("line_id", F.when(~F.coalesce("later", F.lit(False)), F.col("first")).alias("stays"))
                     .unionByName(short), "repeats")

@@ -100,6 +100,21 @@ def test_lines_with_one_changed_word_are_near_copies(spark):
     assert {r.doc_id: r.text for r in lines.without_repeated_lines(docs).collect()} == {1: text, 2: "own"}
 
 
+@pytest.mark.parametrize("crowd", [3, 1000])
+def test_lines_with_an_earlier_near_copy(spark, monkeypatch, crowd):
+    # Made-up variants of two notices, some of them far from all others, in random places.
+    monkeypatch.setattr(lines, "CROWD", crowd)
+    rng = random.Random(11)
+    notices = ["This page was last changed by the office on a day in %s of that year.", "Please send all questions to the desk in %s before noon."]
+    some = [notices[k % 2] % "".join(rng.choice("abc") for _ in range(rng.choice([2, 2, 2, 9]))) for k in range(60)]
+    some = list(dict.fromkeys(some))
+    frame = spark.createDataFrame(list(enumerate(some)), "line_id long, line string").cache()
+    first = frame.selectExpr("line_id", "struct((line_id * 7) % 61 as place) as first")
+    later = {max(p, key=lambda n: n * 7 % 61) for p in lines.near_lines(frame, 2, in_one_half=True).collect()}
+    assert 9 < len(later) < len(some)
+    assert {r.line_id for r in lines.later_copies(frame, first, 2).collect()} == later
+
+
 def test_short_lines_of_many_documents_are_removed(spark):
     # Made-up documents with notices, short lines and brackets.
     rows = [(k, f"own{k}\nAll rights reserved.\nRead more\n}}\n" + ("Rare\nRare" if k < 5 else "")) for k in range(60)]
