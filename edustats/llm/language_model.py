@@ -203,9 +203,9 @@ def scored(docs: DataFrame, text: str = "text", key: str = "doc_id", train: str
                     piece += 1
 
     kind = docs.schema[key].dataType.simpleString()
-    dealt = docs.mapInArrow(deal, f"piece long, task int, keys array<{kind}>, train binary, words array<long>, "
-                                  "times array<int>, before array<int>, doc array<short>")
-    sums = "tokens array<int>, known array<int>, base array<double>, score array<double>"
+    dealt = docs.mapInArrow(deal, f"piece long, task int, keys array<{kind}>, sizes array<int>, learned int, "
+                                  "words array<long>, times array<int>, before array<int>, doc array<short>")
+    sums = "sizes array<int>, doc array<short>, unknown array<int>, base array<double>, score array<float>"
     parts = dealt.groupBy("task").applyInArrow(lambda table: _scored_task(table, corpus.value),
                                                f"piece long, keys array<{kind}>, {sums}")
     found = parts.groupBy("piece").applyInArrow(
@@ -221,28 +221,33 @@ def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def _dealt(piece: int, texts: pa.Array, keys: pa.Array, train: pa.Array, corpus: Corpus, tasks: int) -> pa.RecordBatch:
-    """The tokens of some texts by task, a row for each. A task has all of a word,
-    unless it is frequent; then it has all of a pair, unless that is frequent."""
-    own, before, begins = tokens(texts)
+    """The tokens of some texts by task, a row for each task that has any. A task
+    has all of a word, unless it is frequent; then it has all of a pair, unless
+    that is frequent. Texts to learn from are numbered first, ``learned`` counts
+    them; the first row has the keys and sizes of all texts."""
+    train = train.to_numpy(zero_copy_only=False).astype(bool)
+    order = pa.array(np.argsort(~train, kind="stable"))
+    own, before, begins = tokens(texts.take(order))
     doc = np.repeat(np.arange(len(texts), dtype=np.int16), np.diff(begins))
     task = own % np.uint64(tasks)
     often = np.flatnonzero(corpus.count(own))
     pair = _pair(own[often], before[often])
     task[often] = np.where(corpus.count(pair) > 0, mix(pair + doc[often].astype(np.uint64) + np.uint64(piece)), pair) % np.uint64(tasks)
-    order = np.argsort(own)
-    order = order[np.argsort(task[order].astype(np.uint16 if tasks < 1 << 16 else np.uint32), kind="stable")]
-    own, task = own[order], task[order]
-    new = np.flatnonzero(np.append(True, (own[1:] != own[:-1]) | (task[1:] != task[:-1])))
-    every = np.arange(tasks + 1, dtype=np.uint64)
-    at, word_at = np.searchsorted(task, every), np.searchsorted(task[new], every)
-    flags = np.packbits(train.to_numpy(zero_copy_only=False).astype(bool)).tobytes()
+    by_word = np.argsort(own)
+    by_word = by_word[np.argsort(task[by_word].astype(np.uint16 if tasks < 1 << 16 else np.uint32), kind="stable")]
+    own, task = own[by_word], task[by_word]
+    new_task = np.append(True, task[1:] != task[:-1])
+    new = np.flatnonzero(new_task | np.append(True, own[1:] != own[:-1]))
+    at = np.append(np.flatnonzero(new_task), len(task))
+    word_at, rows = np.searchsorted(new, at), len(at) - 1
     return pa.record_batch({
-        "piece": np.full(tasks, piece), "task": np.arange(tasks, dtype=np.int32),
-        "keys": pa.array([keys.to_pylist()] + [None] * (tasks - 1), pa.list_(keys.type)),
-        "train": pa.array([flags] * tasks, pa.binary()),
+        "piece": np.full(rows, piece), "task": task[at[:-1]].astype(np.int32),
+        "keys": pa.array([keys.take(order).to_pylist()] + [None] * (rows - 1), pa.list_(keys.type)),
+        "sizes": pa.array([np.diff(begins)] + [None] * (rows - 1), pa.list_(pa.int32())),
+        "learned": np.full(rows, train.sum(), np.int32),
         "words": _lists(own[new].view(np.int64), word_at),
         "times": _lists(np.diff(np.append(new, len(own))).astype(np.int32), word_at),
-        "before": _lists(before[order].view(np.int32), at), "doc": _lists(doc[order], at)})
+        "before": _lists(before[by_word].view(np.int32), at), "doc": _lists(doc[by_word], at)})
 
 
 def _flat(table: pa.Table, name: str) -> np.ndarray:
@@ -251,33 +256,32 @@ def _flat(table: pa.Table, name: str) -> np.ndarray:
 
 def _scored_task(table: pa.Table, corpus: Corpus) -> pa.Table:
     """Build the trie of one task from its training texts, and add up what its
-    tokens give each document. A row for each piece of the corpus."""
+    tokens give each document that has any of them. A row for each piece."""
     own = np.repeat(_flat(table, "words").view(np.uint64), _flat(table, "times"))
     before, doc = _flat(table, "before").view(np.uint32), _flat(table, "doc").astype(np.int64)
-    flags = [np.unpackbits(np.frombuffer(x.as_py(), np.uint8)) for x in table["train"]]
-    first = np.cumsum([0, *map(len, flags)])
-    doc += np.repeat(first[:-1], table["doc"].combine_chunks().value_lengths())
+    row = np.repeat(np.arange(len(table)), table["doc"].combine_chunks().value_lengths())
+    train, doc = doc < table["learned"].to_numpy()[row], doc + (row << 15)
     order = np.argsort(own, kind="stable")
-    own, before, doc = own[order], before[order], doc[order]
-    train = np.concatenate(flags)[doc] > 0
+    own, before, doc, train = own[order], before[order], doc[order], train[order]
     trie = Trie(own[train], before[train], corpus)
     counts, value = trie.scores(own, before, corpus)
     value -= np.log10(counts + corpus.weight((own >> np.uint64(32)).astype(np.uint32)))  # as the word before the next
-    size = int(first[-1])
+    there, doc = np.unique(doc, return_inverse=True)
+    begins = np.searchsorted(there, np.arange(len(table) + 1) << 15)
     return pa.table({
-        "piece": table["piece"].combine_chunks(), "keys": table["keys"].combine_chunks(),
-        "tokens": _lists(np.bincount(doc, minlength=size).astype(np.int32), first),
-        "known": _lists(np.bincount(doc, counts > 0, size).astype(np.int32), first),
-        "base": _lists(np.bincount(doc, np.log10(counts + 0.5), size), first),
-        "score": _lists(np.bincount(doc, value, size), first)})
+        "piece": table["piece"].combine_chunks(), "keys": table["keys"].combine_chunks(), "sizes": table["sizes"].combine_chunks(),
+        "doc": _lists((there & (1 << 15) - 1).astype(np.int16), begins),
+        "unknown": _lists(np.bincount(doc, counts == 0).astype(np.int32), begins),
+        "base": _lists(np.bincount(doc, np.log10(counts + 0.5)), begins),
+        "score": _lists(np.bincount(doc, value).astype(np.float32), begins)})
 
 
 def _summed(table: pa.Table) -> pa.Table:
     """The documents of one piece, with what all tasks gave them."""
-    keys = next(x for x in table["keys"] if x.is_valid).values
-    sums = {name: _flat(table, name).reshape(len(table), -1).sum(0)[:len(keys)] for name in ("tokens", "known", "base", "score")}
-    return pa.table({"key": keys, "n_tokens": sums["tokens"].astype(np.int64), "n_known": sums["known"].astype(np.int64),
-                     "base": sums["base"], "score": sums["score"]})
+    keys, sizes = (next(x for x in table[name] if x.is_valid).values for name in ("keys", "sizes"))
+    doc, sizes = _flat(table, "doc"), sizes.to_numpy().astype(np.int64)
+    unknown, base, score = (np.bincount(doc, _flat(table, name), len(keys)) for name in ("unknown", "base", "score"))
+    return pa.table({"key": keys, "n_tokens": sizes, "n_known": sizes - unknown.astype(np.int64), "base": base, "score": score})
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
