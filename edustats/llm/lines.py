@@ -5,8 +5,8 @@ into one segment more than the edits allowed, a line must contain a segment of
 every near copy unchanged, at a place that shifts by the edits at most. So the
 segments of each line are indexed under its length, and each line probes the
 few substrings that can match an index of its own or a slightly smaller
-length. Candidates are checked with the thresholded edit distance, which fills
-only a band of the distance matrix. All of it is built-in column functions.
+length. Candidates are cut to where they differ and checked with the thresholded
+edit distance, which fills only a band of the distance matrix. All of it is built-in column functions.
 
 Longer lines may differ by more edits, one for every 20 characters, when these
 stand in one half of the line, as those of a changed word do. Such lines have
@@ -106,13 +106,39 @@ def _texts(lines: DataFrame, ids: DataFrame) -> DataFrame:
     return store(lines.join(wanted, "line_id").dropDuplicates(["line_id"]).select("line_id", "line"), "line-texts")
 
 
+def common_start(one: Column, two: Column) -> Column:
+    """How many characters two strings share at their beginning."""
+    size = F.least(F.char_length(one), F.char_length(two))
+
+    def longer(found: Column, power: Column) -> Column:
+        step = F.pow(F.lit(2), power).cast("int")
+        same = (found + step <= size) & (F.substr(one, found + 1, step) == F.substr(two, found + 1, step))
+        return F.when(same, found + step).otherwise(found)
+
+    powers = F.sequence(F.floor(F.log2(size)).cast("int"), F.lit(0), F.lit(-1))
+    return F.when(size > 0, F.aggregate(powers, F.lit(0), longer)).otherwise(0)
+
+
+def without_common_ends(pairs: DataFrame, one: str, two: str) -> DataFrame:
+    """``pairs`` with the columns ``one`` and ``two`` cut to where they differ.
+
+    Their edit distance stays as it was. Both are cut at the beginning and
+    reversed, twice.
+    """
+    for _ in range(2):
+        pairs = pairs.withColumn("_common", common_start(F.col(one), F.col(two)))
+        pairs = pairs.withColumns({side: F.reverse(F.substr(F.col(side), F.col("_common") + 1)) for side in (one, two)})
+    return pairs.drop("_common")
+
+
 def _near(pairs: DataFrame, texts: DataFrame, edits: int, in_one_half: bool) -> DataFrame:
     """The pairs ``a, b`` of ids, with ``same_end``, that are near copies."""
     one, two = (texts.select(F.col("line_id").alias(side), F.col("line").alias(f"line_{side}")) for side in "ab")
     more = F.floor(F.least(F.char_length("line_a"), F.char_length("line_b")) / EDIT_CHARS).cast("int")
     limit = F.when(F.col("same_end"), more).otherwise(F.least(more, F.lit(edits))) if in_one_half else F.lit(edits)
-    near = F.call_function("levenshtein", F.col("line_a"), F.col("line_b"), limit) >= 0
-    return pairs.join(one, "a").join(two, "b").where(near).select("a", "b")
+    both = pairs.join(one, "a").join(two, "b").withColumn("limit", limit)
+    near = F.call_function("levenshtein", F.col("line_a"), F.col("line_b"), F.col("limit")) >= 0
+    return without_common_ends(both, "line_a", "line_b").where(near).select("a", "b")
 
 
 def near_lines(lines: DataFrame, edits: int, in_one_half: bool = False) -> DataFrame:

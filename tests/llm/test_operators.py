@@ -83,6 +83,14 @@ def test_lines_one_edit_apart_equal_a_plain_comparison(spark):
     assert found == plain and plain
 
 
+def test_common_ends_are_cut(spark):
+    rows = [("", "", "", ""), ("same", "same", "", ""), ("aa", "aaa", "", "a"), ("", "x", "", "x"), ("xaby", "xcy", "ab", "c"),
+            ("é🙂bcd", "é🙂bd", "c", ""), ("abc", "xyz", "abc", "xyz"), (None, "x", None, None)]
+    frame = spark.createDataFrame(rows, "one string, two string, rest_one string, rest_two string")
+    for r in lines.without_common_ends(frame, "one", "two").where("one is not null").collect():
+        assert (r.one, r.two) == (r.rest_one, r.rest_two)
+
+
 def test_lines_with_one_changed_word_are_near_copies(spark):
     # Made-up lines of many lengths, each with a copy in which one stretch is replaced.
     rng = random.Random(10)
