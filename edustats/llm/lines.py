@@ -138,7 +138,9 @@ def _near(pairs: DataFrame, texts: DataFrame, edits: int, in_one_half: bool) ->
     limit = F.when(F.col("same_end"), more).otherwise(F.least(more, F.lit(edits))) if in_one_half else F.lit(edits)
     both = pairs.join(one, "a").join(two, "b").withColumn("limit", limit)
     near = F.call_function("levenshtein", F.col("line_a"), F.col("line_b"), F.col("limit")) >= 0
-    return without_common_ends(both, "line_a", "line_b").where(near).select("a", "b")
+    # Exploded, so that the filter doesn't repeat the steps before it.
+    return without_common_ends(both, "line_a", "line_b").select("a", "b", F.explode(F.array(near)).alias("near")) \
+        .where("near").select("a", "b")
 
 
 def near_lines(lines: DataFrame, edits: int, in_one_half: bool = False) -> DataFrame:
