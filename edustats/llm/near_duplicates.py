@@ -29,7 +29,10 @@ from edustats.llm.graph import components, smallest_reachable
 from edustats.llm.tables import read_table, store
 from edustats.llm.words import pieces, shingles, word_hashes
 
-BITMAP_BITS = 28  # a membership filter takes 2**28 bits, 32 MB, whatever the input
+BITMAP_BITS = 28  # a membership filter takes at most 2**28 bits, 32 MB, whatever the input
+SPARSE = 64  # bits of a filter for each one that is set, if it has fewer than its most
+RANGE_BITS, PLACE_BITS = 10, 26  # join keys are first counted by their last 36 bits, in 1,024 ranges
+TAG_BITS = 64 - PLACE_BITS  # bits that tell sets apart in that count
 BLOCK_SETS = 1024  # sets on either side of one comparison
 _BLOCK_BITS = 15  # bits in one of Spark's bitmap values
 
@@ -124,19 +127,65 @@ def _per_set(make: Callable[[np.ndarray, int], np.ndarray], size: int, kind, sql
     return described
 
 
+def packed_keys(texts: pa.Array, size: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """The join keys of texts in ranges: ``range, packed``, one number per key.
+
+    The upper bits of a number are the key's place in its range, the others tell
+    its set. Eight bytes a key are all that the count of :func:`repeated_places` needs.
+    """
+    for _, some in pieces(texts):
+        keys, tags = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+        for members in shingle_sets(some, size):
+            keys.append(cell_keys(members, percent))
+            tags.append(np.full(len(keys[-1]), set_id(members) & (1 << TAG_BITS) - 1, np.uint64))
+        keys, tags = np.concatenate(keys), np.concatenate(tags)
+        parts = (keys >> np.uint64(PLACE_BITS) & np.uint64((1 << RANGE_BITS) - 1)).astype(np.uint16)
+        order = np.argsort(parts, kind="stable")
+        packed = (keys << np.uint64(TAG_BITS) | tags)[order]
+        counts = np.bincount(parts, minlength=1 << RANGE_BITS)
+        found = np.flatnonzero(counts)
+        ends = np.cumsum([0, *counts[found] * 8], dtype=np.int32)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(found, pa.int32()),
+             pa.Array.from_buffers(pa.binary(), len(found), [None, pa.py_buffer(ends), pa.py_buffer(packed)])],
+            ["range", "packed"])
+
+
+def repeated_places(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """``place``: the last 36 bits of every join key that several sets have, and of
+    few others. ``texts`` has one column."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from packed_keys(batch.column(0), size, percent)
+
+    def several(table: pa.Table) -> pa.Table:
+        packed = np.sort(np.frombuffer(b"".join(table["packed"].to_pylist()), np.uint64))
+        place = packed >> np.uint64(TAG_BITS)
+        again = np.unique(place[1:][(place[1:] == place[:-1]) & (packed[1:] != packed[:-1])]).astype(np.int64)
+        return pa.table({"place": again + (table["range"][0].as_py() << PLACE_BITS)})
+    return texts.mapInArrow(pack, "range int, packed binary").groupBy("range").applyInArrow(several, "place long")
+
+
 def membership(ids: DataFrame) -> np.ndarray:
-    """A bitmap that has the bit of every id in the only column; its size is fixed."""
+    """A bitmap that has the bit of every id in the only column.
+
+    Its size is bounded, and smaller for few ids: a half is then laid over the other.
+    """
     place = F.pmod(F.col(ids.columns[0]), F.lit(1 << BITMAP_BITS))
     blocks = ids.select(place.alias("p")).groupBy(F.floor(F.col("p") / (1 << _BLOCK_BITS)).alias("block")) \
         .agg(F.bitmap_construct_agg(F.col("p") % (1 << _BLOCK_BITS)).alias("bits"))
     bitmap = np.zeros((1 << BITMAP_BITS - _BLOCK_BITS, 1 << _BLOCK_BITS - 3), np.uint8)
     for row in blocks.toLocalIterator():
         bitmap[row.block] = np.frombuffer(row.bits, np.uint8)
-    return bitmap.ravel()
+    bitmap = bitmap.ravel()
+    ones = int(np.bitwise_count(bitmap).sum(dtype=np.int64))
+    while len(bitmap) > 1 and 4 * len(bitmap) >= SPARSE * ones:
+        bitmap = bitmap[:len(bitmap) // 2] | bitmap[len(bitmap) // 2:]
+    return bitmap
 
 
 def _has(bitmap: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    place = ids & np.uint64((1 << BITMAP_BITS) - 1)
+    place = ids & np.uint64(8 * len(bitmap) - 1)
     return bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
 
 
@@ -154,11 +203,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text: str
     """
     spark, text = docs.sparkSession, F.col(f"`{text}`")
 
-    keys = _per_set(lambda members, _: cell_keys(members, percent), size, np.int64, "bigint")
-    repeated = docs.select(keys(text).alias("s")).select("s.set_id", F.explode("s.items").alias("key")) \
-        .groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")) \
-        .where("low < high").select("key")
-    known = spark.sparkContext.broadcast(membership(repeated))
+    known = spark.sparkContext.broadcast(membership(repeated_places(docs.select(text), size, percent)))
 
     def repeated_keys(members: np.ndarray, _: int) -> np.ndarray:
         found = [members[:0]]
@@ -236,7 +281,7 @@ def _compared(around: DataFrame, left: Column, members: DataFrame, percent: int)
 
     Small hubs share a task. The sets of a large one are dealt into blocks, and
     a task compares one block of either side. Only ids are dealt; the shingles
-    of ``members`` join them last.
+    of ``members`` join them last, once for a set that stands on both sides.
     """
     around = around.withColumn("left", left)
     sizes = store(around.groupBy("hub").agg(F.count("*").alias("all"), F.count_if("left").alias("some"))
@@ -251,24 +296,30 @@ def _compared(around: DataFrame, left: Column, members: DataFrame, percent: int)
         return some.select("hub", "task", "set_id", F.lit(is_left).alias("left"), F.expr(f"cast(pmod(deal, {count}) as int)").alias(own),
                            F.explode(F.expr(f"sequence(0, {other} - 1)")).alias(across))
     dealt = side(rows, "j_max", "i_max", "j", "i", False) \
-        .unionByName(side(rows.where("left"), "i_max", "j_max", "i", "j", True)).join(members, "set_id")
+        .unionByName(side(rows.where("left"), "i_max", "j_max", "i", "j", True)) \
+        .groupBy("hub", "task", "i", "j", "set_id").agg(F.bool_or("left").alias("left"), F.bool_or(~F.col("left")).alias("right")) \
+        .join(members, "set_id")
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("hub")
         hub, ids, n = (table[c].to_numpy() for c in ("hub", "set_id", "n"))
-        is_left = table["left"].to_numpy().astype(bool)
+        is_left, is_right = (table[c].to_numpy().astype(bool) for c in ("left", "right"))
         items = table["items"].combine_chunks()
         flat, sizes = items.flatten().to_numpy(), items.value_lengths().to_numpy()
         ends = np.cumsum(sizes)
         cuts = np.flatnonzero(np.append(True, hub[1:] != hub[:-1]))
         found = []
         for begin, end in zip(cuts, np.append(cuts[1:], len(hub)), strict=True):
-            one, two = (np.flatnonzero(is_left[begin:end] == side) for side in (True, False))
+            one, two = (np.flatnonzero(side[begin:end]) for side in (is_left, is_right))
             if not len(one) or not len(two):
                 continue
             part = flat[ends[begin] - sizes[begin]:ends[end - 1]]
-            shared = intersections(part, np.repeat(np.arange(end - begin), sizes[begin:end]),
-                                   is_left[begin:end])
+            owner = np.repeat(np.arange(end - begin), sizes[begin:end])
+            sides = [(part[side[begin:end][owner]], (np.cumsum(side[begin:end]) - 1)[owner[side[begin:end][owner]]])
+                     for side in (is_left, is_right)]
+            shared = intersections(np.concatenate([items for items, _ in sides]),
+                                   np.concatenate([sides[0][1], sides[1][1] + len(one)]),
+                                   np.arange(len(one) + len(two)) < len(one))
             total = n[begin:end][one, None] + n[begin:end][two]
             x, y = np.nonzero((100 * shared >= percent * (total - shared)) & (ids[begin:end][one, None] != ids[begin:end][two]))
             names, where = np.unique(ids[begin:end], return_inverse=True)
@@ -293,7 +344,7 @@ def intersections(items: np.ndarray, owner: np.ndarray, left: np.ndarray) -> np.
     often = np.bincount(item, minlength=1) >= 32
     row = np.where(left, np.cumsum(left), np.cumsum(~left)) - 1
     size = (int(left.sum()), int((~left).sum()))
-    met = [np.zeros(0, np.int64)]
+    shared = np.zeros(size[0] * size[1], np.int64)
     rare, sets = item[~often[item]], owner[~often[item]]
     for apart in range(1, 32):
         same = np.flatnonzero(rare[apart:] == rare[:-apart])
@@ -301,8 +352,8 @@ def intersections(items: np.ndarray, owner: np.ndarray, left: np.ndarray) -> np.
             break
         x, y = sets[same], sets[same + apart]
         x, y = x[left[x] != left[y]], y[left[x] != left[y]]
-        met.append(np.where(left[x], row[x] * size[1] + row[y], row[y] * size[1] + row[x]))
-    shared = np.bincount(np.concatenate(met), minlength=size[0] * size[1]).reshape(size)
+        shared += np.bincount(np.where(left[x], row[x] * size[1] + row[y], row[y] * size[1] + row[x]), minlength=len(shared))
+    shared = shared.reshape(size)
     place, keep = np.cumsum(often) - 1, often[item]
     item, owner = place[item[keep]], owner[keep]
     for begin in range(0, int(often.sum()), 2048):

@@ -52,6 +52,18 @@ def test_linked_sets_always_share_a_cell(percent):
                 assert len(np.intersect1d(*keys))
 
 
+def test_packed_join_keys_take_eight_bytes_each():
+    texts = pa.array([" ".join(f"w{n * k}" for n in range(200)) for k in range(1, 40)] + [None, "", "two words"])
+    sets = list(near_duplicates.shingle_sets(texts, 5))
+    keys = np.concatenate([near_duplicates.cell_keys(members, 80) for members in sets])
+    batches = list(near_duplicates.packed_keys(texts, 5, 80))
+    assert sum(len(packed) for batch in batches for packed in batch["packed"].to_pylist()) == 8 * len(keys)
+    places = [(part << 26) + (int(number) >> 38) for batch in batches
+              for part, packed in zip(batch["range"].to_pylist(), batch["packed"].to_pylist(), strict=True)
+              for number in np.frombuffer(packed, np.uint64)]
+    assert sorted(places) == sorted((keys & np.uint64((1 << 36) - 1)).tolist())
+
+
 def test_intersections_of_frequent_and_rare_items():
     rng = np.random.default_rng(3)
     sets = [np.unique(np.concatenate((np.arange(20), rng.integers(20, 300, 30)))) for _ in range(90)]

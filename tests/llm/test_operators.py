@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -41,6 +42,19 @@ def test_near_duplicates_and_lines(docs):
         assert texts[8] == "other" and texts[7] == ROWS[8][1] and texts[3] is None and texts[5] == LONG
 
 
+def test_only_keys_of_different_sets_count_as_repeated(spark):
+    # Made-up texts: exact copies share all keys, and only a changed text makes them count.
+    one = " ".join(f"w{n}" for n in range(100))
+    copies = spark.createDataFrame([(one,), (one,), (None,)], "text string")
+    assert near_duplicates.repeated_places(copies, 5, 80).count() == 0
+    both = copies.union(spark.createDataFrame([(one + " more",)], "text string"))
+    places = near_duplicates.repeated_places(both, 5, 80)
+    assert places.count() > 10
+    few = near_duplicates.membership(places)
+    assert len(few) < 10_000
+    assert near_duplicates._has(few, np.array([r.place for r in places.collect()], np.uint64)).all()
+
+
 def test_groups_of_a_family_of_copies_equal_a_plain_comparison(spark):
     # Made-up texts: copies of copies, each with some words replaced.
     rng = random.Random(8)
