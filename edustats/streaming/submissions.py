@@ -80,7 +80,8 @@ def start_a2_counts(submissions: DataFrame, table: str, checkpoint: str,
     """Store the current A2 counts after each batch, under its id;
     :func:`read_a2_counts` returns the newest complete ones."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        # A shuffle to one file; coalesce would restore the state of all partitions in one task.
+        batch.repartition(1).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
     q = a2_counts_stream(submissions).writeStream.outputMode("complete").foreachBatch(write)
     return run_stream(q, checkpoint, available_now)
 
@@ -165,7 +166,7 @@ def start_return_refresh(spark: SparkSession, submissions: DataFrame, census_dir
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         profile = enrolment_profile(batch)
-        profile.coalesce(1).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        profile.repartition(1).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
         stored = spark.read.schema(profile.schema).parquet(path)
         own = spark.read.schema(profile.schema).parquet(f"{path}/batch={batch_id}")
         years = sorted(r.year for r in own.select("year").distinct().collect())  # a handful

@@ -38,6 +38,17 @@ def _split_input(data_dir, folder, parts):
         pq.write_table(table.slice(i * step, step), f"{folder}/enrolments-{i:02d}.parquet")
 
 
+def test_a2_counts_keep_their_state_in_separate_tasks(spark, data_dir, tmp_path):
+    src = stream.read_submissions(spark, f"{data_dir}/sf0.001")
+    q = stream.start_a2_counts(src, str(tmp_path / "table"), str(tmp_path / "ckpt"), available_now=True)
+    q.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(q.runId)) for s in tracker.getJobInfo(job).stageIds]
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert parts > 1 and parts in [s.numTasks for s in stages if s]
+    assert len(list(tmp_path.glob("table/batch=0/*.parquet"))) == 1
+
+
 def test_streams_survive_restart(spark, data_dir, tmp_path):
     incoming = tmp_path / "incoming"
     incoming.mkdir()
