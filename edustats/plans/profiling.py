@@ -53,10 +53,23 @@ def students_in_two_levels(enrolments: DataFrame) -> DataFrame:
     return many.select("year", "student_id", "n_rows", F.array_sort(levels).alias("levels"))
 
 
+# Whole rows that one task groups: nearly all are distinct, so they all stay in its memory.
+ROWS_PER_TASK = 500_000
+
+
+def row_copies(df: DataFrame) -> DataFrame:
+    """The distinct rows of ``df`` and their number of ``copies``.
+
+    Rows are dealt first, so that no task groups those of a whole file split,
+    and more rows make more tasks, not larger ones.
+    """
+    tasks = df.count() // ROWS_PER_TASK + 1
+    return df.repartition(tasks, *df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
 def _duplicates(df: DataFrame, name: str) -> DataFrame:
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
-    return groups.agg(F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("n_rows"),
-                      F.count(F.lit(1)).alias("n_distinct")).select(
+    return row_copies(df).agg(F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("n_rows"),
+                              F.count(F.lit(1)).alias("n_distinct")).select(
         F.lit(name).alias("table_name"), "n_rows", "n_distinct",
         (c("n_rows") - c("n_distinct")).alias("n_extra"))
 
