@@ -169,19 +169,20 @@ def repeated_places(texts: DataFrame, size: int, percent: int) -> DataFrame:
 def membership(ids: DataFrame) -> np.ndarray:
     """A bitmap that has the bit of every id in the only column.
 
-    Its size is bounded, and smaller for few ids: a half is then laid over the other.
+    Its size is bounded, and smaller for few ids. The ids are counted first, so
+    that no more than the bitmap itself is collected.
     """
-    place = F.pmod(F.col(ids.columns[0]), F.lit(1 << BITMAP_BITS))
+    ids = store(ids, "filter-ids")
+    bits, most = 1 << BITMAP_BITS, SPARSE * ids.count()
+    while bits > 8 and bits // 2 >= most:
+        bits //= 2
+    place = F.pmod(F.col(ids.columns[0]), F.lit(bits))
     blocks = ids.select(place.alias("p")).groupBy(F.floor(F.col("p") / (1 << _BLOCK_BITS)).alias("block")) \
         .agg(F.bitmap_construct_agg(F.col("p") % (1 << _BLOCK_BITS)).alias("bits"))
-    bitmap = np.zeros((1 << BITMAP_BITS - _BLOCK_BITS, 1 << _BLOCK_BITS - 3), np.uint8)
+    bitmap = np.zeros((max(1, bits >> _BLOCK_BITS), 1 << _BLOCK_BITS - 3), np.uint8)
     for row in blocks.toLocalIterator():
         bitmap[row.block] = np.frombuffer(row.bits, np.uint8)
-    bitmap = bitmap.ravel()
-    ones = int(np.bitwise_count(bitmap).sum(dtype=np.int64))
-    while len(bitmap) > 1 and 4 * len(bitmap) >= SPARSE * ones:
-        bitmap = bitmap[:len(bitmap) // 2] | bitmap[len(bitmap) // 2:]
-    return bitmap
+    return bitmap.ravel()[:bits // 8]
 
 
 def _has(bitmap: np.ndarray, ids: np.ndarray) -> np.ndarray:

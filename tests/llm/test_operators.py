@@ -4,6 +4,7 @@ a very long text, extra columns, and no rows at all."""
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +56,17 @@ def test_only_keys_of_different_sets_count_as_repeated(spark):
     assert near_duplicates._has(few, np.array([r.place for r in places.collect()], np.uint64)).all()
 
 
+def test_a_filter_of_few_ids_takes_little_memory(spark):
+    ids = spark.range(5000).selectExpr("xxhash64(id) as place").cache()
+    tracemalloc.start()
+    few = near_duplicates.membership(ids)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert near_duplicates._has(few, np.array([r.place for r in ids.collect()], np.int64).view(np.uint64)).all()
+    assert len(few) < 100_000 and peak < 8_000_000
+    assert not near_duplicates.membership(ids.limit(0)).any()
+
+
 def test_groups_of_a_family_of_copies_equal_a_plain_comparison(spark):
     # Made-up texts: copies of copies, each with some words replaced.
     rng = random.Random(8)
