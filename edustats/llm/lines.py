@@ -24,6 +24,7 @@ EDIT_CHARS = 20  # characters of a line for each edit
 PROBE, SEGMENT, END = 1, 2, 3  # roles of a key: the first finds other lines, the others are also found
 CROWD = 64  # lines that may share a key before the earliest are tried first
 LEADERS = 3  # how many are tried
+BLOCK_LINES = 512  # lines of a crowded key on either side of one comparison
 BROADCAST_ROWS = 1_000_000  # keys of 8 bytes; more are joined by a shuffle
 
 
@@ -165,25 +166,29 @@ def later_copies(lines: DataFrame, first: DataFrame, edits: int) -> DataFrame:
 
     One earlier copy is enough. So lines of a crowded key, such as the variants of
     a notice, are first compared with the earliest of them alone, then what is left
-    with the earliest left. Only lines that this does not settle are compared with
-    all earlier ones.
+    with the earliest left. Lines that this does not settle are compared with all
+    earlier ones: of a crowded key by :func:`_copies_in_crowds`, else pair by pair.
     """
     found = _shared_keys(lines, edits, True)
     texts = _texts(lines, found)
     found = store(found.join(first.select("line_id", "first"), "line_id"), "placed-segments")
-    crowded = store(found.groupBy("key").agg(F.count("*").alias("lines")).where(F.col("lines") > CROWD).select("key"), "crowded-keys")
+    crowded = store(found.groupBy("key").agg(F.count("*").alias("lines")).where(F.col("lines") > CROWD), "crowded-keys")
     settled = []
-    left = found.join(crowded, "key")
-    for _ in range(LEADERS if crowded.count() else 0):
+    left = found.join(crowded.select("key"), "key")
+    crowds = crowded.count()
+    for _ in range(LEADERS if crowds else 0):
         leaders = left.groupBy("key").agg(F.min(F.struct("first", "line_id")).alias("leader"))
         left = store(left.join(leaders, "key").where("line_id <> leader.line_id"), "after-leaders")
         pairs = left.groupBy(F.col("leader.line_id").alias("a"), F.col("line_id").alias("b")) \
             .agg(F.bool_or(F.col("role") == END).alias("same_end"))
         settled.append(store(_near(pairs, texts, edits, True).select(F.col("b").alias("line_id")).distinct(), "settled-lines"))
         left = left.drop("leader").join(settled[-1], "line_id", "left_anti")
-    open_lines = found
-    for ids in settled:
-        open_lines = open_lines.join(ids, "line_id", "left_anti")
+    if crowds:
+        # Leaders are open as well: a copy of theirs may be one that an earlier leader has settled.
+        left = _without(found.join(crowded.select("key"), "key"), settled)
+        settled.append(store(_copies_in_crowds(left, found, crowded, texts, edits), "settled-lines"))
+        found = found.join(crowded, "key", "left_anti")
+    open_lines = _without(found, settled)
     pairs = open_lines.alias("x").join(found.alias("y"), F.expr(f"x.key = y.key and x.first > y.first and (x.role <> {PROBE} or y.role <> {PROBE})")) \
         .groupBy(F.col("y.line_id").alias("a"), F.col("x.line_id").alias("b")).agg(F.bool_or(F.col("y.role") == END).alias("same_end"))
     later = _near(pairs, texts, edits, True).select(F.col("b").alias("line_id"))
@@ -192,6 +197,43 @@ def later_copies(lines: DataFrame, first: DataFrame, edits: int) -> DataFrame:
     return later.distinct()
 
 
+def _without(found: DataFrame, settled: list[DataFrame]) -> DataFrame:
+    for ids in settled:
+        found = found.join(ids, "line_id", "left_anti")
+    return found
+
+
+def _copies_in_crowds(left: DataFrame, found: DataFrame, crowded: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
+    """``line_id`` of the lines ``left`` that have an earlier near copy under the same crowded key.
+
+    Lines with one long passage in common can all differ elsewhere, and only their
+    distances tell. So none of their pairs is listed: a line looks for a copy in
+    blocks of the others, up to the first that it finds. What a line shares with
+    the earliest one of its key is measured once, and cut off in each comparison.
+    """
+    keys = left.select("key").distinct()
+    crowd = found.join(crowded, "key").join(keys, "key")
+    earliest = crowd.groupBy("key").agg(F.min_by("line_id", "first").alias("model")) \
+        .join(texts.select(F.col("line_id").alias("model"), F.col("line").alias("model_line")), "model").drop("model")
+    crowd = crowd.join(texts, "line_id").join(earliest, "key") \
+        .withColumns({"size": F.char_length("line"), "start": common_start(F.col("line"), F.col("model_line")),
+                      "end": common_start(F.reverse("line"), F.reverse("model_line")),
+                      "blocks": F.ceil(F.col("lines") / BLOCK_LINES).cast("int")}) \
+        .withColumn("block", F.pmod(F.xxhash64("line_id"), F.col("blocks")).cast("int")).drop("model_line", "lines")
+    crowd = store(crowd, "crowds")
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    one = crowd.join(left.select("line_id").distinct(), "line_id", "left_semi").withColumnRenamed("block", "i").withColumn("j", every)
+    two = crowd.withColumnRenamed("block", "j").withColumn("i", every)
+    start = "least(x.start, y.start)"
+    end = f"least(x.end, y.end, x.size - {start}, y.size - {start})"
+    rest_x, rest_y = (f"substr({side}.line, {start} + 1, {side}.size - {start} - {end})" for side in "xy")
+    more = f"cast(floor(least(x.size, y.size) / {EDIT_CHARS}) as int)"
+    limit = f"if(y.role = {END}, {more}, least({more}, {edits}))"
+    near = F.expr(f"""x.key = y.key and x.i = y.i and x.j = y.j and x.first > y.first and (x.role <> {PROBE} or y.role <> {PROBE})
+        and abs(x.size - y.size) <= {limit} and levenshtein({rest_x}, {rest_y}, {limit}) >= 0""")
+    return one.alias("x").join(two.alias("y"), near, "left_semi").select("line_id").distinct()
+
+
 def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20, common: int = 50,
                    text: str = "text", key: str = "doc_id") -> DataFrame:
     """The lines to remove: ``key, row_id, line_no, line_id``, lines from 0.

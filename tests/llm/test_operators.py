@@ -149,6 +149,26 @@ def test_lines_with_an_earlier_near_copy(spark, monkeypatch, crowd):
     assert {r.line_id for r in lines.later_copies(frame, first, 2).collect()} == later
 
 
+def test_lines_with_one_passage_in_common_are_not_paired(spark, monkeypatch):
+    # Made-up lines that end in the same long passage; every tenth begins almost like the one before it.
+    rng = random.Random(12)
+    passage = "".join(rng.choice("abcdefghijklm ") for _ in range(300))
+    some = []
+    for k in range(200):
+        begin = "".join(rng.choice("nopqrstuvwxyzé") for _ in range(60))
+        some.append((some[-1][:20] + "A" + some[-1][23:60] if k % 10 == 9 else begin) + passage)
+    # The second is a copy of the first, the third one of the second only.
+    some[1] = "A" * 12 + some[0][12:]
+    some[2] = "A" * 12 + "B" * 12 + some[0][24:]
+    frame = spark.createDataFrame(list(enumerate(some)), "line_id long, line string").cache()
+    paired, near = [], lines._near
+    monkeypatch.setattr(lines, "_near", lambda pairs, *rest: paired.append(pairs.count()) or near(pairs, *rest))
+    monkeypatch.setattr(lines, "BLOCK_LINES", 70)
+    found = lines.later_copies(frame, frame.selectExpr("line_id", "struct(line_id as place) as first"), 2).collect()
+    assert sorted(r.line_id for r in found) == [1, 2, *range(9, 200, 10)]
+    assert sum(paired) < 5 * len(some)
+
+
 def test_short_lines_of_many_documents_are_removed(spark):
     # Made-up documents with notices, short lines and brackets.
     rows = [(k, f"own{k}\nAll rights reserved.\nRead more\n}}\n" + ("Rare\nRare" if k < 5 else "")) for k in range(60)]
