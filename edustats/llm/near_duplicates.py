@@ -33,14 +33,16 @@ BITMAP_BITS = 28  # a membership filter takes at most 2**28 bits, 32 MB, whateve
 SPARSE = 64  # bits of a filter for each one that is set, if it has fewer than its most
 RANGE_BITS, PLACE_BITS = 10, 26  # join keys are first counted by their last 36 bits, in 1,024 ranges
 TAG_BITS = 64 - PLACE_BITS  # bits that tell sets apart in that count
+TEXT_BYTES = 1 << 20  # bytes of texts cut into shingles at a time; bounds what a Python worker holds besides the sets
 BLOCK_SETS = 1024  # sets on either side of one comparison
+BLOCK_ITEMS = 1 << 19  # shingles counted at a time
 _BLOCK_BITS = 15  # bits in one of Spark's bitmap values
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     """Each text's distinct shingles, sorted. A shorter text is one shingle, a
     text without words has none."""
-    for _, some in pieces(texts):
+    for _, some in pieces(texts, TEXT_BYTES):
         words, begins = word_hashes(some)
         runs = shingles(words, size)
         for begin, end in zip(begins[:-1], begins[1:], strict=True):
@@ -133,7 +135,7 @@ def packed_keys(texts: pa.Array, size: int, percent: int) -> Iterator[pa.RecordB
     The upper bits of a number are the key's place in its range, the others tell
     its set. Eight bytes a key are all that the count of :func:`repeated_places` needs.
     """
-    for _, some in pieces(texts):
+    for _, some in pieces(texts, 4 * TEXT_BYTES):
         keys, tags = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
         for members in shingle_sets(some, size):
             keys.append(cell_keys(members, percent))
@@ -287,7 +289,7 @@ def _compared(around: DataFrame, left: Column, members: DataFrame, percent: int)
     around = around.withColumn("left", left)
     sizes = store(around.groupBy("hub").agg(F.count("*").alias("all"), F.count_if("left").alias("some"))
                   .where("some > 0 and all > 1"), "hub-sizes")
-    tasks = (sizes.agg(F.sum("all")).first()[0] or 0) // (4 * BLOCK_SETS) + 1
+    tasks = (sizes.agg(F.sum("all")).first()[0] or 0) // BLOCK_SETS + 1
     blocks = sizes.select("hub", F.ceil(F.col("all") / BLOCK_SETS).cast("int").alias("j_max"),
                           F.ceil(F.col("some") / BLOCK_SETS).cast("int").alias("i_max")) \
         .withColumn("task", F.when(F.col("j_max") > 1, F.col("hub")).otherwise(F.pmod(F.xxhash64("hub"), F.lit(tasks))))
@@ -302,34 +304,49 @@ def _compared(around: DataFrame, left: Column, members: DataFrame, percent: int)
         .join(members, "set_id")
 
     def compare(table: pa.Table) -> pa.Table:
+        return links_around_hubs(table, percent)
+    return dealt.groupBy("task", "i", "j").applyInArrow(compare, "a long, b long, hub long")
+
+
+def links_around_hubs(table: pa.Table, percent: int) -> pa.Table:
+    """The links ``a, b, hub`` between the left and the right sets of each hub.
+
+    The shingles of large sets are counted in ranges, so that besides the table
+    only ``BLOCK_ITEMS`` of them or so are held at a time.
+    """
+    if len(table["hub"].unique()) > 1:
         table = table.sort_by("hub")
-        hub, ids, n = (table[c].to_numpy() for c in ("hub", "set_id", "n"))
-        is_left, is_right = (table[c].to_numpy().astype(bool) for c in ("left", "right"))
-        items = table["items"].combine_chunks()
-        flat, sizes = items.flatten().to_numpy(), items.value_lengths().to_numpy()
-        ends = np.cumsum(sizes)
-        cuts = np.flatnonzero(np.append(True, hub[1:] != hub[:-1]))
-        found = []
-        for begin, end in zip(cuts, np.append(cuts[1:], len(hub)), strict=True):
-            one, two = (np.flatnonzero(side[begin:end]) for side in (is_left, is_right))
-            if not len(one) or not len(two):
-                continue
-            part = flat[ends[begin] - sizes[begin]:ends[end - 1]]
-            owner = np.repeat(np.arange(end - begin), sizes[begin:end])
-            sides = [(part[side[begin:end][owner]], (np.cumsum(side[begin:end]) - 1)[owner[side[begin:end][owner]]])
+    hub, ids, n = (table[c].to_numpy() for c in ("hub", "set_id", "n"))
+    is_left, is_right = (table[c].to_numpy().astype(bool) for c in ("left", "right"))
+    items = table["items"].combine_chunks()
+    flat, sizes = items.flatten().to_numpy(), items.value_lengths().to_numpy()
+    ends = np.cumsum(sizes)
+    cuts = np.flatnonzero(np.append(True, hub[1:] != hub[:-1]))
+    found = []
+    for begin, end in zip(cuts, np.append(cuts[1:], len(hub)), strict=True):
+        one, two = (np.flatnonzero(side[begin:end]) for side in (is_left, is_right))
+        if not len(one) or not len(two):
+            continue
+        part, last = flat[ends[begin] - sizes[begin]:ends[end - 1]], ends[begin:end] - ends[begin] + sizes[begin]
+        shared = np.zeros((len(one), len(two)), np.int64)
+        ranges = len(part) // BLOCK_ITEMS + 1
+        for k in range(ranges):
+            low, high = (k << 64) // ranges - (1 << 63), (k + 1 << 64) // ranges - (1 << 63) - 1
+            at = np.flatnonzero((part >= low) & (part <= high)) if ranges > 1 else np.arange(len(part))
+            some, owner = part[at], np.searchsorted(last, at, "right")
+            sides = [(some[side[begin:end][owner]], (np.cumsum(side[begin:end]) - 1)[owner[side[begin:end][owner]]])
                      for side in (is_left, is_right)]
-            shared = intersections(np.concatenate([items for items, _ in sides]),
-                                   np.concatenate([sides[0][1], sides[1][1] + len(one)]),
-                                   np.arange(len(one) + len(two)) < len(one))
-            total = n[begin:end][one, None] + n[begin:end][two]
-            x, y = np.nonzero((100 * shared >= percent * (total - shared)) & (ids[begin:end][one, None] != ids[begin:end][two]))
-            names, where = np.unique(ids[begin:end], return_inverse=True)
-            low = smallest_reachable(where[one[x]], where[two[y]], len(names))
-            some = np.flatnonzero(low != np.arange(len(names)))
-            found.append((names[some], names[low[some]], np.full(len(some), hub[begin])))
-        a, b, h = (np.concatenate([f[k] for f in found] or [ids[:0]]) for k in range(3))
-        return pa.table({"a": a, "b": b, "hub": h})
-    return dealt.groupBy("task", "i", "j").applyInArrow(compare, "a long, b long, hub long")
+            shared += intersections(np.concatenate([items for items, _ in sides]),
+                                    np.concatenate([sides[0][1], sides[1][1] + len(one)]),
+                                    np.arange(len(one) + len(two)) < len(one))
+        total = n[begin:end][one, None] + n[begin:end][two]
+        x, y = np.nonzero((100 * shared >= percent * (total - shared)) & (ids[begin:end][one, None] != ids[begin:end][two]))
+        names, where = np.unique(ids[begin:end], return_inverse=True)
+        low = smallest_reachable(where[one[x]], where[two[y]], len(names))
+        some = np.flatnonzero(low != np.arange(len(names)))
+        found.append((names[some], names[low[some]], np.full(len(some), hub[begin])))
+    a, b, h = (np.concatenate([f[k] for f in found] or [ids[:0]]) for k in range(3))
+    return pa.table({"a": a, "b": b, "hub": h})
 
 
 def intersections(items: np.ndarray, owner: np.ndarray, left: np.ndarray) -> np.ndarray:

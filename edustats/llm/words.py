@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-WINDOW = 1 << 20  # bytes hashed at a time; bounds the temporary arrays
+WINDOW = 1 << 18  # bytes hashed at a time; bounds the temporary arrays
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True

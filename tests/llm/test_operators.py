@@ -149,6 +149,22 @@ def test_lines_with_an_earlier_near_copy(spark, monkeypatch, crowd):
     assert {r.line_id for r in lines.later_copies(frame, first, 2).collect()} == later
 
 
+def test_large_sets_are_compared_in_ranges_of_shingles():
+    # Made-up sets of 20,000 shingles; every second one has nine tenths in common with the one before it.
+    rng = np.random.default_rng(13)
+    sets = [rng.integers(-2**63, 2**63, 20_000) for _ in range(100)]
+    for k in range(1, 100, 2):
+        sets[k][:18_000] = sets[k - 1][:18_000]
+    table = pa.table({"hub": [5] * 100, "set_id": range(100), "left": [True] * 100, "right": [k % 4 < 2 for k in range(100)],
+                      "n": [20_000] * 100, "items": pa.array(sets, pa.list_(pa.int64()))})
+    tracemalloc.start()
+    found = near_duplicates.links_around_hubs(table, 80).to_pylist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [{"a": k + 1, "b": k, "hub": 5} for k in range(0, 100, 4)]
+    assert peak < 6 * table.nbytes
+
+
 def test_lines_with_one_passage_in_common_are_not_paired(spark, monkeypatch):
     # Made-up lines that end in the same long passage; every tenth begins almost like the one before it.
     rng = random.Random(12)
