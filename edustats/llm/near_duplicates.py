@@ -59,48 +59,51 @@ def set_id(members: np.ndarray) -> int:
 
 
 @cache
-def size_band(percent: int, band: int) -> tuple[int, int, np.ndarray, np.ndarray]:
-    """The largest set size of a band, the spare cells of its sketches, the
-    shingle that begins each cell, and a number for each cell.
+def size_band(percent: int, band: int) -> tuple[int, np.ndarray, np.ndarray]:
+    """The largest set size of a band, the shingle that begins each cell of its
+    sketches, and a number for each cell.
 
     Bands grow by half. With D the most members in which a linked pair can
     differ whose smaller set lies in the band, sketches have D + 1 cells and
-    the spare ones; none if D is 0, when only equal sets can be linked.
+    a few spare ones; none if D is 0, when only equal sets can be linked.
     """
     low = 1
     for _ in range(band):
         low = max(low + 1, low * 3 // 2)
     last = max(low, low * 3 // 2 - 1)
     differ = last * (100 - percent) // percent
-    spare = 3 + differ // 12
-    cells = differ + 1 + spare if differ else 0
+    cells = differ + 4 + differ // 12 if differ else 0
     begins = [(k << 64) // cells for k in range(cells)]
     places = np.arange(1, cells + 1, dtype=np.uint64) + np.uint64(band << 40)
-    return last, spare, np.array(begins, np.uint64), places * np.uint64(0xD1342543DE82EF95)
+    return last, np.array(begins, np.uint64), places * np.uint64(0xD1342543DE82EF95)
 
 
 def sketches(members: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, int]]:
     """Join keys of a set: its sketch cells, for every band where it can meet a
     linked set. Equal keys mean the same band, cell and content.
 
-    Sketches have spare cells, so a linked pair agrees in more cells than the
-    spare ones. Empty cells say nothing and are left out, unless a set has
-    more of them than are spare; two such sets can still meet in those. With
-    the keys comes how many of them any linked set of the band has at least.
+    The size of a set bounds in how many members a linked one can differ, and so
+    in how many cells they agree at least. Empty cells say nothing and are left
+    out, unless a set has so many that it may agree in no others; two such sets
+    can still meet in those. With the keys comes how many of them any linked set
+    of the band has at least.
     """
     least = -(-len(members) * percent // 100)  # members of the smallest set it can be linked with
     sums = np.concatenate((np.zeros(1, np.uint64), np.bitwise_xor.accumulate(members)))
     band, last = 0, 0
     while last < len(members):
-        last, spare, begins, places = size_band(percent, band)
+        last, begins, places = size_band(percent, band)
         band += 1
         if last < least or not len(begins):
             continue
         ends = np.append(np.searchsorted(members, begins), len(members))
         cells = sums[ends[1:]] ^ sums[ends[:-1]]
         full = cells != 0
-        keys, empty = cells ^ places, len(full) - np.count_nonzero(full)
-        yield (keys[full], spare + 1 - empty) if empty <= spare else (keys, 1)
+        # Only in its own band, the last one, can a set be linked with a larger one.
+        other = last if last < len(members) else len(members) * 100 // percent
+        differ = (len(members) + other) * (100 - percent) // (100 + percent)
+        keys, common = cells ^ places, np.count_nonzero(full) - differ
+        yield (keys[full], common) if common > 0 else (keys, 1)
 
 
 def cell_keys(members: np.ndarray, percent: int) -> np.ndarray:

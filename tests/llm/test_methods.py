@@ -52,6 +52,25 @@ def test_linked_sets_always_share_a_cell(percent):
                 assert len(np.intersect1d(*keys))
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_only_linked_sets_share_as_many_cells_as_they_must(percent):
+    rng = np.random.default_rng(4)
+
+    def enough(one, two):
+        """Whether both sets find in some band as many common keys as a linked set has."""
+        return any(len(np.intersect1d(a, b)) >= max(m, n) for (a, m) in near_duplicates.sketches(one, percent)
+                   for (b, n) in near_duplicates.sketches(two, percent))
+    for size in [*range(7, 60), *range(200, 1000, 37)]:
+        pool = rng.permutation(np.unique(rng.integers(0, 1 << 63, 2 * size, dtype=np.uint64) * np.uint64(2)))
+        one = np.sort(pool[:size])
+        most = size * (100 - percent) // 100  # members that a linked part of the set lacks
+        swapped = size * (100 - percent) // (100 + percent)  # members that a linked set of the same size has instead
+        assert enough(one, np.sort(pool[most:size]))
+        assert enough(one, np.sort(pool[swapped:size + swapped]))
+        if size >= 200:  # half of the members in common, as when two texts quote the same passage
+            assert not enough(one, np.sort(pool[size // 2:size // 2 + size]))
+
+
 def test_packed_join_keys_take_eight_bytes_each():
     texts = pa.array([" ".join(f"w{n * k}" for n in range(200)) for k in range(1, 40)] + [None, "", "two words"])
     sets = list(near_duplicates.shingle_sets(texts, 5))
